@@ -22,7 +22,7 @@ from reliefledger.sources import landed
 from reliefledger.sources.remote_feed import RemoteFeed
 from reliefledger.sources.us_locations import us_location_list
 from reliefledger.storage.warehouse import Warehouse
-from reliefledger.streaming.jobs import STREAMS, register_live_views
+from reliefledger.streaming.jobs import MAX_FOLDERS, STREAMS, compact_tables, register_live_views
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,9 +50,10 @@ def _etl(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     if options.url:
         feed = RemoteFeed(options.url, lanes=options.lanes, pause=options.pause)
-        run = fetch_and_run_etl(warehouse, feed, landed.table_path(options.data, landed.FEED_PAGES), options.run_time)
+        landing_dir = landed.table_path(options.data, landed.FEED_PAGES)
+        run = fetch_and_run_etl(warehouse, feed, landing_dir, options.run_time, resume=options.resume)
     else:
-        run = run_etl(warehouse, landed.read_table(warehouse.spark, options.data, landed.FEED_PAGES), options.run_time)
+        run = run_etl(warehouse, landed.read_feed_pages(warehouse.spark, options.data), options.run_time)
     run.summary().show(truncate=False)
     return int(run.status != COMPLETED)
 
@@ -87,6 +88,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(tables.spark.sql(options.text), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite each table that has gathered many folders into one. Stop the warehouse's streams first."""
+    compact_tables(_warehouse(options), options.max_folders)
+
+
 def _retired(options: argparse.Namespace) -> None:
     """List the warehouse's folders that are no longer in use. Nothing is deleted."""
     for folder in _warehouse(options).retired_folders():
@@ -137,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = add("etl", _etl, warehouse, data, timed)
     etl.add_argument("--url", help="fetch this feed into the data folder and load that run; default: all landed pages")
+    etl.add_argument("--resume", type=int, metavar="RUN_ID", help="with --url, continue a fetch run that was cut short")
     etl.add_argument("--lanes", type=int, default=RemoteFeed.lanes, help="how many requests may be open at once")
     etl.add_argument("--pause", type=float, default=RemoteFeed.pause, help="seconds between the requests of a lane")
 
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="the interval between batches, such as '1 minute'")
 
     add("sql", _sql, warehouse, output).add_argument("text")
+    add("compact", _compact, warehouse).add_argument("--max-folders", type=int, default=MAX_FOLDERS)
     add("retired", _retired, warehouse)
     add("query", _query, data, output).add_argument("name", choices=QUERIES, metavar="NAME")
     add("list", _list)

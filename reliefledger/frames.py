@@ -6,13 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame without rows, which the optimizer removes from joins and unions."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
+    """A DataFrame with the columns of a DDL list and no rows. The optimizer removes it from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>)) LIMIT 0")
 
 
 def single_row(spark: SparkSession, **values: Column) -> DataFrame:

@@ -27,5 +27,7 @@ def is_wider_than(text: Column, width: int) -> Column:
 
 def normalise_title(title: Column) -> Column:
     """Lower A to Z, turn each run of white space into one space and drop the outer ones."""
-    lowered = F.translate(title, ascii_uppercase, ascii_lowercase)
-    return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+    # ``lower`` is much faster, but would also change letters beyond ASCII.
+    is_ascii = F.octet_length(title) == F.length(title)
+    lowered = F.when(is_ascii, F.lower(title)).otherwise(F.translate(title, ascii_uppercase, ascii_lowercase))
+    return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]{2,}|[\t\r\n]", " "))

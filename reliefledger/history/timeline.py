@@ -119,14 +119,14 @@ def funding_by_day(projects: DataFrame, updates: DataFrame) -> DataFrame:
         F.sum("projects").over(by_state).alias("projects"),
         F.sum("funding").over(by_state).cast(MONEY_TOTAL).alias("funding"),
     )
-    days = updates.select(F.col("received_at").cast("date").alias("day")).distinct()
-    # A balance holds from its day until the state's next movement. The stored balance has no first day.
-    in_force = F.filter(
-        "load_days", lambda day: ~F.coalesce((day < F.col("day")) | (day >= F.col("next_day")), F.lit(False))
-    )
+    load_days = updates.agg(F.sort_array(F.collect_set(F.col("received_at").cast("date")))).scalar()
+    # A balance holds from its day until the state's next movement. The stored balance holds from the start.
+    start = F.coalesce(F.array_position("load_days", F.col("day")), F.lit(1))
+    end = F.coalesce(F.array_position("load_days", F.col("next_day")), F.array_size("load_days") + 1)
+    in_force = F.slice("load_days", start.cast("int"), (end - start).cast("int"))
     return (
         balances.where("projects > 0")
-        .withColumn("load_days", days.agg(F.collect_list("day")).scalar())
+        .withColumn("load_days", load_days)
         .select(F.explode(in_force).alias("as_of_date"), "state_abbreviation", "projects", "funding")
     )
 

@@ -8,22 +8,14 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.functions.text import normalise_title
-from reliefledger.models.training import (
-    HASHED_FEATURES,
-    clamp,
-    linear_score,
-    role,
-    training_rows,
-    with_features,
-    work_codes,
-)
+from reliefledger.models.training import clamp, linear_score, role, training_rows, with_features, work_codes
 from reliefledger.schemas import COUNTY_KEY, PROJECT_KEY, TEXT, WORK_KIND
 from reliefledger.storage.scratch import staged
 
@@ -32,6 +24,8 @@ SLOW_AFTER_DAYS = 180
 # The ridge penalty, as the number of projects at which a category gets about half of its own effect.
 PRIOR_PROJECTS = 20
 MAX_ITERATIONS = 30
+# The number of most frequent words that the title model has weights for.
+VOCABULARY_SIZE = 2**16
 # The logarithms of the least and the greatest positive amount that the table can hold.
 LOG_AMOUNT_RANGE = (math.log(0.01), math.log(1e16))
 
@@ -94,18 +88,18 @@ def predict_slowness(projects: DataFrame, open_from_year: int) -> DataFrame:
 def predict_categories(projects: DataFrame) -> DataFrame:
     """The kind of work that each project's title suggests, for filling in missing codes.
 
-    Naive Bayes over the words of the title, which takes one pass to learn.
+    Naive Bayes over the words of the title, which is learned by counting rather than by iterating.
     """
     code = F.col("damage_category_code")
-    words = F.regexp_extract_all(normalise_title(F.col("application_title")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower("application_title"), F.lit(r"[\p{L}\p{N}]+"), 0)
     rows = projects.where(F.isnotnull("application_title")).withColumns(
         {"role": role(code.isNotNull()), "words": words}
     )
     scored, predicted = rows, F.lit(None).cast(TEXT)
     if codes := work_codes(training_rows(rows)):
-        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
         examples = training_rows(rows).withColumn("label", F.array_position(F.lit(codes), code) - 1)
-        scored = NaiveBayes().fit(hasher.transform(examples)).transform(hasher.transform(rows))
+        scored = Pipeline(stages=[counter, NaiveBayes()]).fit(examples).transform(rows)
         predicted = F.get(F.lit(codes), F.col("prediction").cast("int"))
     return scored.select(*PROJECT_KEY, "role", "damage_category_code", predicted.alias("predicted_code"))
 

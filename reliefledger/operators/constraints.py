@@ -6,6 +6,8 @@ A set of rules is a mapping from each rule's name to an expression that is true
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +50,7 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
 
 def breaks_any(rules: Mapping[str, Column]) -> Column:
     """True if a row breaks a rule and otherwise false, never null."""
-    any_broken = F.lit(False)
-    for broken in rules.values():
-        any_broken |= broken
-    return F.coalesce(any_broken, F.lit(False))
+    return F.coalesce(reduce(or_, rules.values()), F.lit(False))
 
 
 def check_constraints(rows: DataFrame, table: Table) -> DataFrame:

@@ -23,13 +23,12 @@ SAMPLES_PER_SLICE = 40
 class SplitWindow:
     """Groups by ``keys``, each in ascending ``order``. No two rows of a group may tie on the order.
 
-    ``slice_no`` is null for the rows of whole groups and never falls along the order of a split one.
-    It is absent when no group is split.
+    Without ``cuts`` it is a plain window, which suits groups that are known to be small.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_no: Column | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def fit(
@@ -40,11 +39,8 @@ class SplitWindow:
         The window can therefore be fitted on a cheap table and applied to rows derived from it.
         """
         hot = HotKeys.find(rows, keys) if hot is None else hot
-        if not hot:
-            return cls(tuple(keys), tuple(order))
         position = F.struct(key_hash(keys).alias("_group"), *order)
-        cuts = _choose_cuts(rows.where(hot.is_hot).select(position.alias("position")), hot)
-        return cls(tuple(keys), tuple(order), F.when(hot.is_hot, _slice_among(cuts, position, hot.ways)))
+        return cls(tuple(keys), tuple(order), _Cuts.choose(rows, position, hot) if hot else None)
 
     def apply(
         self,
@@ -66,11 +62,11 @@ class SplitWindow:
             *(_Nearest(name, value, later=False) for name, value in (before or {}).items()),
             *(_Nearest(name, value, later=True) for name, value in (after or {}).items()),
         ]
-        if self.slice_no is None:
+        if self.cuts is None:
             return rows.withColumns({column.name: column.within(self.keys, self.order) for column in columns})
 
         slice_keys = [*self.keys, "_slice"]
-        sliced = rows.withColumn("_slice", self.slice_no)
+        sliced = self.cuts.with_slice(rows)
         summaries = (
             sliced.where(F.isnotnull("_slice"))
             .groupBy(*slice_keys)
@@ -138,21 +134,30 @@ def _other_rows(keys: Sequence[str], order: Sequence[str], later: bool) -> Windo
     return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(positions: DataFrame, hot: HotKeys) -> Column:
-    """A constant, sorted array of up to ``hot.ways`` positions that divide the hot rows evenly."""
-    drawn = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE * hot.ways / hot.rows), seed=0)
-    step = F.ceil(F.count("*") / hot.ways)
-    ranked = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"), step.alias("step"))
-    cuts = ranked.select(F.to_json(F.filter("drawn", lambda _, index: index % F.col("step") == 0))).first()[0]
-    return F.from_json(F.lit(cuts), ArrayType(positions.schema["position"].dataType))
-
-
-def _slice_among(cuts: Column, position: Column, max_cuts: int) -> Column:
-    """The number of cuts at or before a position, by binary search; null if its group has no cut."""
-    strides = F.lit([2**power for power in reversed(range(max_cuts.bit_length()))])
-    passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(F.get(cuts, count + stride - 1) <= position, count + stride).otherwise(count),
-    )
-    return F.when(F.array_contains(F.array_distinct(cuts["_group"]), position["_group"]), passed)
+@dataclass(frozen=True)
+class _Cuts:
+    """A constant, sorted array of up to ``limit`` values of ``position``, at which new slices begin."""
+
+    position: Column
+    values: Column
+    limit: int
+
+    @classmethod
+    def choose(cls, rows: DataFrame, position: Column, hot: HotKeys) -> _Cuts:
+        """Divide the hot rows evenly, judging by a draw whose size depends only on the number of slices."""
+        positions = rows.where(hot.is_hot).select(position.alias("position"))
+        drawn = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE * hot.ways / hot.rows), seed=0)
+        step = F.ceil(F.count("*") / hot.ways)
+        ranked = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"), step.alias("step"))
+        chosen = ranked.select(F.to_json(F.filter("drawn", lambda _, index: index % F.col("step") == 0))).first()[0]
+        return cls(position, F.from_json(F.lit(chosen), ArrayType(positions.schema["position"].dataType)), hot.ways)
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before the row. It is null in a group without cuts."""
+        searched = rows.withColumns({"_position": self.position, "_cuts": self.values, "_slice": F.lit(0)})
+        # A binary search with one projection per step, which Spark compiles, as it would not a lambda.
+        for power in reversed(range(self.limit.bit_length())):
+            step = f"_slice + IF(get(_cuts, _slice + {2**power - 1}) <= _position, {2**power}, 0)"
+            searched = searched.withColumn("_slice", F.expr(step))
+        is_split = F.array_contains(F.array_distinct(self.values["_group"]), F.col("_position._group"))
+        return searched.withColumn("_slice", F.when(is_split, F.col("_slice"))).drop("_position", "_cuts")

@@ -1,26 +1,66 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size, without sorting their rows.
+
+The quantile for a share q of n values is the one at position q times n, rounded up and counted from 1.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reliefledger.operators.ordered import SplitWindow
+from reliefledger.operators.skew import HotKeys, lookup
+from reliefledger.storage.scratch import materialize
+
+# Bands per factor of e. The values of one band differ by less than a thousandth.
+BANDS_PER_LOG_UNIT = 1024
 
 
-def value_ranks(rows: DataFrame, window: SplitWindow) -> DataFrame:
-    """One row per group and distinct value of the window's order, with where that value stands.
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value, for values that come from a limited range, such as days.
 
-    ``copies`` counts its rows, ``up_to`` the group's rows with this or a lower value, and ``group_rows``
-    all of them. Repeats are counted before the shuffle, so only distinct values are ever sorted.
+    ``copies`` counts the value's rows, ``up_to`` the group's rows with this or a lower value and
+    ``group_rows`` all of them. Copies are counted before the shuffle, so the range bounds the window.
     """
-    histogram = rows.groupBy(*window.keys, *window.order).agg(F.count("*").alias("copies"))
-    return window.apply(histogram, sums={"up_to": F.col("copies")}, totals={"group_rows": F.col("copies")})
+    group = Window.partitionBy(*keys)
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return histogram.withColumns(
+        {"up_to": F.sum("copies").over(group.orderBy(value)), "group_rows": F.sum("copies").over(group)}
+    )
 
 
 def quantile(value: str, share: Fraction) -> Column:
-    """Aggregate over ``value_ranks``: the value at position ``share`` times n, rounded up and counted from 1."""
-    is_reached = F.col("up_to") * share.denominator >= F.col("group_rows") * share.numerator
-    return F.min(F.when(is_reached, F.col(value)))
+    """Aggregate over ``value_ranks``: the group's quantile."""
+    return F.min(F.when(F.col("up_to") >= _position(share), F.col(value)))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction], hot: HotKeys | None = None
+) -> DataFrame:
+    """Per group, ``group_rows`` and the named quantiles of a non-null value that seldom repeats, such as an amount.
+
+    A first pass counts the rows in narrow bands, which tells the band that holds each quantile and
+    its place in there. A second looks only at the values in those bands. Neither shuffles the rows.
+    """
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    banded = rows.withColumn("_band", band)
+    below = F.col("up_to") - F.col("copies")
+    places = F.array(*(_position(share) - below for share in shares.values()))
+    deciding = (
+        value_ranks(banded, keys, "_band")
+        .where(F.exists(places, lambda place: place.between(1, F.col("copies"))))
+        .select(*keys, "_band", places.alias("_places"), F.col("group_rows").alias("_size"))
+    )
+    close = lookup(banded, materialize(deciding, "quantile-bands"), [*keys, "_band"], hot=hot)
+    found = [
+        F.min(F.when(F.get("_places", index).between(1, F.col("up_to")), F.col(value))).alias(name)
+        for index, name in enumerate(shares)
+    ]
+    ranked = value_ranks(close, [*keys, "_band", "_places", "_size"], value)
+    return ranked.groupBy(*keys).agg(*found, F.max("_size").alias("group_rows"))
+
+
+def _position(share: Fraction) -> Column:
+    return F.expr(f"(group_rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 5_000
 # Keys are counted in hash buckets. With many buckets per task, few cold keys share one with a hot key.
 BUCKETS_PER_TASK = 16
+# Hot rows are split into parts this much smaller than a task, since hashing deals parts out unevenly.
+PARTS_PER_TASK = 8
 # The most rows of a narrow lookup table that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 # The most values that are written into a filter instead of being joined.
@@ -42,7 +44,7 @@ class HotKeys:
         share = sum(sizes.values()) / tasks
         hot = {bucket: size for bucket, size in sizes.items() if size > max(share, min_rows)}
         hot_rows = sum(hot.values())
-        ways = math.ceil(4 * hot_rows / share) if hot else 1
+        ways = math.ceil(PARTS_PER_TASK * hot_rows / share) if hot else 1
         return cls(tuple(keys), bucket_count, tuple(hot), hot_rows, ways)
 
     def __bool__(self) -> bool:
@@ -99,6 +101,18 @@ def with_group_aggregates(
     return lookup(rows, groups, keys, hot=hot)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores, if its row groups are too few to occupy half of them.
+
+    JSON compresses so well that one row group can hold minutes of parsing. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = rows.select(F.spark_partition_id())
+    if splits.rdd.getNumPartitions() > cores or splits.distinct().count() * 2 > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a counted table for broadcast if it is small. A larger one is left to the adaptive skew join."""
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table

@@ -17,7 +17,7 @@ from reliefledger.plans.control import COMPLETED, ETL_PROCESS, FAILED, process_r
 from reliefledger.plans.facts import Refresh, refresh_facts
 from reliefledger.plans.loads import PageLoad, load_pages
 from reliefledger.schemas import BIGINT, ETL_CONTROL, FACT_DISASTER_METRICS, FACT_PROJECT_SAMPLES, PROJECTS
-from reliefledger.sources.remote_feed import RemoteFeed, land_run
+from reliefledger.sources.remote_feed import RemoteFeed, land_run, resume_run
 from reliefledger.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,11 +70,18 @@ def run_etl(
 
 
 def fetch_and_run_etl(
-    warehouse: Warehouse, feed: RemoteFeed, landing_dir: str, run_time: datetime, process: str = ETL_PROCESS
+    warehouse: Warehouse,
+    feed: RemoteFeed,
+    landing_dir: str,
+    run_time: datetime,
+    process: str = ETL_PROCESS,
+    *,
+    resume: int | None = None,
 ) -> EtlRun:
-    """Fetch the remote feed and run the job on it. A feed that breaks off makes the run FAILED."""
+    """Fetch the feed, or the rest of fetch run ``resume``, and run the job on it. A feed that breaks off fails it."""
+    spark = warehouse.spark
     with recording_failure(warehouse, process, run_time):
-        pages = land_run(warehouse.spark, feed, landing_dir)
+        pages = land_run(spark, feed, landing_dir) if resume is None else resume_run(spark, feed, landing_dir, resume)
     return run_etl(warehouse, pages, run_time, process, require_whole_feed=True)
 
 

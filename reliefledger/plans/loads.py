@@ -78,7 +78,7 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
                 blank_audit_columns(loaded),
                 PROJECT_KEY,
                 ["page_id", "position"],
-                supplied_when={STORED_NAMES[name]: ~F.array_contains("omitted_fields", name) for name in omitted},
+                supplied_when={STORED_NAMES[name]: ~F.array_contains("odd_fields", name) for name in omitted},
             )
             table_rows = store_projects(release, merged)
     log.info("Loaded %d records from pages; the project table has %d rows", totals.records, table_rows)
@@ -86,11 +86,15 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
 
 
 def load_landed(warehouse: Warehouse, landed: DataFrame) -> RecordLoad:
-    """Load text records in ingest_seq order. Invalid ones go to a quarantine, unchanged and with reasons."""
+    """Load text records in ingest_seq order. Invalid ones go to a quarantine, unchanged and with reasons.
+
+    A field that ``landed`` has no column for keeps its stored value.
+    """
     records, skipped = to_stored_columns(landed.withColumn("_landed", F.struct("*")), ["ingest_seq", "_landed"])
     cleaned = clean_and_validate(records)
     valid = blank_audit_columns(cleaned.where("is_valid"))
-    invalid = cleaned.where("NOT is_valid").select("_landed.*", broken_rules(load_rules()).alias("reasons"))
+    reasons = broken_rules(load_rules(records.columns))
+    invalid = cleaned.where("NOT is_valid").select("_landed.*", reasons.alias("reasons"))
     with warehouse.release() as release:
         if release.has(QUARANTINED_RECORDS):
             invalid = invalid.join(release.read(QUARANTINED_RECORDS), "ingest_seq", "left_anti")
@@ -148,14 +152,15 @@ def _report_updates(updates: DataFrame, table_rows: int) -> UpdateLoad:
 
 
 def _page_records(pages: DataFrame) -> DataFrame:
-    """Every page's records, cleaned, with the feed fields that the page omits and the others it sends."""
-    feed_names = F.lit(list(STORED_NAMES))
-    differences = {
-        "omitted_fields": F.array_except(feed_names, "_named"),
-        "unknown_fields": F.array_except("_named", feed_names),
-    }
-    opened = open_pages(pages).withColumn("_named", named_fields("records")).withColumns(differences)
-    return clean_and_validate(unnest_pages(opened.drop("_named", "fetched_at", "http_status")))
+    """Every page's records, cleaned. ``odd_fields`` are the feed fields that it omits and the others it sends."""
+    expected = F.lit(list(STORED_NAMES))
+    odd_fields = F.filter(
+        F.array_union(expected, "_named"),
+        lambda name: F.array_contains(expected, name) != F.array_contains("_named", name),
+    )
+    opened = open_pages(pages).withColumn("_named", named_fields("records"))
+    page_columns = ["page_id", "run_id", "page_offset", "problem", "record_count", odd_fields.alias("odd_fields")]
+    return clean_and_validate(unnest_pages(opened.select(*page_columns, "records")))
 
 
 def _page_verdicts(records: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def _field_differences(records: DataFrame) -> tuple[list[str], list[str]]:
     """The feed fields that some page omits, and the unknown fields that some page sends, each sorted."""
     names = (
         records.where("position = 0")
-        .select(F.explode(F.concat("omitted_fields", "unknown_fields")).alias("name"))
+        .select(F.explode("odd_fields").alias("name"))
         .distinct()
         # Feed fields sort first, so the limit can shorten the report but never affects the load.
         .orderBy(~F.col("name").isin(*STORED_NAMES), "name")

@@ -9,11 +9,11 @@ from reliefledger.plans.bootstrap import QUERY_RUN_TIME, bootstrap, describe_tab
 from reliefledger.schemas import DIM_LOCATION, ETL_CONTROL, PROJECTS
 from reliefledger.sources import page_runs
 from reliefledger.sources.landed import (
-    FEED_PAGES,
     LOCATION_LIST,
     PROJECT_UPDATES,
     RUN_LOG,
     STORED_PROJECTS,
+    read_feed_pages,
     read_feed_records,
     read_table,
 )
@@ -47,7 +47,7 @@ def build_dim_disaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each fetch run to its end and list the records on its pages, as text."""
-    return page_runs.scan_runs(read_table(spark, data_dir, FEED_PAGES))
+    return page_runs.scan_runs(read_feed_pages(spark, data_dir))
 
 
 def clean_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def clean_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_projects_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw pages into the project table and return it."""
     warehouse = trial_warehouse(spark, data_dir)
-    loads.load_pages(warehouse, read_table(spark, data_dir, FEED_PAGES))
+    loads.load_pages(warehouse, read_feed_pages(spark, data_dir))
     return warehouse.read(PROJECTS)
 
 
@@ -130,13 +130,13 @@ def record_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the raw pages and summarise the warehouse it leaves."""
     warehouse = trial_warehouse(spark, data_dir, with_control=True)
-    return etl.run_etl(warehouse, read_table(spark, data_dir, FEED_PAGES), QUERY_RUN_TIME).summary()
+    return etl.run_etl(warehouse, read_feed_pages(spark, data_dir), QUERY_RUN_TIME).summary()
 
 
 def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kill the whole job between its fact writes, restart it, and show the warehouse after each attempt."""
     warehouse = trial_warehouse(spark, data_dir, with_control=True)
-    return drills.restart_drill(warehouse, read_table(spark, data_dir, FEED_PAGES), QUERY_RUN_TIME)
+    return drills.restart_drill(warehouse, read_feed_pages(spark, data_dir), QUERY_RUN_TIME)
 
 
 def publish_projects_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from reliefledger.functions.text import is_wider_than
 from reliefledger.operators import cleaning
 from reliefledger.operators.conform import conform_columns
-from reliefledger.operators.constraints import breaks_any
+from reliefledger.operators.constraints import breaks_any, null_rules, require_columns
 from reliefledger.schemas import BIGINT, MONEY, PROJECTS, RECORD, STORED_NAMES, TIMESTAMP
+from reliefledger.session import LOAD_SETTINGS, fill_settings
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +39,7 @@ def report_skipped(names: list[str]) -> None:
 
 def clean_fields(records: DataFrame) -> DataFrame:
     """Type and clean text fields that have their stored names. Sentinels go before texts are cut."""
+    fill_settings(records.sparkSession, LOAD_SETTINGS)
     return (
         records.transform(cleaning.coerce_integers, RECORD.columns_of(BIGINT))
         .transform(cleaning.coerce_timestamps, TIME_FIELDS)
@@ -45,20 +49,21 @@ def clean_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def load_rules() -> dict[str, Column]:
-    """The rules that keep a cleaned record out of the project table."""
-    return {
-        "null_disaster_number": F.isnull("disaster_number"),
-        "null_pw_number": F.isnull("pw_number"),
-        "hash_too_long": is_wider_than(F.col("hash_value"), RECORD.widths["hash_value"]),
-        # Cleaning leaves an amount null only if it overflowed.
-        "amount_overflow": F.greatest(*map(F.isnull, AMOUNT_FIELDS)),
-    }
+def load_rules(supplied: Collection[str] = tuple(RECORD.columns)) -> dict[str, Column]:
+    """The rules that keep a cleaned record with the ``supplied`` fields out of the project table."""
+    rules = null_rules(RECORD)
+    if "hash_value" in supplied:
+        rules["hash_too_long"] = is_wider_than(F.col("hash_value"), RECORD.widths["hash_value"])
+    # Cleaning leaves an amount null only if it overflowed.
+    if overflows := [F.isnull(name) for name in AMOUNT_FIELDS if name in supplied]:
+        rules["amount_overflow"] = reduce(or_, overflows)
+    return rules
 
 
 def clean_and_validate(records: DataFrame) -> DataFrame:
     """``clean_fields``, plus ``is_valid``."""
-    return clean_fields(records).withColumn("is_valid", ~breaks_any(load_rules()))
+    require_columns(records, RECORD.key)
+    return clean_fields(records).withColumn("is_valid", ~breaks_any(load_rules(records.columns)))
 
 
 def clean_landed(landed: DataFrame) -> DataFrame:

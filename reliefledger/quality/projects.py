@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 from fractions import Fraction
 
@@ -12,8 +13,7 @@ from reliefledger.frames import text_rows
 from reliefledger.functions.money import amount_category, or_zero, ratio, sum_or_zero
 from reliefledger.functions.text import normalise_title
 from reliefledger.operators.constraints import breaks_any, broken_rules
-from reliefledger.operators.ordered import SplitWindow
-from reliefledger.operators.quantiles import quantile, value_ranks
+from reliefledger.operators.quantiles import exact_quantiles
 from reliefledger.operators.skew import HotKeys, lookup, with_group_aggregates
 from reliefledger.plans.dimensions import calendar_span
 from reliefledger.plans.facts import funded
@@ -28,24 +28,27 @@ MIN_PEERS = 20
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, the commonest value's count and text lengths.
 
-    All columns are counted in one scan and one large shuffle, keyed by column and value.
+    The columns of each type are counted together, so every column is read once and no value is converted.
     """
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    values = table.select(*(F.col(name).cast("string") for name in table.columns))
-    counts = values.unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = text_rows(table.sparkSession, "column_name", table.columns)
-    count, length = F.col("count"), F.when(F.col("column_name").isin(texts), F.length("value"))
-    return (
-        counts.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            or_zero(F.sum(count)).alias("row_count"),
-            or_zero(F.sum(F.when(F.isnull("value"), count))).alias("nulls"),
-            F.count("value").alias("distinct_values"),
-            or_zero(F.max(F.when(F.isnotnull("value"), count))).alias("top_count"),
-            F.min(length).alias("min_length"),
-            F.max(length).alias("max_length"),
-        )
+    columns_by_type = defaultdict(list)
+    for name, kind in table.dtypes:
+        columns_by_type[kind].append(name)
+
+    counts = text_rows(table.sparkSession, "column_name", table.columns)
+    for kind, names in columns_by_type.items():
+        values = table.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+        length = F.length("value") if kind == "string" else F.lit(None).cast("int")
+        described = values.select("column_name", "count", F.isnull("value").alias("is_null"), length.alias("length"))
+        counts = counts.unionByName(described, allowMissingColumns=True)
+
+    count, is_null = F.col("count"), F.col("is_null")
+    return counts.groupBy("column_name").agg(
+        or_zero(F.sum(count)).alias("row_count"),
+        or_zero(F.sum(F.when(is_null, count))).alias("nulls"),
+        F.count_if(~is_null).alias("distinct_values"),
+        or_zero(F.max(F.when(~is_null, count))).alias("top_count"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
     )
 
 
@@ -118,14 +121,10 @@ def costly_outliers(projects: DataFrame, min_peers: int = MIN_PEERS, ranges: int
     """Projects that cost far more than their peers: the priced projects of the same incident type and work."""
     priced = projects.where(F.col("project_amount") > 0).select(*PROJECT_KEY, *WORK_KIND, "project_amount")
     hot = HotKeys.find(priced, WORK_KIND)
+    shares = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
     quartiles = (
-        value_ranks(priced, SplitWindow.fit(priced, WORK_KIND, ["project_amount"], hot))
-        .groupBy(*WORK_KIND)
-        .agg(
-            quantile("project_amount", Fraction(1, 4)).alias("lower_quartile"),
-            quantile("project_amount", Fraction(3, 4)).alias("upper_quartile"),
-            F.sum("copies").alias("peers"),
-        )
+        exact_quantiles(priced, WORK_KIND, "project_amount", shares, hot)
+        .withColumnRenamed("group_rows", "peers")
         .where(F.col("peers") >= min_peers)
     )
     upper = F.col("upper_quartile")

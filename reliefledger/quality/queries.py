@@ -8,10 +8,10 @@ from reliefledger.plans.bootstrap import QUERY_RUN_TIME
 from reliefledger.quality import feed, projects, runs
 from reliefledger.sources import page_runs
 from reliefledger.sources.landed import (
-    FEED_PAGES,
     LOCATION_LIST,
     RUN_LOG,
     STORED_PROJECTS,
+    read_feed_pages,
     read_feed_records,
     read_table,
 )
@@ -19,12 +19,12 @@ from reliefledger.sources.landed import (
 
 def audit_page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell complete fetch runs from those cut short, and where each of those should resume."""
-    return page_runs.audit_runs(read_table(spark, data_dir, FEED_PAGES))
+    return page_runs.audit_runs(read_feed_pages(spark, data_dir))
 
 
 def report_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the feed sends, which a load would skip and which vanish from whole pages."""
-    return feed.field_drift(read_table(spark, data_dir, FEED_PAGES))
+    return feed.field_drift(read_feed_pages(spark, data_dir))
 
 
 def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

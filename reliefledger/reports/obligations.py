@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reliefledger.frames import single_row
 from reliefledger.functions.dates import date_literal, month_number
 from reliefledger.functions.money import or_zero, ratio, sum_or_zero
-from reliefledger.operators.ordered import SplitWindow
 from reliefledger.operators.quantiles import quantile, value_ranks
 from reliefledger.plans.dimensions import date_spine
 from reliefledger.schemas import MONEY_TOTAL
@@ -62,7 +61,7 @@ def wait_percentiles(projects: DataFrame) -> DataFrame:
     group = ("state_abbreviation", "damage_category_code")
     waits = projects.withColumn("days", F.datediff("first_obligation_date", "declaration_date")).where("days >= 0")
     return (
-        value_ranks(waits, SplitWindow(group, ("days",)))
+        value_ranks(waits, group, "days")
         .groupBy(*group)
         .agg(
             F.sum("copies").alias("projects"),

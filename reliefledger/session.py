@@ -17,8 +17,24 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Settings that parsing and cleaning fill in on any session that has not chosen its own.
+LOAD_SETTINGS = {
+    # JSON allows a name to repeat, and then the last value counts. By default Spark refuses the text.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM only interprets longer methods, and cleaning 25 fields generates one. This makes Spark split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session has no value for, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("reliefledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("reliefledger").config(map={**SETTINGS, **LOAD_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

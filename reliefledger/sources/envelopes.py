@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.schemas import STORED_NAMES
+from reliefledger.session import LOAD_SETTINGS, fill_settings
 
 # The key under which an envelope holds its records, and the number of them in a full page.
 RECORDS_KEY = "PublicAssistanceFundedProjectsDetails"
@@ -56,8 +57,7 @@ def unnest_records(opened: DataFrame) -> DataFrame:
 
 
 def _open(pages: DataFrame, records_key: str, record_type: str) -> DataFrame:
-    # JSON allows a name to repeat, and then the last value counts. By default Spark refuses the page.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    fill_settings(pages.sparkSession, LOAD_SETTINGS)
 
     # The parser stops after the first value and ignores the rest. Reading the body as the first
     # element of an array, and finding its checksum as the second, proves that nothing was left over.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reliefledger.operators.skew import spread
 from reliefledger.schemas import BIGINT, INT, PROJECTS, RECORD, STORED_NAMES, TEXT, TIMESTAMP, Field, Table
 from reliefledger.storage.files import ClusterPath
 
@@ -76,11 +77,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
+def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, FEED_PAGES))
+
+
 def read_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, with any further columns their files hold, so that a load can report those."""
     path = table_path(data_dir, FEED_RECORDS)
     unknown = [field for field in spark.read.parquet(path).schema if field.name not in FEED_RECORDS.columns]
-    return spark.read.schema(StructType([*FEED_RECORDS.schema, *unknown])).parquet(path)
+    return spread(spark.read.schema(StructType([*FEED_RECORDS.schema, *unknown])).parquet(path))
 
 
 def stream_table(

@@ -3,6 +3,9 @@
 The feed does not say how long it is. So lane ``i`` of ``n`` asks for pages ``i``, ``i + n``,
 ``i + 2n`` and so on until one is not full. Answers are landed as they came, failures included, and
 everything else is decided later from the landed pages, without fetching twice.
+
+Pages are landed in waves. A lost executor therefore repeats at most one wave of its lanes, and a
+run whose application died can be resumed from the last wave that was landed.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import http.client
 import itertools
 import json
+import logging
 import sys
 import time
 import urllib.error
@@ -20,23 +24,32 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefledger.sources.envelopes import PAGE_SIZE, RECORDS_KEY
 from reliefledger.sources.landed import FEED_PAGES
 from reliefledger.sources.page_runs import audit_runs
 from reliefledger.storage.files import ClusterPath
 
+log = logging.getLogger(__name__)
+
 # This is the only Python that runs in tasks. Sending it along spares executors installing the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # An HTTP status and a body, both None if nothing came back.
 Answer = tuple[int | None, str | None]
 
-_ANSWER_SCHEMA = "page_offset bigint, fetched_at timestamp_ntz, http_status int, body string"
-_ANSWER_ARROW_SCHEMA = pa.schema(
-    {"page_offset": pa.int64(), "fetched_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string()}
+_PAGES_PER_BATCH = 32
+_ANSWERS = pa.schema(
+    {
+        "page_offset": pa.int64(),
+        "fetched_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "is_full": pa.bool_(),
+    }
 )
 
 
@@ -64,19 +77,25 @@ class RemoteFeed:
     timeout: float = 30.0
     pause: float = 1.0
     attempts: int = 3
+    wave_pages_per_lane: int = 500
     records_key: str = RECORDS_KEY
     get: Callable[[str, float], Answer] = http_get
 
+    @property
+    def wave_records(self) -> int:
+        return self.lanes * self.wave_pages_per_lane * PAGE_SIZE
+
     def page_url(self, offset: int) -> str:
         return f"{self.url}{'&' if '?' in self.url else '?'}$top={PAGE_SIZE}&$skip={offset}"
 
     def fetch_lane(self, first_offset: int) -> Iterator[dict]:
-        """The answers for one lane's offsets, up to and including the first that is not a full page."""
-        for offset in itertools.count(first_offset, self.lanes * PAGE_SIZE):
+        """One lane's answers in one wave, up to and including the first that is not a full page."""
+        for offset in range(first_offset, first_offset + self.wave_records, self.lanes * PAGE_SIZE):
             status, body, record_count = self._fetch_page(offset)
             fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-            yield {"page_offset": offset, "fetched_at": fetched_at, "http_status": status, "body": body}
-            if record_count is None or record_count < PAGE_SIZE:
+            is_full = (record_count or 0) >= PAGE_SIZE
+            yield dict(zip(_ANSWERS.names, (offset, fetched_at, status, body, is_full)))
+            if not is_full:
                 return
             time.sleep(self.pause)
 
@@ -98,26 +117,10 @@ class RemoteFeed:
         return len(records) if isinstance(records, list) else 0
 
 
-def fetch_pages(
-    spark: SparkSession, feed: RemoteFeed, run_id: int, first_page_id: int = 1, first_offset: int = 0
-) -> DataFrame:
-    """The pages of one run. Every action on the result fetches them again, so write it once."""
-
-    def fetch_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lane in batch["id"].to_pylist():
-                for answer in feed.fetch_lane(first_offset + lane * PAGE_SIZE):
-                    yield pa.RecordBatch.from_pylist([answer], _ANSWER_ARROW_SCHEMA)
-
-    answers = spark.range(feed.lanes, numPartitions=feed.lanes).mapInArrow(fetch_lanes, _ANSWER_SCHEMA)
-    page_id = F.expr(f"(page_offset - {first_offset:d}) div {PAGE_SIZE}") + first_page_id
-    return answers.withColumns({"page_id": page_id, "run_id": F.lit(run_id)}).to(FEED_PAGES.schema)
-
-
 def land_run(spark: SparkSession, feed: RemoteFeed, landing_dir: str) -> DataFrame:
     """Fetch the whole feed as a new run, add it to ``landing_dir`` and return its landed pages."""
     last_run_id, last_page_id = _last_ids(spark, landing_dir)
-    fetch_pages(spark, feed, last_run_id + 1, last_page_id + 1).write.parquet(landing_dir, mode="append")
+    _land_waves(spark, feed, landing_dir, last_run_id + 1, last_page_id + 1, first_offset=0)
     return _landed_run(spark, landing_dir, last_run_id + 1)
 
 
@@ -128,11 +131,36 @@ def resume_run(spark: SparkSession, feed: RemoteFeed, landing_dir: str, run_id:
         raise LookupError(f"There is no run {run_id} in {landing_dir}")
     if not audit.is_complete:
         _, last_page_id = _last_ids(spark, landing_dir)
-        rest = fetch_pages(spark, feed, run_id, last_page_id + 1, audit.resume_offset)
-        rest.write.parquet(landing_dir, mode="append")
+        _land_waves(spark, feed, landing_dir, run_id, last_page_id + 1, audit.resume_offset)
     return _landed_run(spark, landing_dir, run_id)
 
 
+def _land_waves(
+    spark: SparkSession, feed: RemoteFeed, landing_dir: str, run_id: int, first_page_id: int, first_offset: int
+) -> None:
+    page_id = F.expr(f"(page_offset - {first_offset:d}) div {PAGE_SIZE}") + first_page_id
+    for wave_offset in itertools.count(first_offset, feed.wave_records):
+        wave = Observation()
+        answers = _fetch_wave(spark, feed, wave_offset).observe(wave, F.bool_and("is_full").alias("all_full"))
+        pages = answers.withColumns({"page_id": page_id, "run_id": F.lit(run_id)}).to(FEED_PAGES.schema)
+        pages.write.parquet(landing_dir, mode="append")
+        log.info("Landed the pages of run %d from offset %d", run_id, wave_offset)
+        if not wave.get["all_full"]:
+            return
+
+
+def _fetch_wave(spark: SparkSession, feed: RemoteFeed, first_offset: int) -> DataFrame:
+    def fetch_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lane in batch["id"].to_pylist():
+                answers = feed.fetch_lane(first_offset + lane * PAGE_SIZE)
+                while handful := list(itertools.islice(answers, _PAGES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(handful, _ANSWERS)
+
+    lanes = spark.range(feed.lanes, numPartitions=feed.lanes)
+    return lanes.mapInArrow(fetch_lanes, from_arrow_schema(_ANSWERS, prefer_timestamp_ntz=True))
+
+
 def _landed_run(spark: SparkSession, landing_dir: str, run_id: int) -> DataFrame:
     return spark.read.schema(FEED_PAGES.schema).parquet(landing_dir).where(F.col("run_id") == run_id)
 

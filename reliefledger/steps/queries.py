@@ -13,10 +13,10 @@ from reliefledger.plans.bootstrap import QUERY_RUN_TIME
 from reliefledger.schemas import ETL_CONTROL, PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES
 from reliefledger.sources import envelopes
 from reliefledger.sources.landed import (
-    FEED_PAGES,
     PROJECT_UPDATES,
     RUN_LOG,
     STORED_PROJECTS,
+    read_feed_pages,
     read_feed_records,
     read_table,
 )
@@ -24,7 +24,7 @@ from reliefledger.sources.landed import (
 
 def unnest_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of every readable page as text, whether or not its run reaches it."""
-    unnested = envelopes.unnest_records(envelopes.open_pages(read_table(spark, data_dir, FEED_PAGES)))
+    unnested = envelopes.unnest_records(envelopes.open_pages(read_feed_pages(spark, data_dir)))
     return unnested.select("page_id", "position", *RECORD.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reliefledger.operators.conform import blank_audit_columns
 from reliefledger.operators.constraints import broken_rules
 from reliefledger.operators.ranking import last_per_key
-from reliefledger.operators.skew import restrict_to
+from reliefledger.operators.skew import restrict_to, spread
 from reliefledger.plans.facts import disaster_metrics
 from reliefledger.plans.records import clean_and_validate, load_rules
 from reliefledger.schemas import BIGINT, FACT_DISASTER_METRICS, INT, PROJECT_KEY, PROJECTS, RECORD, Field, Table
@@ -62,7 +62,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, target: LiveTable = PAG
     """
 
     def apply_batch(release: Release, batch: DataFrame) -> None:
-        with staged(release.spark, _judged_records(batch), "page-records") as rows:
+        with staged(release.spark, _judged_records(spread(batch)), "page-records") as rows:
             bad_pages = rows.where(F.isnotnull("problem")).select("bad_page.*", "problem")
             records = rows.where(F.isnotnull("position"))
             invalid = records.where("NOT is_valid").select("page_id", "position", "rejected.*")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reliefledger.session import fill_settings
 from reliefledger.storage.scratch import staged
 from reliefledger.storage.warehouse import Release, Snapshot, Warehouse
 
@@ -53,8 +54,14 @@ class StreamJob:
             .foreachBatch(self._publish)
             .trigger(**trigger)
         )
-        with _default_settings(self.rows.sparkSession, STATE_SETTINGS):
+        # A query keeps the settings that it starts with, so the session can have its own back.
+        spark = self.rows.sparkSession
+        filled = fill_settings(spark, STATE_SETTINGS)
+        try:
             return writer.start()
+        finally:
+            for key in filled:
+                spark.conf.unset(key)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         # State advances only when a batch is computed in full. Staging does that once, for a replay too.
@@ -83,16 +90,3 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     return deliveries.where("_is_new").select(*keys, *(f"_row.{name}" for name in others))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of the block. A query keeps those it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

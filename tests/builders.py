@@ -32,8 +32,11 @@ def frame(spark, table, rows):
 
 
 def write_rows(path, table, rows):
+    """Write a Parquet file under a hidden name first, so that a running stream never sees half of it."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(table, rows), hidden)
+    hidden.rename(path)
 
 
 def store(warehouse, rows, table=PROJECTS):

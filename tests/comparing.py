@@ -1,6 +1,8 @@
 """Comparing Spark's results with DuckDB's and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,18 +32,29 @@ OPEN_COLUMNS = {
 RAW_JSON_QUERIES = ("scan_feed_pages", "unnest_envelope")
 
 
+def connect(data_dir):
+    """An in-process DuckDB connection with a view of each input table in a folder."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        path = Path(data_dir, f"{name}.parquet")
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return connection
+
+
 def run_duckdb(data_dir, sql):
     """The column names and rows of a query over the input tables in a folder."""
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    with connect(data_dir) as connection:
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_matches_sql(name, result, data_dir):
     columns, expected = run_duckdb(data_dir, check_sql(name))
     result = result.drop(*OPEN_COLUMNS.get(name, []))

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.debug.maxToStringFields": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's zone, so the tests run in one that has daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
@@ -24,6 +26,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before[key] = spark.conf.get(key)
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

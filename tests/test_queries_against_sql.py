@@ -1,10 +1,12 @@
 """Every query that SQL can state gives the same rows as DuckDB, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from reliefledger.catalog import QUERIES
 from reliefledger.sql_checks import sql_files
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
 
@@ -13,7 +15,9 @@ STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(name, QUERIES[name](spark, folder), folder)
+    result = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(name, result, folder)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
