@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.functions.fingerprint import row_fingerprint
-from reliefledger.history.timeline import RECORD_VALUES
+from reliefledger.history.timeline import RECORD_VALUES, timeline, update_order
 from reliefledger.operators.ranking import last_per_key
 from reliefledger.operators.skew import HotKeys, with_group_aggregates
 from reliefledger.schemas import BIGINT, PROJECT_KEY, RECORD
@@ -24,6 +24,32 @@ def fingerprints(updates: DataFrame) -> DataFrame:
     return with_group_aggregates(digests.distinct(), [*PROJECT_KEY, "fingerprint"], alike, hot)
 
 
+def hash_reliability(projects: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per day of receipt, whether the source's hash could have told changed records from resent ones.
+
+    Each distinct update is compared with its project's previous record, apart from hash and revision
+    time. ``missed_changes`` differ under the same hash, so skipping by hash would lose them.
+    ``empty_revisions`` are the same under another hash, and ``unhashed`` lack a hash on either side.
+    """
+    records = update_order(updates).apply(
+        timeline(projects, updates, [name for name in RECORD_VALUES if name != "last_refresh"]),
+        before={"previous": F.col("record")},
+    )
+    same_hash = F.col("record.hash_value") == F.col("previous.hash_value")
+    same_content = F.col("record").dropFields("hash_value") == F.col("previous").dropFields("hash_value")
+    return (
+        records.where(F.isnotnull("previous"))
+        .groupBy(F.col("received_at").cast("date").alias("load_date"))
+        .agg(
+            F.count("*").alias("compared"),
+            F.count_if(same_hash == same_content).alias("hash_agrees"),
+            F.count_if(same_hash & ~same_content).alias("missed_changes"),
+            F.count_if(~same_hash & same_content).alias("empty_revisions"),
+            F.count_if(same_hash.isNull()).alias("unhashed"),
+        )
+    )
+
+
 def net_changes(projects: DataFrame, updates: DataFrame) -> DataFrame:
     """The projects that merging the updates would insert or alter, with the names of the altered columns."""
     latest = last_per_key(updates, PROJECT_KEY, ["update_id"]).alias("new")

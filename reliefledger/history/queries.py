@@ -14,6 +14,11 @@ def fingerprint_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.fingerprints(read_table(spark, data_dir, PROJECT_UPDATES))
 
 
+def audit_source_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per day whether the source's hash changes exactly when a record's content does."""
+    return changes.hash_reliability(*_projects_and_updates(spark, data_dir))
+
+
 def project_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the net changes that the updates make, naming the columns that change."""
     return changes.net_changes(*_projects_and_updates(spark, data_dir))

@@ -91,7 +91,8 @@ def predict_categories(projects: DataFrame) -> DataFrame:
     Naive Bayes over the words of the title, which is learned by counting rather than by iterating.
     """
     code = F.col("damage_category_code")
-    words = F.regexp_extract_all(F.lower("application_title"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # The end of a title counts as a word too, so that the vocabulary is never empty.
+    words = F.regexp_extract_all(F.lower("application_title"), F.lit(r"[\p{L}\p{N}]+|\z"), 0)
     rows = projects.where(F.isnotnull("application_title")).withColumns(
         {"role": role(code.isNotNull()), "words": words}
     )

@@ -145,12 +145,13 @@ class _Cuts:
     @classmethod
     def choose(cls, rows: DataFrame, position: Column, hot: HotKeys) -> _Cuts:
         """Divide the hot rows evenly, judging by a draw whose size depends only on the number of slices."""
+        slices = sum(hot.parts.values())
         positions = rows.where(hot.is_hot).select(position.alias("position"))
-        drawn = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE * hot.ways / hot.rows), seed=0)
-        step = F.ceil(F.count("*") / hot.ways)
+        drawn = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE * slices / hot.rows), seed=0)
+        step = F.ceil(F.count("*") / slices)
         ranked = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"), step.alias("step"))
         chosen = ranked.select(F.to_json(F.filter("drawn", lambda _, index: index % F.col("step") == 0))).first()[0]
-        return cls(position, F.from_json(F.lit(chosen), ArrayType(positions.schema["position"].dataType)), hot.ways)
+        return cls(position, F.from_json(F.lit(chosen), ArrayType(positions.schema["position"].dataType)), slices)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row. It is null in a group without cuts."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -31,28 +32,37 @@ class HotKeys:
 
     keys: tuple[str, ...]
     bucket_count: int
-    buckets: tuple[int, ...]
+    # For each hot bucket, the number of parts to split its rows into.
+    parts: Mapping[int, int]
     rows: int
-    ways: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
         """Count rows per bucket in one pass over the key columns; the counts are all that is shuffled."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bucket_count = tasks * BUCKETS_PER_TASK
-        sizes = dict(rows.groupBy(F.pmod(key_hash(keys), F.lit(bucket_count))).count().collect())
+        sizes = dict(rows.groupBy(_bucket(keys, bucket_count)).count().collect())
         share = sum(sizes.values()) / tasks
         hot = {bucket: size for bucket, size in sizes.items() if size > max(share, min_rows)}
-        hot_rows = sum(hot.values())
-        ways = math.ceil(PARTS_PER_TASK * hot_rows / share) if hot else 1
-        return cls(tuple(keys), bucket_count, tuple(hot), hot_rows, ways)
+        parts = {bucket: math.ceil(PARTS_PER_TASK * size / share) for bucket, size in hot.items()}
+        return cls(tuple(keys), bucket_count, parts, sum(hot.values()))
 
     def __bool__(self) -> bool:
-        return bool(self.buckets)
+        return bool(self.parts)
 
     @property
     def is_hot(self) -> Column:
-        return F.pmod(key_hash(self.keys), F.lit(self.bucket_count)).isin(*self.buckets)
+        return _bucket(self.keys, self.bucket_count).isin(*self.parts)
+
+    @property
+    def part_count(self) -> Column:
+        """The number of parts for a row's bucket, which is 1 for a cold one."""
+        per_bucket = json.dumps([self.parts.get(bucket, 1) for bucket in range(self.bucket_count)])
+        return F.get(F.from_json(F.lit(per_bucket), "array<int>"), _bucket(self.keys, self.bucket_count))
+
+
+def _bucket(keys: Sequence[str], bucket_count: int) -> Column:
+    return F.pmod(key_hash(keys), F.lit(bucket_count)).cast("int")
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -75,12 +85,13 @@ def lookup(
     """Join many rows to a table with one row per key, with null equal to null.
 
     The rows of a hot key are salted by their content, and the table's row for that key is repeated
-    once per salt. ``how`` is a join that does not keep the table's unmatched rows.
+    once per salt. ``how`` is a join that does not keep the table's unmatched rows. ``hot`` may have been
+    found on part of the keys only if the table has few rows for each value of that part.
     """
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return join_groups(rows, table, keys, how)
-    salts = F.when(hot.is_hot, hot.ways).otherwise(1)
+    salts = hot.part_count
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")
@@ -92,9 +103,11 @@ def with_group_aggregates(
     """Put its group's aggregates on every row.
 
     A window does that in one shuffle but holds each group in one task, so it is used only when no
-    group is hot. Otherwise groups are aggregated map-side and looked up with salt.
+    group is hot. Otherwise groups are aggregated map-side and looked up with salt. ``hot`` may have been
+    found on part of the keys, as a cheap test: if that part is hot, the groups themselves are counted.
     """
-    hot = HotKeys.find(rows, keys) if hot is None else hot
+    if hot is None or (hot and hot.keys != tuple(keys)):
+        hot = HotKeys.find(rows, keys)
     if not hot:
         return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
@@ -121,10 +134,10 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: str, max_values: int = MAX_FILTER_VALUES) -> DataFrame:
     """Keep the rows whose whole-number ``key`` occurs in ``wanted``.
 
-    A few values become a filter, which skips files and row groups. More take a salted semi join.
+    A few values become a filter, which skips files and row groups. More take a semi join.
     """
     values = wanted.select(key).dropna().distinct()
     found = [str(int(row[key])) for row in values.take(max_values + 1)]
     if len(found) > max_values:
-        return lookup(rows, values, [key], "left_semi")
+        return rows.join(values, key, "left_semi").select(*rows.columns)
     return rows.where(f"{key} IN ({', '.join(found)})") if found else rows.limit(0)

@@ -84,7 +84,7 @@ def refresh_changed_metrics(
     with warehouse.release() as release:
         fact = release.read(FACT_DISASTER_METRICS)
         touched = materialize(updates.select("disaster_number").distinct(), "touched-disasters")
-        recomputed = disaster_metrics(restrict_to(projects, touched, "disaster_number"))
+        recomputed = restrict_to(disaster_metrics(projects), touched, "disaster_number")
         changes = materialize(metric_changes(restrict_to(fact, touched, "disaster_number"), recomputed), "changes")
 
         is_changed = F.isnotnull("change_type")

@@ -12,9 +12,10 @@ from reliefledger.functions.text import is_sentinel, is_wider_than
 from reliefledger.operators.constraints import broken_rules
 from reliefledger.operators.ranking import last_per_key, top_per_group
 from reliefledger.plans.facts import CATEGORY_WIDTH
-from reliefledger.plans.records import clean_landed, load_rules
+from reliefledger.plans.records import clean_and_validate, clean_landed, load_rules, to_stored_columns
 from reliefledger.schemas import BIGINT, MONEY, PROJECT_KEY, RECORD, STORED_NAMES, TIMESTAMP, Field
 from reliefledger.sources.envelopes import open_pages
+from reliefledger.sources.page_runs import scan_runs
 from reliefledger.storage.scratch import materialize
 
 # What cleaning can do with a raw value. A value counts under the first that fits.
@@ -107,6 +108,46 @@ def reconcile(landed: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def key_collisions(landed: DataFrame) -> DataFrame:
+    """The projects into which a load would merge different worksheet numbers by cutting them to width.
+
+    Only the last record of each survives. Invalid records are left out, since they never load.
+    """
+    records, _ = to_stored_columns(landed.withColumn("sent_as", F.col("pwNumber")), ["ingest_seq", "sent_as"])
+    spellings = (
+        clean_and_validate(records)
+        # A shorter number was not cut and cannot equal one that was.
+        .where(F.col("is_valid") & (F.length("sent_as") >= RECORD.widths["pw_number"]))
+        .groupBy(*PROJECT_KEY, "sent_as")
+        .agg(F.count("*").alias("records"), F.max("ingest_seq").alias("last_ingest_seq"))
+    )
+    projects = spellings.groupBy(*PROJECT_KEY).agg(
+        F.count("*").alias("worksheets"),
+        F.sum("records").alias("records"),
+        F.max_by("sent_as", "last_ingest_seq").alias("surviving_pw_number"),
+    )
+    return projects.where("worksheets > 1")
+
+
+def paging_overlaps(pages: DataFrame) -> DataFrame:
+    """Per fetch run with valid records, how many projects came back on more than one of its pages.
+
+    The feed is paged without a sort order. When it shifts during a run, some projects are sent twice
+    and others can be skipped, so overlaps mark a run that is worth fetching again.
+    """
+    sightings = (
+        clean_and_validate(scan_runs(pages))
+        .where("is_valid")
+        .groupBy("run_id", *PROJECT_KEY)
+        .agg(F.count("*").alias("records"), (F.min("page_id") != F.max("page_id")).alias("on_several_pages"))
+    )
+    return sightings.groupBy("run_id").agg(
+        F.sum("records").alias("records"),
+        F.count("*").alias("projects"),
+        F.count_if("on_several_pages").alias("overlapping_projects"),
+    )
+
+
 def _repeated_keys(records: DataFrame) -> DataFrame:
     """One row with the number of records that are not the first of their key, and the earliest of them."""
     keyed = records.select(*PROJECT_KEY, "ingest_seq").dropna()

@@ -22,6 +22,11 @@ def audit_page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_runs.audit_runs(read_feed_pages(spark, data_dir))
 
 
+def audit_paging_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fetch runs during which the feed shifted, sending projects on more than one page."""
+    return feed.paging_overlaps(read_feed_pages(spark, data_dir))
+
+
 def report_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the feed sends, which a load would skip and which vanish from whole pages."""
     return feed.field_drift(read_feed_pages(spark, data_dir))
@@ -37,6 +42,11 @@ def report_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.cleaning_losses(read_feed_records(spark, data_dir))
 
 
+def report_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the projects into which cutting long worksheet numbers would merge several."""
+    return feed.key_collisions(read_feed_records(spark, data_dir))
+
+
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the landed records with the project table, per disaster."""
     return feed.reconcile(read_feed_records(spark, data_dir), read_table(spark, data_dir, STORED_PROJECTS))

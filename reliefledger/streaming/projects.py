@@ -84,7 +84,7 @@ def track_metrics(warehouse: Warehouse, updates: DataFrame, inputs: LiveTable =
     def apply_batch(release: Release, batch: DataFrame) -> None:
         inputs.apply(release, batch)
         touched = batch.select("disaster_number").distinct()
-        recomputed = disaster_metrics(restrict_to(inputs.read(release), touched, "disaster_number"))
+        recomputed = restrict_to(disaster_metrics(inputs.read(release)), touched, "disaster_number")
         untouched = release.read(LIVE_METRICS).join(touched, "disaster_number", "left_anti")
         release.replace(LIVE_METRICS, untouched.unionByName(recomputed))
 

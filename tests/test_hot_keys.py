@@ -14,7 +14,7 @@ from reliefledger.operators.keys import with_consecutive_keys, with_unique_keys
 from reliefledger.operators.ordered import SplitWindow
 from reliefledger.operators.quantiles import exact_quantiles
 from reliefledger.operators.skew import HotKeys, lookup, restrict_to, spread, with_group_aggregates
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 ROW_COUNT = 3_000
 
@@ -102,6 +102,17 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, rows, hot, settings
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_a_hot_part_of_the_keys_does_not_multiply_the_small_groups_under_it(rows, hot):
+    assert "Generate" not in physical_plan(with_group_aggregates(rows, ["key", "seq"], {"size": F.count("*")}, hot))
+
+
+def test_salting_repeats_few_rows_of_the_table_however_many_keys_are_hot(spark):
+    rows = spark.range(100_000).selectExpr("IF(id < 90000, id % 6, id) AS key")
+    hot = HotKeys.find(rows, ["key"])
+    assert len(hot.parts) == 6
+    assert rows.distinct().agg(F.avg(hot.part_count)).first()[0] < 1.6
+
+
 @pytest.mark.parametrize("min_rows", [100, ROW_COUNT])
 def test_group_aggregates_reach_every_row(rows, entries, min_rows):
     aggregates = {"first": F.min("seq"), "size": F.count("*")}

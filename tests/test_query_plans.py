@@ -53,7 +53,8 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, name):
 
 def test_a_few_touched_disasters_reach_the_scan(spark, projects):
     touched = spark.range(3).withColumnRenamed("id", "disaster_number")
-    assert "PushedFilters: [In(disaster_number" in physical_plan(restrict_to(projects, touched, "disaster_number"))
+    plan = physical_plan(restrict_to(disaster_metrics(projects), touched, "disaster_number"))
+    assert "PushedFilters: [In(disaster_number" in plan
 
 
 @pytest.mark.parametrize(("row_count", "is_broadcast"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
