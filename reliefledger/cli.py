@@ -23,6 +23,7 @@ from reliefledger.sources.remote_feed import RemoteFeed
 from reliefledger.sources.us_locations import us_location_list
 from reliefledger.storage.warehouse import Warehouse
 from reliefledger.streaming.jobs import MAX_FOLDERS, STREAMS, compact_tables, register_live_views
+from reliefledger.streaming.projects import promote_live_projects
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -81,6 +82,11 @@ def _stream(options: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _promote(options: argparse.Namespace) -> None:
+    """Replace the project table with the live copy that the upsert_updates stream keeps."""
+    promote_live_projects(_warehouse(options))
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL on the warehouse's tables."""
     tables = _warehouse(options).snapshot()
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="the interval between batches, such as '1 minute'")
 
+    add("promote", _promote, warehouse)
     add("sql", _sql, warehouse, output).add_argument("text")
     add("compact", _compact, warehouse).add_argument("--max-folders", type=int, default=MAX_FOLDERS)
     add("retired", _retired, warehouse)

@@ -30,10 +30,11 @@ def field_drift(pages: DataFrame) -> DataFrame:
     that never names a field leaves its stored value alone.
     """
     entries = F.flatten(F.transform(F.array_compact("records"), lambda record: F.map_entries(record)))
-    values = open_pages(pages).select("page_id", "record_count", F.posexplode_outer(entries).alias("entry_no", "entry"))
+    opened = open_pages(pages, as_text=False)
+    values = opened.select("page_id", "record_count", F.posexplode_outer(entries).alias("entry_no", "entry"))
     per_page = values.groupBy("page_id", F.col("entry.key").alias("field_name")).agg(
         F.count("*").alias("records_with"),
-        F.count_if(F.isnull("entry.value")).alias("records_null"),
+        F.count_if(F.is_variant_null("entry.value")).alias("records_null"),
         F.lit(1).alias("pages_with"),
         # Every page has one first row, if only a nameless one, so these add up to the pages with records.
         F.expr("count_if(record_count > 0 AND coalesce(entry_no, 0) = 0)").alias("pages"),

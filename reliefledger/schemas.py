@@ -107,11 +107,11 @@ STORED_NAMES = {field.feed_name: field.name for field in RECORD.fields}
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
 
+# It needs no sort_by, because every merge leaves its rows in key order.
 PROJECTS = Table(
     "public_assistance_projects",
     (*RECORD.fields, *(Field(name, TIMESTAMP, default=RUN_TIME) for name in AUDIT_COLUMNS)),
     key=PROJECT_KEY,
-    sort_by=("disaster_number",),
 )
 
 FACT_DISASTER_METRICS = Table(

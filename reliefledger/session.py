@@ -25,16 +25,24 @@ LOAD_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Settings that streams fill in likewise. State that never expires belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the session has no value for, and return their names."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session has no value for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("reliefledger").config(map={**SETTINGS, **LOAD_SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **LOAD_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("reliefledger").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_RENAMING = threading.Lock()
+
 
 class ClusterPath:
     """A path that is resolved with the session's Hadoop settings and credentials."""
@@ -45,17 +48,24 @@ class ClusterPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+    def create_text(self, text: str) -> bool:
+        """Create a file that appears whole or not at all. If it exists, leave it and return False.
+
+        Between processes this relies on a rename that refuses to replace a file, as that of HDFS does.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            self._fs.delete(draft, False)
-            raise FileExistsError(str(self))
+        with _RENAMING:
+            if not self.exists() and self._fs.rename(draft, self._path):
+                return True
+        self._fs.delete(draft, False)
+        if not self.exists():
+            raise OSError(f"{self} could not be created")
+        return False
 
 
 class OwnFolder(ClusterPath):

@@ -54,6 +54,13 @@ def upsert_updates(warehouse: Warehouse, updates: DataFrame, target: LiveTable =
     return StreamJob(warehouse, "upsert_updates", rows.select(*target.table.columns), target.apply)
 
 
+def promote_live_projects(warehouse: Warehouse, live: LiveTable = LIVE_PROJECTS) -> None:
+    """Make the live copy the project table, in place of anything loaded since the stream first started."""
+    with warehouse.release() as release:
+        live.settle(release)
+        release.branch(PROJECTS, live.table)
+
+
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, target: LiveTable = PAGED_PROJECTS) -> StreamJob:
     """Clean and upsert the records of pages as they land. The highest page_id wins, then the last in its array.
 

@@ -10,18 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reliefledger.session import fill_settings
+from reliefledger.session import STATE_SETTINGS, fill_settings
 from reliefledger.storage.scratch import staged
 from reliefledger.storage.warehouse import Release, Snapshot, Warehouse
 
-# State that never expires belongs on disk and not on the heap. A session's own choice takes precedence.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,20 +40,14 @@ class StreamJob:
         return self._start(processingTime=every)
 
     def _start(self, **trigger) -> StreamingQuery:
-        writer = (
+        fill_settings(self.rows.sparkSession, STATE_SETTINGS)
+        return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
             .foreachBatch(self._publish)
             .trigger(**trigger)
+            .start()
         )
-        # A query keeps the settings that it starts with, so the session can have its own back.
-        spark = self.rows.sparkSession
-        filled = fill_settings(spark, STATE_SETTINGS)
-        try:
-            return writer.start()
-        finally:
-            for key in filled:
-                spark.conf.unset(key)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         # State advances only when a batch is computed in full. Staging does that once, for a replay too.

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import ArithmeticException
 
 from reliefledger.plans.control import COMPLETED, ETL_PROCESS, FAILED, SEEDED_PROCESS, seed_control
@@ -12,9 +13,9 @@ from reliefledger.plans.etl import run_etl
 from reliefledger.plans.facts import rebuild_samples, refresh_facts
 from reliefledger.plans.queries import fact_disaster_metrics, fact_project_samples, record_run_outcomes
 from reliefledger.schemas import ETL_CONTROL, FACT_DISASTER_METRICS, FACT_PROJECT_SAMPLES, PROJECTS
-from reliefledger.sources.landed import FEED_PAGES, read_table
+from reliefledger.sources.landed import FEED_PAGES, STORED_PROJECTS, read_table
 from tests.builders import RUN_TIME, by_key, column, frame, page, project, record, records, store
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 OVERLONG = "d" * 101
 
@@ -104,6 +105,19 @@ def test_an_error_between_the_facts_is_recorded_and_passed_on(warehouse):
     assert warehouse.read(FACT_DISASTER_METRICS).isEmpty()
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, awkward_dir):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    with warehouse.release() as release:
+        stored = read_table(spark, awkward_dir, STORED_PROJECTS)
+        assert release.replace(PROJECTS, stored.mapInArrow(die_once, stored.schema)).rows == stored.count()
+    pages = read_table(spark, awkward_dir, FEED_PAGES).mapInArrow(die_once, FEED_PAGES.schema)
+    assert_matches_sql("run_full_etl", run_etl(warehouse, pages, RUN_TIME).summary(), awkward_dir)
+
+
 def test_funding_that_outgrows_its_column_fails_the_run(warehouse):
     with pytest.raises(ArithmeticException):
         run(warehouse, records(2, projectAmount="9e15"))

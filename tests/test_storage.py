@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reliefledger.schemas import PROJECTS
 from reliefledger.storage.files import ClusterPath
 from reliefledger.storage.scratch import materialize, shared_root, staged
-from reliefledger.storage.warehouse import Warehouse
+from reliefledger.storage.warehouse import ConcurrentChange, Warehouse
 from tests.builders import project, write_rows
 
 
@@ -48,8 +48,19 @@ def test_a_snapshot_outlives_later_releases(warehouse):
     assert warehouse.retired_folders() == before.folders("a")
 
 
-def test_the_second_of_two_writers_is_refused(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.release() as release:
+def test_writers_of_different_tables_keep_each_others_changes(spark, warehouse):
+    publish(warehouse, a=1, b=1, c=1)
+    with warehouse.release() as release:
+        release.append("a", spark.range(1))
+        release.drop("c")
+        publish(warehouse, b=3)
+        publish(warehouse, d=4)
+    assert [warehouse.read(name).count() for name in "abd"] == [2, 3, 4]
+    assert not warehouse.snapshot().has("c")
+
+
+def test_the_second_writer_of_a_table_is_refused(spark, warehouse):
+    with pytest.raises(ConcurrentChange, match="changed a"), warehouse.release() as release:
         release.replace("a", spark.range(1))
         publish(warehouse, a=2)
     assert warehouse.read("a").count() == 2

@@ -1,6 +1,7 @@
 """The streams, fed out of order in several batches, stopped, crashed and replayed."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -107,6 +108,16 @@ def test_a_large_table_collects_changes_instead_of_being_rewritten(spark, stocke
     assert_final_table(name, stocked, awkward_dir)
 
 
+def test_all_streams_can_share_a_warehouse_at_once(stocked, awkward_dir):
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        list(pool.map(lambda set_up: set_up(stocked, awkward_dir).catch_up(), STREAMS.values()))
+    for name in STREAMS:
+        assert_final_table(name, stocked, awkward_dir)
+
+    projects.promote_live_projects(stocked)
+    assert_matches_sql("upsert_project_updates", stocked.read(PROJECTS), awkward_dir)
+
+
 def test_a_batch_that_dies_between_its_tables_shows_in_neither(stocked, awkward_dir):
     with pytest.raises(StreamingQueryException):
         STREAMS["route_late_revisions"](FailingWarehouse(stocked, routing.LATE_UPDATES), awkward_dir).catch_up()
