@@ -1,4 +1,4 @@
-"""Small constant DataFrames, built from literals so that no Python worker has to start."""
+"""Small DataFrames made of literals and scalar subqueries, for which no Python worker has to start."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ def single_row(spark: SparkSession, **values: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
 
 
+def row_count(table: DataFrame) -> Column:
+    """A table's number of rows, as a scalar subquery."""
+    return table.agg(F.count("*")).scalar()
+
+
 def text_rows(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     """One row for each of a few texts, in a column called ``name``."""
     return single_row(spark, **{name: F.explode(F.lit(list(values)))})

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.functions.fingerprint import row_fingerprint
-from reliefledger.history.timeline import RECORD_VALUES, timeline, update_order
+from reliefledger.history.timeline import RECORD_VALUES, with_predecessors
+from reliefledger.operators.merge import matching_rows
 from reliefledger.operators.ranking import last_per_key
 from reliefledger.operators.skew import HotKeys, with_group_aggregates
 from reliefledger.schemas import BIGINT, PROJECT_KEY, RECORD
@@ -31,10 +32,7 @@ def hash_reliability(projects: DataFrame, updates: DataFrame) -> DataFrame:
     time. ``missed_changes`` differ under the same hash, so skipping by hash would lose them.
     ``empty_revisions`` are the same under another hash, and ``unhashed`` lack a hash on either side.
     """
-    records = update_order(updates).apply(
-        timeline(projects, updates, [name for name in RECORD_VALUES if name != "last_refresh"]),
-        before={"previous": F.col("record")},
-    )
+    records = with_predecessors(projects, updates, [name for name in RECORD_VALUES if name != "last_refresh"])
     same_hash = F.col("record.hash_value") == F.col("previous.hash_value")
     same_content = F.col("record").dropFields("hash_value") == F.col("previous").dropFields("hash_value")
     return (
@@ -53,7 +51,7 @@ def hash_reliability(projects: DataFrame, updates: DataFrame) -> DataFrame:
 def net_changes(projects: DataFrame, updates: DataFrame) -> DataFrame:
     """The projects that merging the updates would insert or alter, with the names of the altered columns."""
     latest = last_per_key(updates, PROJECT_KEY, ["update_id"]).alias("new")
-    stored = projects.withColumn("is_stored", F.lit(True)).alias("old")
+    stored = matching_rows(projects, updates, PROJECT_KEY).withColumn("is_stored", F.lit(True)).alias("old")
     differing = [F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in sorted(RECORD_VALUES)]
     changes = latest.join(stored, list(PROJECT_KEY), "left").select(
         *PROJECT_KEY,
@@ -74,9 +72,9 @@ def stale_overwrites(projects: DataFrame, updates: DataFrame) -> DataFrame:
     contenders = updates.groupBy(*PROJECT_KEY).agg(
         F.max_by(revision, "update_id").alias("winner"), F.max(revision).alias("newest")
     )
-    stored = projects.withColumn("update_id", F.lit(None).cast(BIGINT)).select(*PROJECT_KEY, revision.alias("stored"))
+    stored = matching_rows(projects, updates, PROJECT_KEY).withColumn("update_id", F.lit(None).cast(BIGINT))
     return (
-        contenders.join(stored, list(PROJECT_KEY), "left")
+        contenders.join(stored.select(*PROJECT_KEY, revision.alias("stored")), list(PROJECT_KEY), "left")
         .withColumn("newest", F.greatest("newest", "stored"))
         .where("winner.last_refresh < newest.last_refresh")
         .selectExpr(

@@ -6,7 +6,8 @@ WITH pairs AS (
     LEFT JOIN stored_projects AS kept USING (disaster_number, pw_number)
 ),
 compared AS (
-    SELECT *, [field FOR field IN json_keys(new_row) IF (old_row ->> field) IS DISTINCT FROM (new_row ->> field)] AS changed
+    SELECT *, [field FOR field IN json_keys(new_row) IF (old_row ->> field) IS DISTINCT FROM (new_row ->> field)]
+                  AS changed
     FROM pairs
 )
 SELECT disaster_number, pw_number, if(is_new, 'insert', 'update') AS change_type,

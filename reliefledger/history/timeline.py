@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reliefledger.frames import row_count
 from reliefledger.functions.money import or_zero, ratio, sum_or_zero
+from reliefledger.operators.merge import matching_rows
 from reliefledger.operators.ordered import SplitWindow
 from reliefledger.operators.ranking import last_per_key
 from reliefledger.schemas import MONEY_TOTAL, PROJECT_KEY, PROJECTS, RECORD
@@ -35,6 +37,12 @@ def update_order(updates: DataFrame) -> SplitWindow:
     return SplitWindow.fit(updates, PROJECT_KEY, ["update_id"])
 
 
+def with_predecessors(projects: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The updates of a timeline, each with the ``previous`` record of its project, if there is one."""
+    records = timeline(matching_rows(projects, updates, PROJECT_KEY), updates, columns)
+    return update_order(updates).apply(records, before={"previous": F.col("record")}).where(F.isnotnull("update_id"))
+
+
 def versions(projects: DataFrame, updates: DataFrame, columns: Sequence[str] = VERSIONED) -> DataFrame:
     """A slowly changing dimension: one dated version per project for each change of ``columns``."""
     window = update_order(updates)
@@ -60,11 +68,8 @@ def rebuild_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 def merge_days(projects: DataFrame, updates: DataFrame) -> DataFrame:
     """Per day of receipt: how many rows were repeats, inserts, real changes or unchanged, and the table's size."""
-    records = update_order(updates).apply(
-        timeline(projects, updates, RECORD_VALUES), before={"previous": F.col("record")}
-    )
+    records = with_predecessors(projects, updates, RECORD_VALUES)
     is_same = F.col("record") == F.col("previous")
-    # Stored rows have no predecessor and no day. They count as inserts on a null day, ahead of all others.
     days = records.groupBy(F.col("received_at").cast("date").alias("load_date")).agg(
         F.sum("copies").alias("submitted"),
         F.sum(F.col("copies") - 1).alias("repeated"),
@@ -73,8 +78,7 @@ def merge_days(projects: DataFrame, updates: DataFrame) -> DataFrame:
         F.count_if(is_same).alias("unchanged"),
     )
     # The calendar bounds this window: it sees one row per day.
-    table_rows = F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("load_date")))
-    return days.withColumn("table_rows", table_rows).where(F.isnotnull("load_date"))
+    return days.withColumn("table_rows", row_count(projects) + F.sum("inserted").over(Window.orderBy("load_date")))
 
 
 def transitions(projects: DataFrame, updates: DataFrame) -> DataFrame:
@@ -82,10 +86,8 @@ def transitions(projects: DataFrame, updates: DataFrame) -> DataFrame:
 
     Records without a status are passed over, so they neither make nor hide a move.
     """
-    records = timeline(projects, updates, ["project_status", "project_amount"])
-    steps = update_order(updates).apply(
-        records.where(F.isnotnull("record.project_status")), before={"previous": F.col("record")}
-    )
+    known = F.isnotnull("project_status")
+    steps = with_predecessors(projects.where(known), updates.where(known), ["project_status", "project_amount"])
     old_status, new_status = F.col("previous.project_status"), F.col("record.project_status")
     per_project = (
         steps.where(old_status != new_status)

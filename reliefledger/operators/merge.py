@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 from reliefledger.operators.constraints import require_columns
 from reliefledger.operators.ranking import first_per_key, last_per_key
+from reliefledger.operators.skew import MAX_BROADCAST_ROWS
+
+
+def matching_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's rows whose keys occur in the changes.
+
+    Put before an outer join from the changes, this lets Spark broadcast their keys if it finds them
+    small enough, and then the target is not shuffled. Otherwise both joins share one shuffle.
+    """
+    return target.join(changes.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def overwrite_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,26 +38,35 @@ def upsert(
     *,
     supplied_when: Mapping[str, Column] | None = None,
     defaults: Mapping[str, Column] | None = None,
+    change_count: int | None = None,
 ) -> DataFrame:
     """The target as it would be after inserting or updating the changes one by one.
 
     The last arrival wins and its nulls overwrite; nothing is deleted. A column that ``changes``
     lacks is left alone in existing rows, and in new rows takes its entry in ``defaults`` or null.
     ``supplied_when`` extends that rule to single rows: it maps a column to the condition under which
-    a change supplies it.
+    a change supplies it. If ``change_count`` shows the changes to be few, their keys are broadcast and
+    the rows that they do not touch are not shuffled.
     """
     require_columns(changes, [*keys, *order])
-    if supplied_when or not set(target.columns) <= set(changes.columns):
-        return _upsert_columns(target, changes, keys, order, supplied_when or {}, defaults or {})
-    # Only the keys meet the target. If Spark finds them small enough to broadcast, it is not shuffled.
-    untouched = target.join(changes.select(*keys).distinct(), list(keys), "left_anti")
-    return untouched.select(*target.columns).union(last_per_key(changes, keys, order).select(*target.columns))
+    are_few = change_count is not None and change_count <= MAX_BROADCAST_ROWS
+    changed_keys = changes.select(*keys).distinct()
+    if are_few:
+        changed_keys = F.broadcast(changed_keys)
+    touched, untouched = (
+        target.join(changed_keys, list(keys), how).select(*target.columns) for how in ("left_semi", "left_anti")
+    )
+    if not supplied_when and set(target.columns) <= set(changes.columns):
+        return untouched.union(last_per_key(changes, keys, order).select(*target.columns))
+    merged = _upsert_columns(touched if are_few else target, changes, keys, order, supplied_when or {}, defaults or {})
+    return untouched.union(merged) if are_few else merged
 
 
 def absent_rows(target: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that an insert-if-absent adds: the first arrival of each key that the target lacks."""
     require_columns(candidates, [*keys, *order])
-    return first_per_key(candidates, keys, order).join(target, list(keys), "left_anti").select(*candidates.columns)
+    taken = matching_rows(target, candidates, keys)
+    return first_per_key(candidates, keys, order).join(taken, list(keys), "left_anti").select(*candidates.columns)
 
 
 def _upsert_columns(

@@ -4,8 +4,9 @@ WITH typed AS (
            CASE WHEN regexp_full_match(disaster_number, ' *[+-]?\d+ *')
                 THEN TRY_CAST(disaster_number AS BIGINT)
            END AS disaster_number,
-           CASE WHEN regexp_full_match(COLUMNS('_date$|^last_refresh$'),
-                                       ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)? *')
+           CASE WHEN regexp_full_match(
+                    COLUMNS('_date$|^last_refresh$'),
+                    ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)? *')
                 THEN make_timestamp(epoch_us(TRY_CAST(trim(COLUMNS('_date$|^last_refresh$')) AS TIMESTAMPTZ)))
            END,
            CASE WHEN regexp_full_match(COLUMNS('_amount$|_obligated$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.frames import single_row
+from reliefledger.frames import row_count, single_row
 from reliefledger.functions.money import sum_or_zero
 from reliefledger.plans.control import COMPLETED, ETL_PROCESS, FAILED, process_row, record_run
 from reliefledger.plans.facts import Refresh, refresh_facts
@@ -98,11 +98,6 @@ def recording_failure(warehouse: Warehouse, process: str, run_time: datetime) ->
         raise
 
 
-def row_count(table: DataFrame) -> Column:
-    """A table's number of rows, as a scalar subquery."""
-    return table.agg(F.count("*")).scalar()
-
-
 def table_figures(tables: Snapshot) -> dict[str, Column]:
     metrics = tables.read(FACT_DISASTER_METRICS)
     return {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reliefledger.functions.dates import as_utc, time_literal
 from reliefledger.operators.conform import blank_audit_columns
 from reliefledger.operators.keys import highest_key, with_unique_keys
-from reliefledger.operators.merge import overwrite_rows
+from reliefledger.operators.merge import matching_rows, overwrite_rows
 from reliefledger.operators.ranking import last_per_key
 from reliefledger.operators.skew import join_groups, restrict_to
 from reliefledger.plans.control import COMPLETED, ETL_PROCESS, process_row, record_run
@@ -34,7 +34,8 @@ def newer_revisions(projects: DataFrame, updates: DataFrame, mark: datetime | No
     revised = F.col("last_refresh")
     eligible = updates.where(revised.isNotNull() if mark is None else revised > time_literal(mark))
     candidates = last_per_key(eligible, PROJECT_KEY, ["last_refresh", "update_id"])
-    stored = projects.select(*PROJECT_KEY, F.struct("last_refresh").alias("stored"))
+    affected = matching_rows(projects, eligible, PROJECT_KEY)
+    stored = affected.select(*PROJECT_KEY, F.struct("last_refresh").alias("stored"))
     is_newer = F.coalesce(revised > F.col("stored.last_refresh"), F.lit(True))
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     accepted = candidates.join(stored, list(PROJECT_KEY), "left").where(is_newer)

@@ -20,7 +20,7 @@ from reliefledger.operators.merge import absent_rows, upsert
 from reliefledger.plans.records import clean_and_validate, load_rules, report_skipped, to_stored_columns
 from reliefledger.schemas import PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES
 from reliefledger.sources.envelopes import named_fields, open_pages, unnest_pages
-from reliefledger.sources.page_runs import pages_read, report_walk, walk_runs
+from reliefledger.sources.page_runs import find_reach
 from reliefledger.storage.scratch import materialize, staged
 from reliefledger.storage.warehouse import Release, Warehouse
 
@@ -67,9 +67,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
     A field that only some of its records lack is null in those.
     """
     with staged(warehouse.spark, _page_records(pages), "page-records") as records:
-        walk = walk_runs(_page_verdicts(records))
-        totals = report_walk(walk)
-        loaded = records.join(pages_read(walk), "page_id", "left_semi")
+        reach = find_reach(_page_verdicts(records))
+        loaded = reach.keep_read(records).where(F.isnotnull("position"))
         omitted, skipped = _field_differences(loaded)
         report_skipped(skipped)
         with warehouse.release() as release:
@@ -79,10 +78,11 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
                 PROJECT_KEY,
                 ["page_id", "position"],
                 supplied_when={STORED_NAMES[name]: ~F.array_contains("odd_fields", name) for name in omitted},
+                change_count=reach.records,
             )
             table_rows = store_projects(release, merged)
-    log.info("Loaded %d records from pages; the project table has %d rows", totals.records, table_rows)
-    return PageLoad(totals.records, totals.stopped_runs, skipped, table_rows)
+    log.info("Loaded %d records from pages; the project table has %d rows", reach.records, table_rows)
+    return PageLoad(reach.records, reach.stopped_runs, skipped, table_rows)
 
 
 def load_landed(warehouse: Warehouse, landed: DataFrame) -> RecordLoad:
@@ -104,26 +104,29 @@ def load_landed(warehouse: Warehouse, landed: DataFrame) -> RecordLoad:
     return RecordLoad(quarantined, skipped, table_rows)
 
 
-def merge_updates(projects: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(projects: DataFrame, updates: DataFrame, update_count: int | None = None) -> DataFrame:
     """The project table after typed updates: per project, the highest update_id supplies every field."""
-    return upsert(projects, blank_audit_columns(updates), PROJECT_KEY, ["update_id"])
+    return upsert(projects, blank_audit_columns(updates), PROJECT_KEY, ["update_id"], change_count=update_count)
 
 
 def load_updates(warehouse: Warehouse, updates: DataFrame) -> UpdateLoad:
     """Upsert typed updates as they are, without cleaning."""
+    submitted = updates.count()
     with warehouse.release() as release:
-        table_rows = store_projects(release, merge_updates(release.read(PROJECTS), updates))
-    return _report_updates(updates, table_rows)
+        table_rows = store_projects(release, merge_updates(release.read(PROJECTS), updates, submitted))
+    return _report_updates(submitted, table_rows)
 
 
 def load_columns(warehouse: Warehouse, updates: DataFrame, columns: Sequence[str], run_time: datetime) -> UpdateLoad:
     """Upsert only ``columns``. Existing rows keep the rest, and new rows get the table's defaults."""
     changes = updates.select("update_id", *PROJECT_KEY, *columns)
     defaults = column_defaults(PROJECTS, run_time)
+    submitted = updates.count()
     with warehouse.release() as release:
-        merged = upsert(release.read(PROJECTS), changes, PROJECT_KEY, ["update_id"], defaults=defaults)
+        projects = release.read(PROJECTS)
+        merged = upsert(projects, changes, PROJECT_KEY, ["update_id"], defaults=defaults, change_count=submitted)
         table_rows = store_projects(release, merged)
-    return _report_updates(updates, table_rows)
+    return _report_updates(submitted, table_rows)
 
 
 def load_absent(warehouse: Warehouse, updates: DataFrame, run_time: datetime) -> DataFrame:
@@ -145,8 +148,7 @@ def store_projects(release: Release, projects: DataFrame) -> int:
     return written.rows
 
 
-def _report_updates(updates: DataFrame, table_rows: int) -> UpdateLoad:
-    submitted = updates.count()
+def _report_updates(submitted: int, table_rows: int) -> UpdateLoad:
     log.info("Merged %d updates; the project table has %d rows", submitted, table_rows)
     return UpdateLoad(submitted, table_rows)
 

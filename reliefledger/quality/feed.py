@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.frames import text_rows
+from reliefledger.frames import row_count, text_rows
 from reliefledger.functions.money import or_zero, sum_or_zero
 from reliefledger.functions.parsing import is_decimal_number, parse_amount, parse_integer, parse_timestamp
 from reliefledger.functions.text import is_sentinel, is_wider_than
@@ -157,7 +157,7 @@ def _repeated_keys(records: DataFrame) -> DataFrame:
     is_first = F.col("place") == 1
     return leading.agg(
         F.lit("repeated_key").alias("rule"),
-        (keyed.agg(F.count("*")).scalar() - F.count_if(is_first)).alias("violations"),
+        (row_count(keyed) - F.count_if(is_first)).alias("violations"),
         F.min(F.when(~is_first, F.col("ingest_seq"))).alias("ingest_seq"),
     )
 

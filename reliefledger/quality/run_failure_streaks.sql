@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT *, count(*) FILTER (outcome = 'COMPLETED') OVER in_order AS successes, lead(ended_at) OVER in_order AS next_end
+    SELECT *, count(*) FILTER (outcome = 'COMPLETED') OVER in_order AS successes,
+           lead(ended_at) OVER in_order AS next_end
     FROM run_log
     WHERE outcome IN ('COMPLETED', 'FAILED')
     WINDOW in_order AS (PARTITION BY process_name ORDER BY entry_id)

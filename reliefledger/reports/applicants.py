@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefledger.frames import row_count
 from reliefledger.functions.money import is_large_project, ratio, sum_or_zero
 from reliefledger.operators.components import component_roots
 from reliefledger.operators.ordered import SplitWindow
@@ -19,40 +20,25 @@ from reliefledger.storage.scratch import materialize
 
 def portfolios(projects: DataFrame) -> DataFrame:
     """Each applicant across disasters: projects, funding, time span and its best-funded kind of work."""
-    # One scan totals each applicant twice, by kind of work and by disaster; the second only counts disasters.
-    parts = (
-        projects.where(F.isnotnull("applicant_id"))
-        .groupingSets(
-            [["applicant_id", "damage_category_code"], ["applicant_id", "disaster_number"]],
-            "applicant_id",
-            "damage_category_code",
-            "disaster_number",
-        )
-        .agg(
-            F.when(
-                F.grouping("disaster_number") == 1,
-                F.struct(
-                    F.count("*").alias("projects"),
-                    F.count_if(is_large_project(F.col("project_amount"))).alias("large_projects"),
-                    sum_or_zero("project_amount").alias("funding"),
-                    sum_or_zero("federal_share_obligated").alias("federal_funding"),
-                    F.min("declaration_date").alias("first_declared"),
-                    F.max("declaration_date").alias("last_declared"),
-                ),
-            ).alias("work")
-        )
-    )
+    named = projects.where(F.isnotnull("applicant_id"))
     code = F.col("damage_category_code")
-    return parts.groupBy("applicant_id").agg(
-        F.sum("work.projects").alias("projects"),
-        F.count("disaster_number").alias("disasters"),
-        F.sum("work.large_projects").alias("large_projects"),
-        F.sum("work.funding").alias("funding"),
-        F.sum("work.federal_funding").alias("federal_funding"),
-        F.min("work.first_declared").alias("first_declared"),
-        F.max("work.last_declared").alias("last_declared"),
-        F.min_by(code, F.when(code.isNotNull(), F.struct(-F.col("work.funding"), code))).alias("main_category"),
+    by_work = named.groupBy("applicant_id", code).agg(
+        F.count_if(is_large_project(F.col("project_amount"))).alias("large_projects"),
+        sum_or_zero("project_amount").alias("funding"),
+        sum_or_zero("federal_share_obligated").alias("federal_funding"),
+        F.min("declaration_date").alias("first_declared"),
+        F.max("declaration_date").alias("last_declared"),
+    )
+    totals = by_work.groupBy("applicant_id").agg(
+        *(F.sum(name).alias(name) for name in ("large_projects", "funding", "federal_funding")),
+        F.min("first_declared").alias("first_declared"),
+        F.max("last_declared").alias("last_declared"),
+        F.min_by(code, F.when(code.isNotNull(), F.struct(-F.col("funding"), code))).alias("main_category"),
+    )
+    counts = named.groupBy("applicant_id").agg(
+        F.count("*").alias("projects"), F.count_distinct("disaster_number").alias("disasters")
     )
+    return counts.join(totals, "applicant_id")
 
 
 def concentration(projects: DataFrame) -> DataFrame:
@@ -89,7 +75,7 @@ def frequent_filers(projects: DataFrame, min_share: Fraction = Fraction(1, 500))
     """
     named = projects.where(F.isnotnull("applicant_id"))
     counts = named.groupBy("applicant_id").agg(F.count("*").alias("estimated_projects"))
-    return counts.withColumn("total_projects", named.agg(F.count("*")).scalar()).where(
+    return counts.withColumn("total_projects", row_count(named)).where(
         F.col("estimated_projects") * min_share.denominator > F.col("total_projects") * min_share.numerator
     )
 

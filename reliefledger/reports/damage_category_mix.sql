@@ -1,4 +1,5 @@
-SELECT disaster_number, damage_category_descrip AS damage_category, count(*) AS projects, sum(project_amount) AS funding,
+SELECT disaster_number, damage_category_descrip AS damage_category,
+       count(*) AS projects, sum(project_amount) AS funding,
        sum(if(amount_category = 'Small', project_amount, 0)) AS small_funding,
        sum(if(amount_category = 'Medium', project_amount, 0)) AS medium_funding,
        sum(if(amount_category = 'Large', project_amount, 0)) AS large_funding,

@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT disaster_number, project_amount, unnest([0, 1, 2, 3]) AS level,
-           [coalesce(region, 'Unknown'), coalesce(division, 'Unknown'), coalesce(state_abbreviation, 'Unknown')] AS names
+           [coalesce(region, 'Unknown'), coalesce(division, 'Unknown'), coalesce(state_abbreviation, 'Unknown')]
+               AS names
     FROM stored_projects LEFT JOIN ({{state_places}}) USING (state_abbreviation)
 ),
 totals AS (

@@ -1,4 +1,6 @@
-WITH RECURSIVE ids AS (SELECT DISTINCT applicant_id, gm_applicant_id FROM stored_projects WHERE applicant_id IS NOT NULL),
+WITH RECURSIVE ids AS (
+    SELECT DISTINCT applicant_id, gm_applicant_id FROM stored_projects WHERE applicant_id IS NOT NULL
+),
 reachable(applicant_id, other_id) AS (
     SELECT applicant_id, applicant_id FROM ids
     UNION

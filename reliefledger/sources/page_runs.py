@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.operators.skew import with_group_aggregates
+from reliefledger.operators.skew import broadcast_if_small, with_group_aggregates
 from reliefledger.schemas import RECORD
 from reliefledger.sources.envelopes import PAGE_SIZE, count_page_records, open_pages, unnest_records
 from reliefledger.storage.scratch import materialize
@@ -25,11 +25,20 @@ NATURAL_ENDS = ("empty", "short")
 
 
 @dataclass(frozen=True)
-class WalkTotals:
-    """The records read over all runs, and the number of runs cut short for each reason."""
+class Reach:
+    """How far the runs get: the records they read, and how many runs are cut short for each reason.
+
+    ``exceptions`` lists the offsets with a page that is not read, and the page there that is, if any.
+    """
 
     records: int
     stopped_runs: dict[str, int]
+    exceptions: DataFrame
+
+    def keep_read(self, rows: DataFrame) -> DataFrame:
+        """The rows whose page is read. A healthy feed has few exceptions, and then they are not shuffled."""
+        is_unread = F.expr("run_id = _run_id AND page_offset = _offset AND page_id IS DISTINCT FROM _read_page_id")
+        return rows.join(self.exceptions, is_unread, "left_anti")
 
 
 def walk_runs(summaries: DataFrame) -> DataFrame:
@@ -66,21 +75,27 @@ def walk_runs(summaries: DataFrame) -> DataFrame:
     return walked.withColumns({"end_reason": end_reason, "is_read": is_read}).drop("end_offset")
 
 
-def pages_read(walk: DataFrame) -> DataFrame:
-    """The ids of the pages whose records count."""
-    return walk.where("is_read").select("page_id")
-
-
-def report_walk(walk: DataFrame) -> WalkTotals:
-    """Total a walk, and warn of the runs that ended before the feed did."""
-    per_reason = walk.groupBy("end_reason").agg(
-        F.count("*").alias("runs"), F.sum(F.when(F.col("is_read"), F.col("record_count"))).alias("records")
+def find_reach(summaries: DataFrame) -> Reach:
+    """Walk the runs, and warn of those that end before the feed does."""
+    is_exception = F.expr("fetches > 1 OR (record_count > 0 AND NOT is_read)")
+    walk = walk_runs(summaries)
+    per_reason = (
+        walk.groupBy("end_reason")
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum(F.when(F.col("is_read"), F.col("record_count")).otherwise(0)).alias("records"),
+            F.count_if(is_exception).alias("exceptions"),
+        )
+        .collect()
     )
-    rows = per_reason.collect()
-    stopped = {row.end_reason: row.runs for row in rows if row.end_reason not in (None, *NATURAL_ENDS)}
+    stopped = {row.end_reason: row.runs for row in per_reason if row.end_reason not in (None, *NATURAL_ENDS)}
     if stopped:
         log.warning("Fetch runs that stopped early, by reason: %s", dict(sorted(stopped.items())))
-    return WalkTotals(sum(row.records or 0 for row in rows), stopped)
+    exceptions = walk.where(is_exception).selectExpr(
+        "run_id AS _run_id", "page_offset AS _offset", "IF(is_read, page_id, NULL) AS _read_page_id"
+    )
+    exception_count = sum(row.exceptions for row in per_reason)
+    return Reach(sum(row.records for row in per_reason), stopped, broadcast_if_small(exceptions, exception_count))
 
 
 def audit_runs(pages: DataFrame) -> DataFrame:
@@ -104,8 +119,7 @@ def audit_runs(pages: DataFrame) -> DataFrame:
 
 def scan_runs(pages: DataFrame) -> DataFrame:
     """The records that the runs reach, as uncleaned text with their place in the page and in the feed."""
-    walk = walk_runs(count_page_records(pages))
-    report_walk(walk)
-    records = unnest_records(open_pages(pages.join(pages_read(walk), "page_id", "left_semi")))
+    reach = find_reach(count_page_records(pages))
+    records = unnest_records(open_pages(reach.keep_read(pages)))
     feed_offset = F.col("page_offset") + F.col("position")
     return records.select("page_id", "position", "run_id", feed_offset.alias("feed_offset"), *RECORD.columns)

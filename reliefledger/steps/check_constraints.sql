@@ -1,4 +1,6 @@
-WITH texts AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM project_updates) ON COLUMNS(*) INTO NAME column_name VALUE shown)
+WITH texts AS (
+    UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM project_updates) ON COLUMNS(*) INTO NAME column_name VALUE shown
+)
 SELECT column_name || '_too_long' AS rule, count(*) FILTER (length(shown) > width) AS violations
 FROM ({{feed_fields}}) LEFT JOIN texts USING (column_name)
 WHERE width IS NOT NULL

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reliefledger.frames import single_row
+from reliefledger.frames import row_count, single_row
 from reliefledger.functions import dates, fingerprint, money
 from reliefledger.operators import cleaning, conform, constraints, keys
-from reliefledger.plans import control, dimensions, etl, facts, loads, records
+from reliefledger.plans import control, dimensions, facts, loads, records
 from reliefledger.plans.bootstrap import QUERY_RUN_TIME
 from reliefledger.schemas import ETL_CONTROL, PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES
 from reliefledger.sources import envelopes
@@ -122,7 +122,7 @@ def table_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the project table as it is and as it would be with the updates merged in."""
     projects = _projects(spark, data_dir)
     merged = loads.merge_updates(projects, read_table(spark, data_dir, PROJECT_UPDATES))
-    return single_row(spark, stored_rows=etl.row_count(projects), merged_rows=etl.row_count(merged))
+    return single_row(spark, stored_rows=row_count(projects), merged_rows=row_count(merged))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = loads.merge_updates(_projects(spark, data_dir), updates)
     groups = merged.groupBy(*facts.GROUP_KEY).agg(F.count("project_amount").alias("funded"))
     sizes = groups.agg(F.count("*").alias("metrics_rows"), money.or_zero(F.sum("funded")).alias("sample_rows"))
-    return sizes.select(etl.row_count(updates).alias("submitted"), "*")
+    return sizes.select(row_count(updates).alias("submitted"), "*")
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

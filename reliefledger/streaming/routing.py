@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.functions.money import is_large_project
+from reliefledger.operators.merge import matching_rows
 from reliefledger.schemas import BIGINT, DATE, INT, MONEY, PROJECT_KEY, PROJECTS, TIMESTAMP, Field, Table
 from reliefledger.sources.landed import PROJECT_UPDATES
 from reliefledger.storage.warehouse import Release, Warehouse
@@ -117,10 +118,11 @@ def alert_on_large_projects(warehouse: Warehouse, updates: DataFrame) -> StreamJ
     """
 
     def apply_batch(release: Release, batch: DataFrame) -> None:
-        baseline = release.read(ALERT_BASELINE).withColumnRenamed("project_amount", "stored_amount")
-        candidates = _combine_alerts(batch).drop("stored_amount").join(baseline, list(PROJECT_KEY), "left")
-        stored = F.col("stored_amount")
-        LARGE_PROJECT_ALERTS.apply(release, candidates.where(stored.isNull() | ~is_large_project(stored)))
+        baseline = matching_rows(release.read(ALERT_BASELINE), batch, PROJECT_KEY)
+        candidates = _combine_alerts(batch).join(baseline, list(PROJECT_KEY), "left")
+        stored = F.col("project_amount")
+        lifted = candidates.where(stored.isNull() | ~is_large_project(stored))
+        LARGE_PROJECT_ALERTS.apply(release, lifted.withColumn("stored_amount", stored))
 
     if not warehouse.snapshot().has(ALERT_BASELINE):
         with warehouse.release() as release:

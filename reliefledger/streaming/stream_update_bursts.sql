@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM (SELECT DISTINCT * FROM project_updates)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY disaster_number ORDER BY received_at) AS burst
+    SELECT *,
+           count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY disaster_number ORDER BY received_at) AS burst
     FROM gaps
 )
 SELECT disaster_number, min(received_at) AS burst_start, max(received_at) AS burst_end,

@@ -1,6 +1,7 @@
 """The keyed merges against applying the same changes one by one."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,17 +40,22 @@ def one_by_one(change_rows, supplies_b, default_b=None):
     return table.values()
 
 
-def test_the_last_arrival_wins_with_its_nulls(target, changes, change_rows):
-    assert_same_rows(upsert(target, changes, ["key"], ["seq"]).collect(), one_by_one(change_rows, lambda _: True))
+@pytest.fixture(params=[None, 80], ids=["shuffled", "broadcast"])
+def merge(request, target):
+    return partial(upsert, target, keys=["key"], order=["seq"], change_count=request.param)
 
 
-def test_an_absent_column_is_kept_or_defaulted(target, changes, change_rows):
-    merged = upsert(target, changes.drop("b"), ["key"], ["seq"], defaults={"a": F.lit("no"), "b": F.lit("new")})
+def test_the_last_arrival_wins_with_its_nulls(merge, changes, change_rows):
+    assert_same_rows(merge(changes).collect(), one_by_one(change_rows, lambda _: True))
+
+
+def test_an_absent_column_is_kept_or_defaulted(merge, changes, change_rows):
+    merged = merge(changes.drop("b"), defaults={"a": F.lit("no"), "b": F.lit("new")})
     assert_same_rows(merged.collect(), one_by_one(change_rows, lambda _: False, "new"))
 
 
-def test_a_column_can_be_supplied_by_some_changes_only(target, changes, change_rows):
-    merged = upsert(target, changes, ["key"], ["seq"], supplied_when={"b": F.col("has_b")})
+def test_a_column_can_be_supplied_by_some_changes_only(merge, changes, change_rows):
+    merged = merge(changes, supplied_when={"b": F.col("has_b")})
     assert_same_rows(merged.collect(), one_by_one(change_rows, bool))
 
 

@@ -112,7 +112,8 @@ def test_every_declared_project_gets_a_label_and_a_probability(spark, folder):
     _, expected = run_duckdb(
         folder,
         f"""SELECT disaster_number, pw_number, if(year(declaration_date) < 2023, {SPLIT}, 'unlabelled') AS role,
-                   if(role = 'unlabelled', NULL, coalesce(first_obligation_date::DATE - declaration_date::DATE > 180, true))
+                   if(role = 'unlabelled', NULL,
+                      coalesce(first_obligation_date::DATE - declaration_date::DATE > 180, true))
             FROM stored_projects WHERE declaration_date IS NOT NULL""",
     )
     assert_same_rows([row[:-1] for row in scored], expected)
@@ -131,8 +132,10 @@ def test_no_forecast_is_below_the_early_cost(spark, folder):
     _, expected = run_duckdb(
         folder,
         f"""SELECT disaster_number, if(year(started) < 2022, {SPLIT}, 'unlabelled'),
-                   sum(project_amount) FILTER (first_obligation_date::DATE <= started + 180) AS early, sum(project_amount)
-            FROM (SELECT *, min(declaration_date::DATE) OVER (PARTITION BY disaster_number) AS started FROM stored_projects)
+                   sum(project_amount) FILTER (first_obligation_date::DATE <= started + 180) AS early,
+                   sum(project_amount)
+            FROM (SELECT *, min(declaration_date::DATE) OVER (PARTITION BY disaster_number) AS started
+                  FROM stored_projects)
             WHERE project_amount > 0 GROUP BY disaster_number, started HAVING early IS NOT NULL""",
     )
     assert_same_rows([row[:-1] for row in scored], expected)
