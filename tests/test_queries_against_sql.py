@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,13 +12,27 @@ from tests.comparing import assert_matches_sql, physical_plan
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side because one query on such small tables leaves most cores idle."""
+    folders = {"sample": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        result = QUERIES[name](spark.newSession(), folders[tables])
+        assert_matches_sql(name, result, folders[tables])
+        return result
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
+def test_query_matches_its_sql(comparisons, name, tables):
+    result = comparisons[name, tables].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(name, result, folder)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
