@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType
 from reliefledger.operators.skew import HotKeys, join_groups, key_hash
 
 # Rows drawn for each slice when choosing where to cut. More of them make the slices more even.
-SAMPLES_PER_SLICE = 40
+SAMPLES_PER_SLICE = 20
+# This bounds the draw and the broadcast summaries. Beyond it, slices get larger instead of more.
+MAX_SLICES = 2**14 - 1
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,13 @@ class SplitWindow:
             return rows.withColumns({column.name: column.within(self.keys, self.order) for column in columns})
 
         slice_keys = [*self.keys, "_slice"]
-        sliced = self.cuts.with_slice(rows)
         summaries = (
-            sliced.where(F.isnotnull("_slice"))
+            self.cuts.with_slice(rows.where(self.cuts.is_split))
             .groupBy(*slice_keys)
             .agg(*(column.summary(self.order).alias(column.name) for column in columns))
         )
         carried = summaries.select(*slice_keys, F.struct(*(c.carry(self.keys) for c in columns)).alias("_carry"))
-        local = sliced.withColumns({column.name: column.within(slice_keys, self.order) for column in columns})
+        local = self.cuts.with_slice(rows).withColumns({c.name: c.within(slice_keys, self.order) for c in columns})
         # Only groups with a cut have slices, so there are at most two summaries for each cut.
         joined = join_groups(local, F.broadcast(carried), slice_keys, "left")
         return joined.withColumns({column.name: column.finish() for column in columns}).drop("_slice", "_carry")
@@ -145,7 +146,7 @@ class _Cuts:
     @classmethod
     def choose(cls, rows: DataFrame, position: Column, hot: HotKeys) -> _Cuts:
         """Divide the hot rows evenly, judging by a draw whose size depends only on the number of slices."""
-        slices = sum(hot.parts.values())
+        slices = min(sum(hot.parts.values()), MAX_SLICES)
         positions = rows.where(hot.is_hot).select(position.alias("position"))
         drawn = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE * slices / hot.rows), seed=0)
         step = F.ceil(F.count("*") / slices)
@@ -153,12 +154,20 @@ class _Cuts:
         chosen = ranked.select(F.to_json(F.filter("drawn", lambda _, index: index % F.col("step") == 0))).first()[0]
         return cls(position, F.from_json(F.lit(chosen), ArrayType(positions.schema["position"].dataType)), slices)
 
+    @property
+    def is_split(self) -> Column:
+        """Whether a row's group has a cut."""
+        return F.array_contains(F.array_distinct(self.values["_group"]), self.position["_group"])
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row. It is null in a group without cuts."""
-        searched = rows.withColumns({"_position": self.position, "_cuts": self.values, "_slice": F.lit(0)})
-        # A binary search with one projection per step, which Spark compiles, as it would not a lambda.
-        for power in reversed(range(self.limit.bit_length())):
-            step = f"_slice + IF(get(_cuts, _slice + {2**power - 1}) <= _position, {2**power}, 0)"
-            searched = searched.withColumn("_slice", F.expr(step))
-        is_split = F.array_contains(F.array_distinct(self.values["_group"]), F.col("_position._group"))
-        return searched.withColumn("_slice", F.when(is_split, F.col("_slice"))).drop("_position", "_cuts")
+        # Passing the position as a lambda's argument computes it once instead of at every step of the search.
+        passed = F.transform(F.array(self.position), self._search)[0]
+        return rows.withColumn("_slice", F.when(self.is_split, passed))
+
+    def _search(self, position: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self.values, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        halving = F.lit([2**power for power in reversed(range(self.limit.bit_length()))])
+        return F.aggregate(halving, F.lit(0), advance)

@@ -135,7 +135,9 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     assert spread(wide) is wide
 
 
-def test_consecutive_keys_follow_the_order_across_slices(spark):
+@pytest.mark.parametrize("tasks", ["8", "4000"])
+def test_consecutive_keys_follow_the_order_across_few_or_many_slices(spark, settings, tasks):
+    settings({"spark.sql.shuffle.partitions": tasks})
     names = spark.range(20_000).selectExpr("IF(id % 3 = 0, 5, id % 11) AS major", "concat('\"é', id) AS minor")
     numbered = with_consecutive_keys(names, "number", ["major", "minor"], after=100).collect()
     assert [row.number for row in sorted(numbered)] == list(range(101, 20_101))
