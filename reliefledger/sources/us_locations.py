@@ -8,28 +8,68 @@ from reliefledger.sources.landed import LOCATION_LIST
 
 COUNTRY = "USA"
 
-# Postal codes of the 50 states in order of their names, then the federal district and the territories.
-POSTAL_CODES = """
-    AL AK AZ AR CA CO CT DE FL GA HI ID IL IN IA KS KY LA ME MD MA MI MN MS MO
-    MT NE NV NH NJ NM NY NC ND OH OK OR PA RI SC SD TN TX UT VT VA WA WV WI WY
-    DC PR VI GU AS MP
-""".split()
-
-# The census regions and divisions, with each territory in the division on its ocean.
-DIVISIONS = {
-    ("Northeast", "New England"): "CT ME MA NH RI VT",
-    ("Northeast", "Middle Atlantic"): "NJ NY PA",
-    ("Midwest", "East North Central"): "IL IN MI OH WI",
-    ("Midwest", "West North Central"): "IA KS MN MO NE ND SD",
-    ("South", "South Atlantic"): "DE FL GA MD NC SC VA WV DC PR VI",
-    ("South", "East South Central"): "AL KY MS TN",
-    ("South", "West South Central"): "AR LA OK TX",
-    ("West", "Mountain"): "AZ CO ID MT NV NM UT WY",
-    ("West", "Pacific"): "AK CA HI OR WA GU AS MP",
-}
+# Postal code, census region and division of the 50 states in order of their names, then of the federal
+# district and the territories.
+PLACES = (
+    ("AL", "South", "East South Central"),
+    ("AK", "West", "Pacific"),
+    ("AZ", "West", "Mountain"),
+    ("AR", "South", "West South Central"),
+    ("CA", "West", "Pacific"),
+    ("CO", "West", "Mountain"),
+    ("CT", "Northeast", "New England"),
+    ("DE", "South", "South Atlantic"),
+    ("FL", "South", "South Atlantic"),
+    ("GA", "South", "South Atlantic"),
+    ("HI", "West", "Pacific"),
+    ("ID", "West", "Mountain"),
+    ("IL", "Midwest", "East North Central"),
+    ("IN", "Midwest", "East North Central"),
+    ("IA", "Midwest", "West North Central"),
+    ("KS", "Midwest", "West North Central"),
+    ("KY", "South", "East South Central"),
+    ("LA", "South", "West South Central"),
+    ("ME", "Northeast", "New England"),
+    ("MD", "South", "South Atlantic"),
+    ("MA", "Northeast", "New England"),
+    ("MI", "Midwest", "East North Central"),
+    ("MN", "Midwest", "West North Central"),
+    ("MS", "South", "East South Central"),
+    ("MO", "Midwest", "West North Central"),
+    ("MT", "West", "Mountain"),
+    ("NE", "Midwest", "West North Central"),
+    ("NV", "West", "Mountain"),
+    ("NH", "Northeast", "New England"),
+    ("NJ", "Northeast", "Middle Atlantic"),
+    ("NM", "West", "Mountain"),
+    ("NY", "Northeast", "Middle Atlantic"),
+    ("NC", "South", "South Atlantic"),
+    ("ND", "Midwest", "West North Central"),
+    ("OH", "Midwest", "East North Central"),
+    ("OK", "South", "West South Central"),
+    ("OR", "West", "Pacific"),
+    ("PA", "Northeast", "Middle Atlantic"),
+    ("RI", "Northeast", "New England"),
+    ("SC", "South", "South Atlantic"),
+    ("SD", "Midwest", "West North Central"),
+    ("TN", "South", "East South Central"),
+    ("TX", "South", "West South Central"),
+    ("UT", "West", "Mountain"),
+    ("VT", "Northeast", "New England"),
+    ("VA", "South", "South Atlantic"),
+    ("WA", "West", "Pacific"),
+    ("WV", "South", "South Atlantic"),
+    ("WI", "Midwest", "East North Central"),
+    ("WY", "West", "Mountain"),
+    ("DC", "South", "South Atlantic"),
+    ("PR", "South", "South Atlantic"),
+    ("VI", "South", "South Atlantic"),
+    ("GU", "West", "Pacific"),
+    ("AS", "West", "Pacific"),
+    ("MP", "West", "Pacific"),
+)
 
 
 def us_location_list(spark: SparkSession) -> DataFrame:
-    places = {code: place for place, codes in DIVISIONS.items() for code in codes.split()}
-    entries = [(position, code, COUNTRY, *places[code]) for position, code in enumerate(POSTAL_CODES, start=1)]
+    entries = [(position, state, COUNTRY, *area) for position, (state, *area) in enumerate(PLACES, start=1)]
     return spark.createDataFrame(entries, LOCATION_LIST.schema)

@@ -17,9 +17,6 @@ from reliefledger.storage.warehouse import Snapshot, Warehouse
 from reliefledger.streaming import bursts, monitors, projects, routing
 from reliefledger.streaming.runner import StreamJob
 
-# Every batch adds a folder to the tables that are only appended to. Beyond this many, reading them slows.
-MAX_FOLDERS = 200
-
 LIVE_TABLES = (
     projects.LIVE_PROJECTS,
     projects.PAGED_PROJECTS,
@@ -53,14 +50,6 @@ STREAMS = {
 }
 
 
-def compact_tables(warehouse: Warehouse, max_folders: int = MAX_FOLDERS) -> None:
-    """Rewrite into one folder each table that has more than ``max_folders``. No row changes."""
-    with warehouse.release() as release:
-        for name in release.table_names:
-            if len(release.folders(name)) > max(max_folders, 1):
-                release.replace(name, release.read(name))
-
-
 def register_live_views(tables: Snapshot) -> None:
     """Make every table queryable by name, the streams' tables with their pending changes included."""
     tables.register_views()

@@ -79,6 +79,16 @@ def test_adopted_files_are_never_changed(warehouse, tmp_path):
     assert source.read_bytes() == content
 
 
+def test_many_appends_leave_few_folders_and_keep_every_column(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), max_folders=2)
+    for number in range(5):
+        with warehouse.release() as release:
+            release.append("log", spark.sql(f"SELECT {number} AS id, 'x' AS only_{number}"))
+        assert len(release.folders("log")) <= 2
+    rows = sorted(warehouse.read("log").collect())
+    assert [(row.id, row[f"only_{row.id}"]) for row in rows] == [(number, "x") for number in range(5)]
+
+
 def test_a_write_counts_its_rows_and_violations(spark, warehouse):
     with warehouse.release() as release:
         written = release.replace("a", spark.range(10), watch={"high": F.col("id") > 6})
