@@ -5,35 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reliefledger.models import county_index, disaster_models, project_models
+from reliefledger.operators.skew import spread
 from reliefledger.plans.bootstrap import QUERY_RUN_TIME
 from reliefledger.sources.landed import STORED_PROJECTS, read_table
 
 
 def predict_project_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each project should cost."""
-    return project_models.predict_amounts(read_table(spark, data_dir, STORED_PROJECTS))
+    return project_models.predict_amounts(spread(_projects(spark, data_dir)))
 
 
 def classify_damage_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each project's kind of work from its title."""
-    return project_models.predict_categories(read_table(spark, data_dir, STORED_PROJECTS))
+    return project_models.predict_categories(spread(_projects(spark, data_dir)))
 
 
 def predict_slow_obligation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each project's risk of a slow first obligation, treating last year's projects as still open."""
-    return project_models.predict_slowness(read_table(spark, data_dir, STORED_PROJECTS), QUERY_RUN_TIME.year - 1)
+    return project_models.predict_slowness(spread(_projects(spark, data_dir)), QUERY_RUN_TIME.year - 1)
 
 
 def forecast_disaster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each disaster's cost from its first 180 days, treating the last two years as still open."""
-    return disaster_models.forecast_costs(read_table(spark, data_dir, STORED_PROJECTS), QUERY_RUN_TIME.year - 2)
+    return disaster_models.forecast_costs(_projects(spark, data_dir), QUERY_RUN_TIME.year - 2)
 
 
 def cluster_disasters_by_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the disasters into five groups with a similar mix of work."""
-    return disaster_models.cluster_by_damage(read_table(spark, data_dir, STORED_PROJECTS))
+    return disaster_models.cluster_by_damage(_projects(spark, data_dir))
 
 
 def adjusted_county_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare counties' project costs after allowing for their mix of disasters and work."""
-    return county_index.county_cost_index(read_table(spark, data_dir, STORED_PROJECTS))
+    return county_index.county_cost_index(_projects(spark, data_dir))
+
+
+def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, STORED_PROJECTS)

@@ -58,8 +58,9 @@ def upsert(
     )
     if not supplied_when and set(target.columns) <= set(changes.columns):
         return untouched.union(last_per_key(changes, keys, order).select(*target.columns))
-    merged = _upsert_columns(touched if are_few else target, changes, keys, order, supplied_when or {}, defaults or {})
-    return untouched.union(merged) if are_few else merged
+    if are_few:
+        return untouched.union(_upsert_columns(touched, changes, keys, order, supplied_when or {}, defaults or {}))
+    return _upsert_columns(target, changes, keys, order, supplied_when or {}, defaults or {})
 
 
 def absent_rows(target: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

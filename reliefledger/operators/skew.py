@@ -117,7 +117,7 @@ def with_group_aggregates(
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores, if its row groups are too few to occupy half of them.
 
-    JSON compresses so well that one row group can hold minutes of parsing. A large input is left as it is.
+    This pays before costly work on each row, such as parsing. A large input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = rows.select(F.spark_partition_id())

@@ -2,7 +2,7 @@
 
 Spark's session windows would sort all updates of a disaster in one task, need a watermark and keep
 each burst's projects as one set in state. Here the updates are logged, and each batch rebuilds the
-bursts that it can reach from the tail of that log.
+bursts that it can reach from the tail of that log. A very late row makes that one batch read further back.
 """
 
 from __future__ import annotations
