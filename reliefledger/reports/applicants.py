@@ -111,19 +111,18 @@ def entities(projects: DataFrame) -> DataFrame:
 def frequent_work_sets(projects: DataFrame, min_support: Fraction = Fraction(2, 100)) -> DataFrame:
     """The sets of work codes that at least ``min_support`` of all claims contain.
 
-    A claim is everything that one applicant filed for one disaster. It holds each code once, so its
-    size is bounded by the list of codes and not by the applicant's projects.
+    A claim is the set of codes that one applicant filed for one disaster. Codes with too few projects to
+    be frequent are left out of those sets, so stray values cannot make a busy applicant's set large.
     """
-    baskets = materialize(
-        projects.dropna(subset=["applicant_id", "damage_category_code"])
-        .groupBy("disaster_number", "applicant_id")
-        .agg(F.collect_set("damage_category_code").alias("items"))
-        .select("items"),
-        "claims",
-    )
-    claim_count = max(baskets.count(), 1)
-    # Aiming half a claim low keeps floating point from excluding a set that is exactly on the line.
+    claim, code = ["disaster_number", "applicant_id"], F.col("damage_category_code")
+    coded = projects.where(F.isnotnull("applicant_id") & code.isNotNull())
+    claim_count = max(coded.select(*claim).distinct().count(), 1)
     min_claims = math.ceil(min_support * claim_count)
+    candidates = coded.groupBy(code).count().where(F.col("count") >= min_claims).agg(F.collect_list(code)).scalar()
+    items = F.collect_set(F.when(F.array_contains(candidates, code), code)).alias("items")
+    baskets = materialize(coded.groupBy(*claim).agg(items).select("items"), "claims")
+
+    # Aiming half a claim low keeps floating point from excluding a set that is exactly on the line.
     model = FPGrowth(minSupport=(min_claims - 0.5) / claim_count).fit(baskets)
     return model.freqItemsets.select(
         F.array_join(F.sort_array("items"), ",").alias("categories"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.functions.money import SIZE_LABELS, amount_category, ratio, sum_or_zero
 from reliefledger.operators.ordered import SplitWindow
 from reliefledger.operators.ranking import top_per_group
-from reliefledger.operators.skew import lookup
+from reliefledger.operators.skew import HotKeys, lookup, with_group_aggregates
 from reliefledger.plans.facts import funded
 from reliefledger.schemas import MONEY_TOTAL, PROJECT_KEY
 
@@ -51,8 +51,9 @@ def category_mix(projects: DataFrame) -> DataFrame:
         .groupBy("disaster_number", F.col("damage_category_descrip").alias("damage_category"))
         .agg(F.count("*").alias("projects"), sum_or_zero(amount).alias("funding"), *by_band)
     )
-    disaster_funding = F.sum("funding").over(Window.partitionBy("disaster_number"))
-    return cells.withColumn("share_of_disaster", ratio(F.col("funding"), disaster_funding))
+    hot = HotKeys.find(projects, ["disaster_number"])
+    totalled = with_group_aggregates(cells, ["disaster_number"], {"whole": F.sum("funding")}, hot)
+    return totalled.withColumn("share_of_disaster", ratio(F.col("funding"), F.col("whole"))).drop("whole")
 
 
 def largest_projects(projects: DataFrame, places: int = 10) -> DataFrame:

@@ -52,6 +52,7 @@ def skewed_dir(data_root, tmp_path_factory):
         "amount_outliers",
         "audit_page_runs",
         "daily_merge_summary",
+        "damage_category_mix",
         "duplicate_claims",
         "fingerprint_records",
         "funding_concentration",
