@@ -16,6 +16,11 @@ from reliefledger.session import LOAD_SETTINGS, fill_settings
 RECORDS_KEY = "PublicAssistanceFundedProjectsDetails"
 PAGE_SIZE = 100
 
+# A variant holds a number as a double if it has an exponent or more than 38 digits.
+_INEXACT_NUMBER_AHEAD = r"\s*+-?(?=[0-9])(?:[0-9.]++[eE]|[0-9.]{39})"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def open_pages(pages: DataFrame, records_key: str = RECORDS_KEY, *, as_text: bool = True) -> DataFrame:
     """Add ``problem``, ``records`` and ``record_count`` to raw pages.
@@ -24,12 +29,14 @@ def open_pages(pages: DataFrame, records_key: str = RECORDS_KEY, *, as_text: boo
     name to text, and is null for a page with a problem or without a record array. Without ``as_text``
     the values stay variants, which takes half the time.
     """
-    return _open(pages, records_key, "map<string,string>" if as_text else "map<string,variant>")
+    if as_text:
+        return _open(pages, _quote_inexact_numbers(F.col("body")), records_key, "map<string,string>")
+    return _open(pages, F.col("body"), records_key, "map<string,variant>")
 
 
 def count_page_records(pages: DataFrame, records_key: str = RECORDS_KEY) -> DataFrame:
     """Like ``open_pages`` without ``records``, which saves converting their values."""
-    return _open(pages, records_key, "struct<>").drop("records")
+    return _open(pages, F.col("body"), records_key, "struct<>").drop("records")
 
 
 def named_fields(records: Column | str) -> Column:
@@ -57,14 +64,24 @@ def unnest_records(opened: DataFrame) -> DataFrame:
     return unnest_pages(opened).where(F.isnotnull("position"))
 
 
-def _open(pages: DataFrame, records_key: str, record_type: str) -> DataFrame:
+def _quote_inexact_numbers(body: Column) -> Column:
+    """Turn the values that a variant would round into strings, so that they keep their digits.
+
+    The slower pattern, which steps over strings, runs only on the rare page where the quick one finds something.
+    """
+    up_to_number = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!{_INEXACT_NUMBER_AHEAD}))*+:\s*+)'
+    quoted = F.regexp_replace(body, f"{up_to_number}({_JSON_NUMBER})", '$1"$2"')
+    return F.when(body.rlike(f":{_INEXACT_NUMBER_AHEAD}"), quoted).otherwise(body)
+
+
+def _open(pages: DataFrame, body: Column, records_key: str, record_type: str) -> DataFrame:
     fill_settings(pages.sparkSession, LOAD_SETTINGS)
 
     # The parser stops after the first value and ignores the rest. Reading the body as the first
     # element of an array, and finding its checksum as the second, proves that nothing was left over.
     answered = F.col("http_status") < 400
     checksum = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.when(answered, F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]"))))
+    sealed = F.try_parse_json(F.when(answered, F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]"))))
     is_whole = F.try_variant_get("_sealed", "$[1]", "string") == checksum
     envelope = F.try_variant_get("_sealed", "$[0]", f"struct<`{records_key}`: array<{record_type}>>")
 

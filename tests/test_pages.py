@@ -14,6 +14,7 @@ def read_records(spark, records_json):
 def test_only_one_whole_json_object_is_a_good_body(spark):
     good = ["{}", ' {"a": 1, "a": 2}\r\n', f'{{"{RECORDS_KEY}": null}}', f'{{"{RECORDS_KEY}": {{"a": [1]}}}}']
     bad = [None, "", " ", "[{}]", '"{}"', "7", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    bad += ['{"a": 01e5}', '{"a": 1.e5}', '{"a": 1e}', '{"a": 1e5, "b']
     pages = frame(spark, FEED_PAGES, [page(number, body) for number, body in enumerate(good + bad)])
     assert column(open_pages(pages), "problem", "body") == dict.fromkeys(good) | dict.fromkeys(bad, "bad_json")
 
@@ -34,6 +35,17 @@ def test_values_are_read_exactly(spark):
     assert (row.county, row.hash_value, row.project_size) == ('café "x"\t😀', " nan", "true")
 
 
+def test_numbers_beyond_a_double_keep_their_digits_and_texts_like_them_stay(spark):
+    digits = "1234567890" * 6
+    exotic = (
+        rf'{{"county": ":{digits},", "hash": "\":1e5,\\", "pwNumber" : -{digits}, "projectAmount": 1e400,'
+        ' "totalObligated":123456789012345678e-2}'
+    )
+    row = read_records(spark, ", ".join(['{"a": 1, "b": "c"}'] * 5000 + [exotic]))[5000]
+    assert (row.pw_number, row.project_amount, row.total_obligated) == (f"-{digits}", "1e400", "123456789012345678e-2")
+    assert (row.county, row.hash_value) == (f":{digits},", '":1e5,\\')
+
+
 def test_names_match_exactly_and_only_at_the_top_level(spark):
     rows = read_records(spark, r'{"COUNTY": "a", "x": {"county": "b"}}, 5, null, "{\"county\": 1}", {"county": "c"}')
     assert [rows[position].county for position in range(5)] == [None, None, None, None, "c"]
