@@ -41,6 +41,12 @@ class ClusterPath:
         found = self._fs.globStatus(self._path)
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def rename(self, location: str) -> None:
+        """Give this file a name that is not taken yet."""
+        target = ClusterPath(self._spark, location)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be renamed to {target}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
