@@ -110,9 +110,10 @@ def _weigh(sources: DataFrame, weights: SourceWeights) -> DataFrame:
     if isinstance(weights, Mapping):
         listed = [F.when(F.col("source").eqNullSafe(name), _weight(value)) for name, value in weights.items()]
         return sources.withColumn("weight", F.coalesce(*listed, _weight(0)))
-    numbered = running_sums(sources, [], ["source"], {"place": F.lit(1)})
+    flagged = sources.withColumn("is_null", F.isnull("source"))
+    numbered = running_sums(flagged, [], ["is_null", "source"], {"place": F.lit(1)})
     turn = ((F.col("place") - 1) % len(weights)).cast("int")
-    return numbered.withColumn("weight", F.get(F.array(*map(_weight, weights)), turn)).drop("place")
+    return numbered.withColumn("weight", F.get(F.array(*map(_weight, weights)), turn)).drop("is_null", "place")
 
 
 def _weight(value: float) -> Column:
