@@ -22,7 +22,7 @@ class Span(NamedTuple):
 
 
 # Every certain span and every candidate contains a match of this, so other texts need no closer look.
-TRIGGER = r"[0-9@=:]|[A-Z]{16}|[A-Za-z+/-]_|(?i:[\[({<](at|dot)[\])}>]| dot | at [\pL_-]+\.[\pL_-])"
+TRIGGER = r"[0-9@=:_]|[A-Z]{16}|(?i:[\[({<](at|dot)[\])}>]| dot | at [\pL_-]+\.[\pL_-])"
 
 _CERTAIN = {
     EMAIL: re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"),
