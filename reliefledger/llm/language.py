@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ FALSE_REJECTION_RATE = 0.01
 
 # The lowest order backs off to equal chances for all Unicode code points.
 _CODE_POINTS = 0x110000
-# Whole texts are hardly ever mistaken, so confidence is calibrated on excerpts of these lengths too.
-_EXCERPT_CHARS = (4, 8, 16, 32)
+# Whole texts are hardly ever mistaken, so confidence is calibrated on excerpts of this many words too.
+_EXCERPT_WORDS = (1, 1, 1, 1, 2, 2, 4, 8)
 _TEMPERATURES = np.geomspace(1, 64, 25)
 
 
@@ -191,9 +192,10 @@ def _estimate(counts: pa.Table, column: str, order: int) -> LanguageIdentifier:
 
 def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float) -> tuple[dict, float]:
     """Each language's limit, as a quantile of its unseen texts, and the temperature with the least log loss."""
-    middle = (F.length("text") / 2).cast("int")
-    parts = F.array("text", *(F.substring("text", middle, F.lit(length)) for length in _EXCERPT_CHARS))
-    excerpts = unseen.select("label", F.posexplode(parts).alias("part", "text"))
+    starts = accumulate(_EXCERPT_WORDS, initial=(F.size("words") / 2).cast("int") + 1)
+    short = [F.array_join(F.slice("words", start, length), " ") for start, length in zip(starts, _EXCERPT_WORDS)]
+    parts = F.posexplode(F.array_remove(F.array("text", *short), "")).alias("part", "text")
+    excerpts = unseen.withColumn("words", F.split("text", " ")).select("label", parts)
     scored = annotate(excerpts, "text", lambda texts: {"bits": trial.bits(texts).tolist()}, "bits array<double>")
     rows = scored.select("label", "part", F.length("text").alias("chars"), "bits").toArrow()
     languages = pa.array(trial.languages, pa.string())
