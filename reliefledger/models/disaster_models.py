@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reliefledger.functions.money import sum_or_null
-from reliefledger.models.training import clamp, role, training_rows, work_codes
+from reliefledger.models.training import clamp, role, training_rows
+from reliefledger.operators.keys import with_consecutive_keys
+from reliefledger.operators.skew import lookup, with_group_aggregates
 from reliefledger.storage.scratch import materialize
 
 # A project is early if it is first obligated within this many days of its disaster's start.
@@ -23,6 +26,9 @@ CLUSTER_COUNT = 5
 MIN_PROFILE_PROJECTS = 20
 # k-means can settle in a poor optimum, so it starts from each of these seeds and the best fit is kept.
 CLUSTER_SEEDS = (1, 2, 3)
+# k-means broadcasts its centres, so beyond this many codes the lightest ones share axes with others while it fits.
+# No code is dropped, and the centres and distances that are returned keep all codes apart.
+PROFILE_AXES = 2**16
 
 
 def forecast_costs(projects: DataFrame, open_from_year: int) -> DataFrame:
@@ -49,22 +55,27 @@ def cluster_by_damage(
 
     ``distance`` is how far a disaster's shares lie from the mean shares of its cluster.
     """
-    profiles, width = _work_profiles(projects, min_projects)
-    if profiles.isEmpty():
-        return profiles.selectExpr("disaster_number", "projects", "0 AS cluster_id", "0D AS distance")
-    points = profiles.withColumn("features", array_to_vector(F.col("shares")))
+    shares = _work_shares(projects, min_projects)
+    if shares.isEmpty():
+        return shares.selectExpr("disaster_number", "projects", "0 AS cluster_id", "0D AS distance")
+    points = _as_points(shares)
     fits = [KMeans(k=clusters, seed=seed, maxIter=100).fit(points) for seed in CLUSTER_SEEDS]
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    members = best.transform(points).withColumnRenamed("prediction", "cluster_id")
-
-    centre = F.array(*(F.avg(F.col("shares")[axis]) for axis in range(width)))
-    centres = members.groupBy("cluster_id").agg(centre.alias("centre"))
-    squares = F.zip_with("shares", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one centre per cluster, however many disasters there are.
-    return members.join(F.broadcast(centres), "cluster_id").select(
-        "disaster_number", "projects", "cluster_id", distance.alias("distance")
-    )
+    members = materialize(best.transform(points).selectExpr("disaster_number", "prediction AS cluster_id"), "members")
+
+    # There is one size and one squared length per cluster, however many disasters and codes there are.
+    sizes = F.broadcast(members.groupBy("cluster_id").count())
+    placed = shares.join(members, "disaster_number")
+    means = placed.join(sizes, "cluster_id").groupBy("cluster_id", "code")
+    centres = materialize(means.agg(F.sum(F.col("share") / F.col("count")).alias("mean")), "centres")
+    lengths = F.broadcast(centres.groupBy("cluster_id").agg(_exact_sum(F.col("mean") ** 2).alias("length")))
+
+    # On the codes that a disaster lacks, it is as far from the centre as the centre is from zero.
+    shown, mean = ["disaster_number", "projects", "cluster_id"], F.col("mean")
+    own = lookup(placed, centres, ["cluster_id", "code"]).groupBy(*shown)
+    gaps = own.agg(F.sum((F.col("share") - mean) ** 2).alias("gap"), _exact_sum(mean**2).alias("met"))
+    distance = F.sqrt(F.col("gap") + (F.col("length") - F.col("met")))
+    return gaps.join(lengths, "cluster_id").select(*shown, distance.alias("distance"))
 
 
 def _early_figures(projects: DataFrame, open_from_year: int) -> DataFrame:
@@ -98,12 +109,29 @@ def _early_figures(projects: DataFrame, open_from_year: int) -> DataFrame:
     )
 
 
-def _work_profiles(projects: DataFrame, min_projects: int) -> tuple[DataFrame, int]:
-    """Each large enough disaster with its array of ``shares``, and the length of those arrays."""
-    coded = projects.where(F.isnotnull("damage_category_code"))
-    codes = work_codes(coded)
-    shares = F.array(*(F.count_if(F.col("damage_category_code") == code) / F.count("*") for code in codes))
-    profiles = coded.groupBy("disaster_number").agg(
-        F.count("*").alias("projects"), shares.cast("array<double>").alias("shares")
-    )
-    return materialize(profiles.where(F.col("projects") >= min_projects), "work-profiles"), len(codes)
+def _work_shares(projects: DataFrame, min_projects: int) -> DataFrame:
+    """For each large enough disaster and each code that it has: its ``projects`` and the code's ``share`` of them."""
+    counts = projects.groupBy("disaster_number", F.col("damage_category_code").alias("code")).count().dropna()
+    totals = with_group_aggregates(materialize(counts, "counts"), ["disaster_number"], {"projects": F.sum("count")})
+    shares = totals.where(F.col("projects") >= min_projects).withColumn("share", F.col("count") / F.col("projects"))
+    return materialize(shares.drop("count"), "work-shares")
+
+
+def _as_points(shares: DataFrame) -> DataFrame:
+    """Each disaster's shares as sparse ``features``. The codes take the axes in turn, the weightiest first."""
+    weights = materialize(shares.groupBy("code").agg((-_exact_sum(F.col("share"))).alias("lightness")), "codes")
+    width = min(weights.count(), PROFILE_AXES)
+    numbered = with_consecutive_keys(weights, "number", ["lightness", "code"], after=-1)
+    axis = (F.col("number") % width).cast("int").alias("axis")
+    cells = lookup(shares, numbered, ["code"]).groupBy("disaster_number", axis).agg(F.sum("share").alias("share"))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    profiles = cells.groupBy("disaster_number").agg(in_order.alias("cells"))
+    # Spark has no function that builds a sparse vector, but it reads one from the JSON of its fields.
+    fields = F.expr(f"named_struct('type', 0, 'size', {width}, 'indices', cells.axis, 'values', cells.share)")
+    features = F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+    return materialize(profiles.select("disaster_number", features.alias("features")), "work-profiles")
+
+
+def _exact_sum(value: Column) -> Column:
+    """Aggregate: a sum in fixed point, so that it does not depend on the order and equal sums cancel."""
+    return F.sum(value.cast("decimal(26, 24)"))

@@ -8,24 +8,25 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.models.training import clamp, linear_score, role, training_rows, with_features, work_codes
-from reliefledger.schemas import COUNTY_KEY, PROJECT_KEY, TEXT, WORK_KIND
-from reliefledger.storage.scratch import staged
+from reliefledger.models.training import clamp, linear_score, role, training_rows, with_features
+from reliefledger.operators.skew import broadcast_if_small, lookup
+from reliefledger.schemas import COUNTY_KEY, PROJECT_KEY, WORK_KIND
+from reliefledger.storage.scratch import materialize, staged
 
 # A wait for the first obligation that is longer than this counts as slow.
 SLOW_AFTER_DAYS = 180
 # The ridge penalty, as the number of projects at which a category gets about half of its own effect.
 PRIOR_PROJECTS = 20
-MAX_ITERATIONS = 30
-# The number of most frequent words that the title model has weights for.
-VOCABULARY_SIZE = 2**16
+# The same for a word's vote: the number of titles at which it is half believed.
+PRIOR_TITLES = 20
+# A fit has converged once its loss improves by less than this share. Reaching the limit of iterations fails it.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1_000
 # The logarithms of the least and the greatest positive amount that the table can hold.
 LOG_AMOUNT_RANGE = (math.log(0.01), math.log(1e16))
 
@@ -44,8 +45,7 @@ def predict_amounts(projects: DataFrame) -> DataFrame:
     with staged(projects.sparkSession, groups, "amount-groups") as examples:
         count = examples.agg(F.sum("weight")).first()[0]
         if count:
-            learner = LinearRegression(solver="l-bfgs", **_ridge_settings(count))
-            log_amount = linear_score(learner.fit(with_features(examples, inputs)))
+            log_amount = _fit_ridge(LinearRegression(solver="l-bfgs"), with_features(examples, inputs), count)
         else:
             log_amount = F.lit(0.0)
     predicted = F.round(F.exp(clamp(log_amount, *LOG_AMOUNT_RANGE)), 2).alias("predicted_amount")
@@ -76,8 +76,8 @@ def predict_slowness(projects: DataFrame, open_from_year: int) -> DataFrame:
     with staged(projects.sparkSession, groups, "wait-groups") as examples:
         counts = dict(examples.groupBy("label").sum("weight").collect())
         if len(counts) == 2:
-            learner = LogisticRegression(family="binomial", **_ridge_settings(sum(counts.values())))
-            log_odds = linear_score(learner.fit(with_features(examples, inputs)))
+            learner = LogisticRegression(family="binomial")
+            log_odds = _fit_ridge(learner, with_features(examples, inputs), sum(counts.values()))
         else:
             # With one outcome or none to learn from, every project gets the same smoothed odds.
             log_odds = F.lit(math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))
@@ -88,30 +88,44 @@ def predict_slowness(projects: DataFrame, open_from_year: int) -> DataFrame:
 def predict_categories(projects: DataFrame) -> DataFrame:
     """The kind of work that each project's title suggests, for filling in missing codes.
 
-    Naive Bayes over the words of the title, which is learned by counting rather than by iterating.
+    Each word of the title votes for the code that it most often came with in training, and its vote weighs what
+    it adds to that code's log odds. A title without a telling word gets the commonest code. The model is a table
+    of one row per word, so it holds every word and takes any number of codes.
     """
     code = F.col("damage_category_code")
-    # The end of a title counts as a word too, so that the vocabulary is never empty.
-    words = F.regexp_extract_all(F.lower("application_title"), F.lit(r"[\p{L}\p{N}]+|\z"), 0)
-    rows = projects.where(F.isnotnull("application_title")).withColumns(
-        {"role": role(code.isNotNull()), "words": words}
-    )
-    scored, predicted = rows, F.lit(None).cast(TEXT)
-    if codes := work_codes(training_rows(rows)):
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-        examples = training_rows(rows).withColumn("label", F.array_position(F.lit(codes), code) - 1)
-        scored = Pipeline(stages=[counter, NaiveBayes()]).fit(examples).transform(rows)
-        predicted = F.get(F.lit(codes), F.col("prediction").cast("int"))
-    return scored.select(*PROJECT_KEY, "role", "damage_category_code", predicted.alias("predicted_code"))
-
-
-def _ridge_settings(project_count: int) -> dict:
-    return {
-        "weightCol": "weight",
-        "regParam": PRIOR_PROJECTS / project_count,
-        "standardization": False,
-        "maxIter": MAX_ITERATIONS,
-    }
+    # The end of a title counts as the empty word. Every title has it, so its counts are those of the codes.
+    words = F.array_distinct(F.regexp_extract_all(F.lower("application_title"), F.lit(r"[\p{L}\p{N}]+|\z"), 0))
+    shown = [*PROJECT_KEY, "role", "damage_category_code"]
+    titled = projects.where(F.isnotnull("application_title")).withColumn("role", role(code.isNotNull()))
+    occurrences = titled.select(*shown, F.explode(words).alias("word"))
+
+    votes = materialize(_word_votes(training_rows(occurrences)), "word-votes")
+    voted = lookup(occurrences, broadcast_if_small(votes, votes.count()), ["word"], "left")
+    tallies = voted.groupBy(*shown, "vote").agg(F.sum("weight").alias("weight"))
+    return tallies.groupBy(*shown).agg(F.max(F.struct("weight", "vote"))["vote"].alias("predicted_code"))
+
+
+def _word_votes(examples: DataFrame) -> DataFrame:
+    """(word, vote, weight). Weights are whole millionths, so that their sums do not depend on the order."""
+    counts = materialize(examples.groupBy("word", F.col("damage_category_code").alias("vote")).count(), "word-counts")
+    codes = counts.where("word = ''").select("vote", F.col("count").alias("code_titles"))
+    titles = codes.agg(F.sum("code_titles")).scalar()
+    favourites = counts.groupBy("word").agg(F.max(F.struct("count", "vote")).alias("top"), F.sum("count").alias("seen"))
+
+    prior = F.col("code_titles") / (titles + 1)
+    share = (F.col("count") + PRIOR_TITLES * prior) / (F.col("seen") + PRIOR_TITLES)
+    gain = F.log(share / (1 - share)) - F.log(prior / (1 - prior))
+    weighed = favourites.select("word", "seen", "top.*").join(codes, "vote")
+    return weighed.select("word", "vote", F.ceil(gain * 1e6).alias("weight"))
+
+
+def _fit_ridge(learner: LinearRegression | LogisticRegression, examples: DataFrame, project_count: int) -> Column:
+    """The fitted model's score. A fit that runs out of iterations is an error, not a model."""
+    settings = {"regParam": PRIOR_PROJECTS / project_count, "standardization": False, "maxIter": MAX_ITERATIONS}
+    model = learner.setParams(weightCol="weight", tol=TOLERANCE, **settings).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The fit has not converged after {MAX_ITERATIONS} iterations")
+    return linear_score(model)
 
 
 def _decades() -> Column:

@@ -1,4 +1,4 @@
-"""What the models share: the hold-out split, categorical features and the list of work codes."""
+"""What the models share: the hold-out split, categorical features and linear scores."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ HOLD_OUT_EVERY = 5
 
 # Hashing needs no pass over the data, takes unseen values and fixes the size of the model.
 HASHED_FEATURES = 2**15
-# Models hold a weight or a coordinate for each work code, of which there are normally about eight.
-MAX_WORK_CODES = 1_000
 
 
 def role(is_labelled: Column) -> Column:
@@ -51,13 +49,5 @@ def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Colu
     return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 
-def work_codes(projects: DataFrame) -> list[str]:
-    """The distinct work codes in sorted order. Too many of them mean that the column is corrupt."""
-    found = projects.select("damage_category_code").dropna().distinct().take(MAX_WORK_CODES + 1)
-    if len(found) > MAX_WORK_CODES:
-        raise ValueError(f"damage_category_code has more than {MAX_WORK_CODES} different values")
-    return sorted(row.damage_category_code for row in found)
-
-
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reliefledger.models import disaster_models, project_models
 from reliefledger.models.county_index import county_cost_index
-from reliefledger.models.disaster_models import cluster_by_damage, forecast_costs
+from reliefledger.models.disaster_models import PROFILE_AXES, cluster_by_damage, forecast_costs
 from reliefledger.models.project_models import predict_amounts, predict_categories, predict_slowness
 from reliefledger.schemas import COUNTY_KEY, PROJECT_KEY, PROJECTS, WORK_KIND
 from reliefledger.sources.landed import STORED_PROJECTS, read_table
@@ -35,6 +36,11 @@ def logs(amounts):
     return np.log(amounts.astype(float))
 
 
+def with_stray_codes(projects):
+    stray = "concat('stray', disaster_number, '/', pw_number)"
+    return projects.withColumn("damage_category_code", F.expr(f"IF(hash({stray}) % 5 = 0, {stray}, damage_category_code)"))
+
+
 def assert_same_predictions(model, projects, altered, name):
     before, after = (model(rows).select(*PROJECT_KEY, name).collect() for rows in (projects, altered))
     assert_same_rows(after, before)
@@ -94,6 +100,26 @@ def test_every_title_gets_a_code_that_was_trained_on(spark, folder):
     assert {row.predicted_code for row in scored} <= {row.damage_category_code for row in scored if row.role == "train"}
 
 
+def test_thousands_of_stray_codes_cost_no_row_and_little_accuracy(projects):
+    scored = as_pandas(predict_categories(with_stray_codes(projects)))
+    assert len(scored) == projects.dropna(subset="application_title").count()
+    assert scored.damage_category_code.nunique() > 1000
+    test = scored[(scored.role == "test") & ~scored.damage_category_code.str.startswith("stray", na=True)]
+    assert (test.predicted_code == test.damage_category_code).mean() > 0.75
+
+
+def test_the_rarest_of_very_many_words_still_counts(spark):
+    common = [project(n, application_title=" ".join(map(str, range(70_000))), damage_category_code="A") for n in "abc"]
+    rare = [project("d", disaster, application_title="rare", damage_category_code="B") for disaster in (1, 5)]
+    assert predict_categories(frame(spark, PROJECTS, common + rare)).where("role = 'test'").first().predicted_code == "B"
+
+
+def test_a_fit_that_does_not_converge_is_an_error(projects, monkeypatch):
+    monkeypatch.setattr(project_models, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        predict_amounts(projects)
+
+
 def test_slow_projects_score_above_others(projects):
     test = as_pandas(predict_slowness(projects, 2023).where("role = 'test'"))
     slow, other = test.is_slow.sum(), (~test.is_slow).sum()
@@ -154,7 +180,10 @@ def test_one_project_is_enough_for_an_answer(spark, disaster_number):
     assert tuple(cluster_by_damage(rows, min_projects=1).first()) == (disaster_number, 1, 0, 0.0)
 
 
-def test_clusters_are_tight_and_their_distances_true(projects):
+@pytest.mark.parametrize(("has_strays", "axes"), [(False, PROFILE_AXES), (True, PROFILE_AXES), (True, 500)])
+def test_clusters_are_tight_and_their_distances_true(projects, monkeypatch, has_strays, axes):
+    monkeypatch.setattr(disaster_models, "PROFILE_AXES", axes)
+    projects = with_stray_codes(projects) if has_strays else projects
     coded = as_pandas(projects.select("disaster_number", "damage_category_code").dropna())
     counts = pd.crosstab(coded.disaster_number, coded.damage_category_code).loc[lambda table: table.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
