@@ -51,12 +51,17 @@ def from_cents(cents: Column) -> Column:
 
 
 def mean_to_cents(amount: Column | str) -> Column:
-    """Aggregate: the mean of the known amounts, rounded once to cents, halves away from zero.
+    """Aggregate: the mean of the known amounts, by ``divide_to_cents``."""
+    return divide_to_cents(F.sum(amount), F.count(amount))
+
+
+def divide_to_cents(total: Column, count: Column) -> Column:
+    """An equal share of a total, rounded once to cents, halves away from zero. Null if the count is 0.
 
     Spark's ``avg`` rounds to six places first, which can carry a mean just below half a cent up to
     the next one. Whole-number division has no such step.
     """
-    cents, count = F.sum(amount) * 100, F.count(amount)
+    cents = total * 100
     nudged = cents * 2 + F.when(cents < 0, -count).otherwise(count)
     return F.when(count > 0, from_cents(F.call_function("div", nudged, count * 2)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.functions.dates import time_literal
-from reliefledger.schemas import AUDIT_COLUMNS, RUN_TIME, TIMESTAMP, Table
+from reliefledger.schemas import ABSENT_FIELDS, AUDIT_COLUMNS, RUN_TIME, TIMESTAMP, Table
 
 
 def conform_columns(rows: DataFrame, table: Table, keep: Iterable[str] = ()) -> tuple[DataFrame, list[str]]:
@@ -18,6 +18,12 @@ def conform_columns(rows: DataFrame, table: Table, keep: Iterable[str] = ()) ->
     return rows.drop(*dropped), dropped
 
 
+def with_all_fields(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the table's absent columns as null, for uses to which absent and null are the same."""
+    absent = [field for field in table.fields if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.type) for field in absent}).drop(ABSENT_FIELDS)
+
+
 def blank_audit_columns(rows: DataFrame) -> DataFrame:
     """Supply the audit times as null unless the batch has its own.
 
@@ -32,6 +38,11 @@ def cast_to_schema(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({f.name} AS {f.type.simpleString()}) AS {f.name}" for f in table.fields))
 
 
+def lay_out(rows: DataFrame, table: Table) -> DataFrame:
+    """Deal rows out in ranges of the table's ``cluster_by``. As that ends in a key, a hot value spans many ranges."""
+    return rows.repartitionByRange(*map(F.expr, table.cluster_by)) if table.cluster_by else rows
+
+
 def column_defaults(table: Table, run_time: datetime) -> dict[str, Column]:
     """The table's declared defaults, as expressions."""
     return {

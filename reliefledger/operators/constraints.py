@@ -5,6 +5,7 @@ A set of rules is a mapping from each rule's name to an expression that is true
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from reliefledger.functions.text import is_wider_than
 from reliefledger.schemas import Table
 
+log = logging.getLogger(__name__)
+
 
 class ConstraintError(ValueError):
     """Rows broke a rule, so nothing of their batch was published."""
@@ -43,6 +46,18 @@ def width_rules(table: Table) -> dict[str, Column]:
     return {f"{name}_too_long": is_wider_than(F.col(name), width) for name, width in table.widths.items()}
 
 
+def sink_rules(table: Table) -> dict[str, Column]:
+    """The rules to watch while writing the table. Pass what the write counted to ``judge_write``."""
+    return null_rules(table) | width_rules(table)
+
+
+def judge_write(table: Table, violations: Mapping[str, int]) -> None:
+    """Refuse nulls in required columns. Overlong texts are stored as they are, and reported."""
+    require_no_violations({rule: violations[rule] for rule in null_rules(table)})
+    if breaches := {rule: violations[rule] for rule in width_rules(table) if violations[rule]}:
+        log.warning("%s holds texts that exceed their width: %s", table.name, breaches)
+
+
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules that a row breaks, as an array. A rule that gives null is not broken."""
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
@@ -59,7 +74,7 @@ def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
     ``repeated_key`` counts the rows beyond the first of each natural key, and ``repeated_serial``
     those of each generated key. As in SQL, keys with a null in them never conflict.
     """
-    rules = null_rules(table) | width_rules(table)
+    rules = sink_rules(table)
     totals = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
     unique = {"repeated_key": list(table.key), "repeated_serial": [table.serial] if table.serial else []}
     totals = totals.withColumns({name: _surplus_rows(rows, key) for name, key in unique.items() if key})

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from reliefledger.functions.text import is_wider_than
 from reliefledger.operators import cleaning
-from reliefledger.operators.conform import conform_columns
+from reliefledger.operators.conform import conform_columns, with_all_fields
 from reliefledger.operators.constraints import breaks_any, null_rules, require_columns
-from reliefledger.schemas import BIGINT, MONEY, PROJECTS, RECORD, STORED_NAMES, TIMESTAMP
-from reliefledger.session import LOAD_SETTINGS, fill_settings
+from reliefledger.schemas import ABSENT_FIELDS, BIGINT, MONEY, PROJECTS, RECORD, STORED_NAMES, TIMESTAMP
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ CUT_WIDTHS = {name: width for name, width in RECORD.widths.items() if name != "h
 
 def to_stored_columns(landed: DataFrame, keep: Iterable[str] = ("ingest_seq",)) -> tuple[DataFrame, list[str]]:
     """Give landed records the stored names, and drop and report the columns the project table lacks."""
-    records, dropped = conform_columns(cleaning.rename_columns(landed, STORED_NAMES), PROJECTS, keep)
+    records, dropped = conform_columns(cleaning.rename_columns(landed, STORED_NAMES), PROJECTS, [*keep, ABSENT_FIELDS])
     report_skipped(dropped)
     return records, dropped
 
@@ -39,7 +38,6 @@ def report_skipped(names: list[str]) -> None:
 
 def clean_fields(records: DataFrame) -> DataFrame:
     """Type and clean text fields that have their stored names. Sentinels go before texts are cut."""
-    fill_settings(records.sparkSession, LOAD_SETTINGS)
     return (
         records.transform(cleaning.coerce_integers, RECORD.columns_of(BIGINT))
         .transform(cleaning.coerce_timestamps, TIME_FIELDS)
@@ -67,6 +65,6 @@ def clean_and_validate(records: DataFrame) -> DataFrame:
 
 
 def clean_landed(landed: DataFrame) -> DataFrame:
-    """Every landed record as a typed row: ingest_seq, the 25 fields and is_valid."""
+    """Every landed record as a typed row: ingest_seq, the 25 fields and is_valid. An absent column is null."""
     records, _ = to_stored_columns(landed)
-    return clean_and_validate(records).select("ingest_seq", *RECORD.columns, "is_valid")
+    return with_all_fields(clean_and_validate(records), RECORD).select("ingest_seq", *RECORD.columns, "is_valid")

@@ -35,8 +35,8 @@ class Field:
 class Table:
     """A table's columns and rules.
 
-    ``key`` is the natural key and ``serial`` the generated one. ``sort_by`` is the row order inside
-    each file, which lets Parquet statistics do the work of an index.
+    ``key`` is the natural key and ``serial`` the generated one. Files each take a range of the expressions in
+    ``cluster_by``, and ``sort_by`` is the row order inside them. Both let Parquet statistics do the work of an index.
     """
 
     name: str
@@ -44,6 +44,7 @@ class Table:
     key: tuple[str, ...] = ()
     serial: str | None = None
     sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -107,11 +108,16 @@ STORED_NAMES = {field.feed_name: field.name for field in RECORD.fields}
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
 
-# It needs no sort_by, because every merge leaves its rows in key order.
+# A column that a batch of records may have: the stored names of the fields that a record's page or file does not send.
+ABSENT_FIELDS = "_absent_fields"
+
+# Years and states are few, so in a large table each file is narrow in all three things that projects are looked up by.
 PROJECTS = Table(
     "public_assistance_projects",
     (*RECORD.fields, *(Field(name, TIMESTAMP, default=RUN_TIME) for name in AUDIT_COLUMNS)),
     key=PROJECT_KEY,
+    sort_by=("disaster_number",),
+    cluster_by=("year(declaration_date)", "state_abbreviation", *PROJECT_KEY),
 )
 
 FACT_DISASTER_METRICS = Table(

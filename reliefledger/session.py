@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,15 +18,20 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Settings that parsing and cleaning fill in on any session that has not chosen its own.
-LOAD_SETTINGS = {
+# Settings that reading pages fills in on any session that has not chosen its own.
+PAGE_SETTINGS = {
     # JSON allows a name to repeat, and then the last value counts. By default Spark refuses the text.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # The JVM only interprets longer methods, and cleaning 25 fields generates one. This makes Spark split it.
+}
+
+# Settings that a load fills in while it cleans its records, and takes back afterwards.
+CLEANING_SETTINGS = {
+    # Cleaning 25 fields fuses into a method so long that the JVM would only interpret it. Above this limit, Spark
+    # gives up whole-stage code for that stage and compiles its expressions one by one, which is then faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Settings that streams fill in likewise. State that never expires belongs on disk and not on the heap.
+# Settings that streams fill in for good. State that never expires belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,15 +40,27 @@ STATE_SETTINGS = {
 }
 
 
-def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of the settings that the session has no value for."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def fill_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session has no value for, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def filled_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``fill_settings`` until the block ends."""
+    filled = fill_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    chosen = {**SETTINGS, **LOAD_SETTINGS, **(settings or {})}
+    chosen = {**SETTINGS, **PAGE_SETTINGS, **CLEANING_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("reliefledger").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

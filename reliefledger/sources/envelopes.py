@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.schemas import STORED_NAMES
-from reliefledger.session import LOAD_SETTINGS, fill_settings
+from reliefledger.session import PAGE_SETTINGS, fill_settings
 
 # The key under which an envelope holds its records, and the number of them in a full page.
 RECORDS_KEY = "PublicAssistanceFundedProjectsDetails"
@@ -29,9 +29,13 @@ def open_pages(pages: DataFrame, records_key: str = RECORDS_KEY, *, as_text: boo
     name to text, and is null for a page with a problem or without a record array. Without ``as_text``
     the values stay variants, which takes half the time.
     """
-    if as_text:
-        return _open(pages, _quote_inexact_numbers(F.col("body")), records_key, "map<string,string>")
-    return _open(pages, F.col("body"), records_key, "map<string,variant>")
+    body = F.col("body")
+    if not as_text:
+        return _open(pages, body, records_key, "map<string,variant>")
+    # Only the rare page on which this quick pattern finds something gets a mark. No body contains its own checksum.
+    mark = F.when(body.rlike(rf"[:,\[]{_INEXACT_NUMBER_AHEAD}"), F.concat(F.hex(F.xxhash64(body)), F.lit("=")))
+    opened = _open(pages.withColumn("_mark", mark), _quote_inexact_numbers(body), records_key, "map<string,string>")
+    return opened.withColumn("records", _unquote_numbers(F.col("records"))).drop("_mark")
 
 
 def count_page_records(pages: DataFrame, records_key: str = RECORDS_KEY) -> DataFrame:
@@ -65,17 +69,25 @@ def unnest_records(opened: DataFrame) -> DataFrame:
 
 
 def _quote_inexact_numbers(body: Column) -> Column:
-    """Turn the values that a variant would round into strings, so that they keep their digits.
+    """Turn the numbers that a variant would round, at any depth, into strings that start with the page's mark."""
+    up_to_number = rf'\G((?:{_JSON_STRING}|[^":,\[]++|[:,\[](?!{_INEXACT_NUMBER_AHEAD}))*+[:,\[]\s*+)'
+    marked = F.concat(F.lit('$1"'), "_mark", F.lit('$2"'))
+    quoted = F.regexp_replace(body, F.lit(rf"{up_to_number}({_JSON_NUMBER})(?=\s*+[,\]}}])"), marked)
+    return F.when(F.isnull("_mark"), body).otherwise(quoted)
 
-    The slower pattern, which steps over strings, runs only on the rare page where the quick one finds something.
-    """
-    up_to_number = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!{_INEXACT_NUMBER_AHEAD}))*+:\s*+)'
-    quoted = F.regexp_replace(body, f"{up_to_number}({_JSON_NUMBER})", '$1"$2"')
-    return F.when(body.rlike(f":{_INEXACT_NUMBER_AHEAD}"), quoted).otherwise(body)
+
+def _unquote_numbers(records: Column) -> Column:
+    """Give marked numbers their own spelling back, whether they are a field's whole value or nested in it."""
+    marked = F.concat(F.lit('"?'), "_mark", F.lit('([^"]+)"?'))
+
+    def restore(record: Column) -> Column:
+        return F.transform_values(record, lambda _, text: F.regexp_replace(text, marked, "$1"))
+
+    return F.when(F.isnull("_mark"), records).otherwise(F.transform(records, restore))
 
 
 def _open(pages: DataFrame, body: Column, records_key: str, record_type: str) -> DataFrame:
-    fill_settings(pages.sparkSession, LOAD_SETTINGS)
+    fill_settings(pages.sparkSession, PAGE_SETTINGS)
 
     # The parser stops after the first value and ignores the rest. Reading the body as the first
     # element of an array, and finding its checksum as the second, proves that nothing was left over.

@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from reliefledger.operators.skew import spread
-from reliefledger.schemas import BIGINT, INT, PROJECTS, RECORD, STORED_NAMES, TEXT, TIMESTAMP, Field, Table
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from reliefledger.operators.conform import with_all_fields
+from reliefledger.operators.skew import broadcast_if_small, spread
+from reliefledger.schemas import (
+    ABSENT_FIELDS,
+    BIGINT,
+    INT,
+    PROJECTS,
+    RECORD,
+    STORED_NAMES,
+    TEXT,
+    TIMESTAMP,
+    Field,
+    Table,
+)
 from reliefledger.storage.files import ClusterPath
+from reliefledger.storage.scratch import materialize
 
 # An export of the project table, from which a warehouse can start.
 STORED_PROJECTS = Table("stored_projects", PROJECTS.fields, key=PROJECTS.key)
@@ -74,6 +88,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Exactly the table's columns, null where a file lacks one. Use ``read_delivery`` for what is to be merged."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
@@ -81,11 +96,39 @@ def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, FEED_PAGES))
 
 
+def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The columns that the files have, so that a merge can tell an absent field from a null one.
+
+    Declared columns get their declared types, and unknown ones are kept so that a load can report them. If only
+    some files lack a column, each row says in ``ABSENT_FIELDS`` what its own file lacks.
+    """
+    path = table_path(data_dir, table)
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    declared = [field for field in table.schema if field.name in found.names]
+    unknown = [field for field in found if field.name not in table.columns]
+    rows = spark.read.schema(StructType([*declared, *unknown])).parquet(path)
+    if not declared or ClusterPath(spark, path).is_file():
+        return rows
+    partial = materialize(_partial_files(spark, path, declared), "partial-files")
+    if not (count := partial.count()):
+        return rows
+    located = rows.withColumn("_file", F.col("_metadata.file_path"))
+    return located.join(broadcast_if_small(partial, count), "_file", "left").drop("_file")
+
+
+def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed updates as a delivery."""
+    return read_delivery(spark, data_dir, PROJECT_UPDATES)
+
+
 def read_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed records, with any further columns their files hold, so that a load can report those."""
-    path = table_path(data_dir, FEED_RECORDS)
-    unknown = [field for field in spark.read.parquet(path).schema if field.name not in FEED_RECORDS.columns]
-    return spread(spark.read.schema(StructType([*FEED_RECORDS.schema, *unknown])).parquet(path))
+    """The landed text records as a delivery."""
+    return spread(read_delivery(spark, data_dir, FEED_RECORDS))
+
+
+def read_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed text records with all 25 fields, for audits, to which an absent field is a null one."""
+    return with_all_fields(read_feed_records(spark, data_dir), FEED_RECORDS)
 
 
 def stream_table(
@@ -97,3 +140,24 @@ def stream_table(
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+
+
+def _partial_files(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
+    """(_file, ABSENT_FIELDS) for the files that lack some of the fields. Tasks find that out, from each first row.
+
+    Spark fills a column that a file lacks with the column's default. So a value that is null without a default,
+    and not with one, is absent.
+    """
+
+    def with_default(field: StructField) -> StructField:
+        default = f"CAST('2000' AS {field.dataType.simpleString()})"
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+
+    def first_rows(schema: list[StructField], name: str) -> DataFrame:
+        nulls = F.array(*(F.when(F.isnull(field.name), STORED_NAMES.get(field.name, field.name)) for field in fields))
+        rows = spark.read.schema(StructType(schema)).parquet(path).where("_metadata.row_index = 0")
+        return rows.select("_metadata.file_path", F.array_compact(nulls).alias(name))
+
+    both = first_rows(fields, "empty").join(first_rows([*map(with_default, fields)], "null"), "file_path")
+    absent = both.select(F.col("file_path").alias("_file"), F.array_except("empty", "null").alias(ABSENT_FIELDS))
+    return absent.where(F.size(ABSENT_FIELDS) > 0)

@@ -8,12 +8,13 @@ offset with a reason to stop, so it is found by aggregation and no run has to fi
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.operators.skew import broadcast_if_small, with_group_aggregates
+from reliefledger.operators.skew import HotKeys, broadcast_if_small, with_group_aggregates
 from reliefledger.schemas import RECORD
 from reliefledger.sources.envelopes import PAGE_SIZE, count_page_records, open_pages, unnest_records
 from reliefledger.storage.scratch import materialize
@@ -28,11 +29,13 @@ NATURAL_ENDS = ("empty", "short")
 class Reach:
     """How far the runs get: the records they read, and how many runs are cut short for each reason.
 
-    ``exceptions`` lists the offsets with a page that is not read, and the page there that is, if any.
+    ``pages`` are the summaries of the pages that are read. ``exceptions`` lists the offsets with a page that is
+    not read, and the page there that is, if any.
     """
 
     records: int
     stopped_runs: dict[str, int]
+    pages: DataFrame
     exceptions: DataFrame
 
     def keep_read(self, rows: DataFrame) -> DataFrame:
@@ -41,12 +44,15 @@ class Reach:
         return rows.join(self.exceptions, is_unread, "left_anti")
 
 
-def walk_runs(summaries: DataFrame) -> DataFrame:
+def walk_runs(summaries: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per run and offset, saying whether the walk reads it and whether it ends there.
 
-    ``summaries`` has a row per page: page_id, run_id, page_offset, problem and record_count. If an
-    offset was fetched again, as when a run is resumed, the latest page stands for it.
+    ``summaries`` has a row per page: page_id, run_id, page_offset, problem, record_count and whatever is to be
+    ``carried`` along. They are computed once. If an offset was fetched again, as when a run is resumed, the latest
+    page stands for it.
     """
+    page = ["page_id", "problem", "record_count", *carried]
+    summaries = materialize(summaries.select("run_id", "page_offset", *page), "page-summaries")
     offset = F.col("page_offset")
     # Each page also calls for the offset after it and for offset 0, which exposes the missing ones.
     wanted = F.array_distinct(F.array(offset, F.try_add(offset, F.lit(PAGE_SIZE)), F.lit(0)))
@@ -55,7 +61,7 @@ def walk_runs(summaries: DataFrame) -> DataFrame:
         summaries.withColumn("offset", F.explode(wanted))
         .groupBy("run_id", "offset")
         .agg(
-            F.max(F.when(is_own, F.struct("page_id", "problem", "record_count"))).alias("page"),
+            F.max(F.when(is_own, F.struct(*page))).alias("page"),
             F.count_if(is_own).alias("fetches"),
         )
         .select("run_id", F.col("offset").alias("page_offset"), "fetches", "page.*")
@@ -68,17 +74,17 @@ def walk_runs(summaries: DataFrame) -> DataFrame:
     )
     on_path = (offset >= 0) & (offset % PAGE_SIZE == 0)
     end_offset = F.min(F.when(on_path & F.isnotnull(reason), offset))
-    walked = with_group_aggregates(materialize(slots, "page-slots"), ["run_id"], {"end_offset": end_offset})
+    walked = with_group_aggregates(slots, ["run_id"], {"end_offset": end_offset}, HotKeys.find(summaries, ["run_id"]))
 
     end_reason = F.when(offset == F.col("end_offset"), reason)
     is_read = (on_path & (offset < F.col("end_offset"))) | end_reason.eqNullSafe("short")
     return walked.withColumns({"end_reason": end_reason, "is_read": is_read}).drop("end_offset")
 
 
-def find_reach(summaries: DataFrame) -> Reach:
-    """Walk the runs, and warn of those that end before the feed does."""
+def find_reach(summaries: DataFrame, carried: Sequence[str] = ()) -> Reach:
+    """Walk the runs once, and warn of those that end before the feed does."""
     is_exception = F.expr("fetches > 1 OR (record_count > 0 AND NOT is_read)")
-    walk = walk_runs(summaries)
+    walk = materialize(walk_runs(summaries, carried), "walk")
     per_reason = (
         walk.groupBy("end_reason")
         .agg(
@@ -94,8 +100,8 @@ def find_reach(summaries: DataFrame) -> Reach:
     exceptions = walk.where(is_exception).selectExpr(
         "run_id AS _run_id", "page_offset AS _offset", "IF(is_read, page_id, NULL) AS _read_page_id"
     )
-    exception_count = sum(row.exceptions for row in per_reason)
-    return Reach(sum(row.records for row in per_reason), stopped, broadcast_if_small(exceptions, exception_count))
+    exceptions = broadcast_if_small(exceptions, sum(row.exceptions for row in per_reason))
+    return Reach(sum(row.records for row in per_reason), stopped, walk.where("is_read"), exceptions)
 
 
 def audit_runs(pages: DataFrame) -> DataFrame:

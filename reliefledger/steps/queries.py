@@ -19,6 +19,7 @@ from reliefledger.sources.landed import (
     read_feed_pages,
     read_feed_records,
     read_table,
+    read_whole_records,
 )
 
 
@@ -41,13 +42,13 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the four times of every landed record."""
-    parsed = cleaning.coerce_timestamps(rename_columns(spark, data_dir), records.TIME_FIELDS)
+    parsed = cleaning.coerce_timestamps(_whole_records(spark, data_dir), records.TIME_FIELDS)
     return parsed.select("ingest_seq", *records.TIME_FIELDS)
 
 
 def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the four amounts of every landed record."""
-    parsed = cleaning.coerce_amounts(rename_columns(spark, data_dir), records.AMOUNT_FIELDS)
+    parsed = cleaning.coerce_amounts(_whole_records(spark, data_dir), records.AMOUNT_FIELDS)
     return parsed.select("ingest_seq", *records.AMOUNT_FIELDS)
 
 
@@ -190,6 +191,10 @@ def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORED_PROJECTS)
 
 
+def _whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.rename_columns(read_whole_records(spark, data_dir), STORED_NAMES)
+
+
 def _per_project(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
     return _projects(spark, data_dir).withColumns(columns).select(*PROJECT_KEY, *columns)
 

@@ -14,7 +14,7 @@ def read_records(spark, records_json):
 def test_only_one_whole_json_object_is_a_good_body(spark):
     good = ["{}", ' {"a": 1, "a": 2}\r\n', f'{{"{RECORDS_KEY}": null}}', f'{{"{RECORDS_KEY}": {{"a": [1]}}}}']
     bad = [None, "", " ", "[{}]", '"{}"', "7", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    bad += ['{"a": 01e5}', '{"a": 1.e5}', '{"a": 1e}', '{"a": 1e5, "b']
+    bad += ['{"a": 01e5}', '{"a": 1.e5}', '{"a": 1e}', '{"a": 1e5, "b', '{"a": 1, 1e5: 2}', '{"a": [1e5,]}']
     pages = frame(spark, FEED_PAGES, [page(number, body) for number, body in enumerate(good + bad)])
     assert column(open_pages(pages), "problem", "body") == dict.fromkeys(good) | dict.fromkeys(bad, "bad_json")
 
@@ -46,6 +46,13 @@ def test_numbers_beyond_a_double_keep_their_digits_and_texts_like_them_stay(spar
     assert (row.county, row.hash_value) == (f":{digits},", '":1e5,\\')
 
 
+def test_numbers_inside_nested_values_stay_numbers(spark):
+    nested = ['{"a":1e3}', "[1e400]", f'[1,-2.5E-7,{"9" * 50},"1e3",{{"b":[0e0,null]}}]', '{"c":"[1e3]"}']
+    rows = read_records(spark, ", ".join([*(f'{{"county": {value}, "hash": 1e2}}' for value in nested), "1e9"]))
+    assert [(rows[place].county, rows[place].hash_value) for place in range(4)] == [(value, "1e2") for value in nested]
+    assert rows[4].county is None
+
+
 def test_names_match_exactly_and_only_at_the_top_level(spark):
     rows = read_records(spark, r'{"COUNTY": "a", "x": {"county": "b"}}, 5, null, "{\"county\": 1}", {"county": "c"}')
     assert [rows[position].county for position in range(5)] == [None, None, None, None, "c"]
