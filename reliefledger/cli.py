@@ -5,24 +5,25 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from reliefledger.catalog import QUERIES
 from reliefledger.functions.dates import utc_now
+from reliefledger.plans import lookups
 from reliefledger.plans.bootstrap import bootstrap, describe_tables
 from reliefledger.plans.control import COMPLETED
 from reliefledger.plans.etl import fetch_and_run_etl, run_etl
 from reliefledger.plans.facts import refresh_facts
-from reliefledger.plans.loads import load_landed, load_updates
+from reliefledger.plans.loads import load_landed, load_updates, replace_projects
 from reliefledger.schemas import PROJECTS
 from reliefledger.session import build_session
 from reliefledger.sources import landed
 from reliefledger.sources.remote_feed import RemoteFeed
 from reliefledger.sources.us_locations import us_location_list
 from reliefledger.storage.warehouse import Warehouse
-from reliefledger.streaming.jobs import STREAMS, register_live_views
+from reliefledger.streaming.jobs import STREAMS
 from reliefledger.streaming.projects import promote_live_projects
 
 
@@ -39,7 +40,7 @@ def _bootstrap(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     spark = warehouse.spark
     locations = spark.read.parquet(options.locations) if options.locations else us_location_list(spark)
-    bootstrap(warehouse, locations, options.run_time)
+    bootstrap(warehouse, locations, options.run_time, options.database)
     if options.projects:
         with warehouse.release() as release:
             release.adopt(PROJECTS, options.projects)
@@ -65,7 +66,7 @@ def _load(options: argparse.Namespace) -> None:
     if options.input == "records":
         load_landed(warehouse, landed.read_feed_records(warehouse.spark, options.data))
     else:
-        load_updates(warehouse, landed.read_table(warehouse.spark, options.data, landed.PROJECT_UPDATES))
+        load_updates(warehouse, landed.read_updates(warehouse.spark, options.data))
 
 
 def _refresh(options: argparse.Namespace) -> int:
@@ -83,15 +84,30 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _promote(options: argparse.Namespace) -> None:
-    """Replace the project table with the live copy that the upsert_updates stream keeps."""
+    """Upsert into the project table the rows that the upsert_updates stream has changed."""
     promote_live_projects(_warehouse(options))
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL on the warehouse's tables."""
-    tables = _warehouse(options).snapshot()
-    register_live_views(tables)
-    _deliver(tables.spark.sql(options.text), options)
+    _deliver(_warehouse(options).sql(options.text), options)
+
+
+def _lookup(options: argparse.Namespace) -> None:
+    """Find the projects of a disaster, a state or a range of declaration days, or of several of these at once."""
+    projects = _warehouse(options).read(PROJECTS)
+    if options.disaster is not None:
+        projects = lookups.of_disaster(projects, options.disaster)
+    if options.state is not None:
+        projects = lookups.in_state(projects, options.state)
+    if options.declared:
+        projects = lookups.declared_between(projects, *options.declared)
+    _deliver(projects, options)
+
+
+def _lay_out(options: argparse.Namespace) -> None:
+    """Rewrite the project table in the order that lookups skip by, after adopting files or many small loads."""
+    replace_projects(_warehouse(options))
 
 
 def _retired(options: argparse.Namespace) -> None:
@@ -141,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     setup = add("bootstrap", _bootstrap, warehouse, timed)
     setup.add_argument("--locations", help="a Parquet location list; default: US states and territories")
     setup.add_argument("--projects", help="existing Parquet files to start the project table from, used in place")
+    setup.add_argument("--database", help="the catalog database that names the tables; default: default")
 
     etl = add("etl", _etl, warehouse, data, timed)
     etl.add_argument("--url", help="fetch this feed into the data folder and load that run; default: all landed pages")
@@ -157,6 +174,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("promote", _promote, warehouse)
     add("sql", _sql, warehouse, output).add_argument("text")
+
+    lookup = add("lookup", _lookup, warehouse, output)
+    lookup.add_argument("--disaster", type=int, help="a disaster number")
+    lookup.add_argument("--state", help="a state code, exactly as stored")
+    lookup.add_argument("--declared", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="both included")
+
+    add("lay-out", _lay_out, warehouse)
     add("retired", _retired, warehouse)
     add("query", _query, data, output).add_argument("name", choices=QUERIES, metavar="NAME")
     add("list", _list)

@@ -6,7 +6,7 @@ Rows that tie on them must be copies. Keys compare exactly and must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,6 @@ def matching_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return target.join(changes.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def overwrite_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put whole rows, one per key, in place of the target's rows with those keys or beside them."""
-    return target.join(rows, list(keys), "left_anti").unionByName(rows).select(*target.columns)
-
-
 def upsert(
     target: DataFrame,
     changes: DataFrame,
@@ -39,6 +34,7 @@ def upsert(
     supplied_when: Mapping[str, Column] | None = None,
     defaults: Mapping[str, Column] | None = None,
     change_count: int | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The target as it would be after inserting or updating the changes one by one.
 
@@ -46,7 +42,7 @@ def upsert(
     lacks is left alone in existing rows, and in new rows takes its entry in ``defaults`` or null.
     ``supplied_when`` extends that rule to single rows: it maps a column to the condition under which
     a change supplies it. If ``change_count`` shows the changes to be few, their keys are broadcast and
-    the rows that they do not touch are not shuffled.
+    the rows that they do not touch are not shuffled. All rows that are shuffled then pass through ``arrange``.
     """
     require_columns(changes, [*keys, *order])
     are_few = change_count is not None and change_count <= MAX_BROADCAST_ROWS
@@ -57,10 +53,10 @@ def upsert(
         target.join(changed_keys, list(keys), how).select(*target.columns) for how in ("left_semi", "left_anti")
     )
     if not supplied_when and set(target.columns) <= set(changes.columns):
-        return untouched.union(last_per_key(changes, keys, order).select(*target.columns))
-    if are_few:
-        return untouched.union(_upsert_columns(touched, changes, keys, order, supplied_when or {}, defaults or {}))
-    return _upsert_columns(target, changes, keys, order, supplied_when or {}, defaults or {})
+        latest = last_per_key(changes, keys, order).select(*target.columns)
+        return untouched.union(arrange(latest)) if are_few else arrange(untouched.union(latest))
+    merged = _upsert_columns(touched if are_few else target, changes, keys, order, supplied_when or {}, defaults or {})
+    return untouched.union(arrange(merged)) if are_few else arrange(merged)
 
 
 def absent_rows(target: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

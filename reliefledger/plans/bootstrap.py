@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 from functools import reduce
 
@@ -25,14 +26,14 @@ def create_tables(release: Release) -> None:
         release.create(table)
 
 
-def bootstrap(warehouse: Warehouse, location_list: DataFrame, run_time: datetime) -> None:
-    """Replace the six tables with new ones, fill the dimensions and the control row, and open them to SQL."""
+def bootstrap(warehouse: Warehouse, location_list: DataFrame, run_time: datetime, database: str | None = None) -> None:
+    """Replace the six tables with new ones, fill the dimensions and the control row, and open them by name."""
     with warehouse.release() as release:
         create_tables(release)
         seed_locations(release, location_list)
         seed_calendar(release, run_time)
         seed_control(release, run_time)
-    release.register_views()
+    warehouse.open_by_name(database)
 
 
 def describe_tables(snapshot: Snapshot) -> DataFrame:
@@ -49,6 +50,11 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.union, map(describe, snapshot.table_names))
 
 
+def trial_database() -> str:
+    """A new name for a catalog database, so that a trial never takes over the names of a real warehouse."""
+    return f"reliefledger_trial_{uuid.uuid4().hex}"
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str | None = None, *, with_control: bool = False) -> Warehouse:
     """A warehouse in shared scratch space, for running a job without touching a real one.
 

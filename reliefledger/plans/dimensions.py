@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reliefledger.frames import single_row
 from reliefledger.functions import dates
-from reliefledger.operators.constraints import null_rules, require_no_violations
+from reliefledger.operators.constraints import judge_write, sink_rules
 from reliefledger.operators.keys import highest_key, with_consecutive_keys
 from reliefledger.operators.merge import absent_rows
 from reliefledger.operators.ranking import first_per_key
@@ -34,10 +34,10 @@ def new_locations(dimension: DataFrame, location_list: DataFrame) -> DataFrame:
 
 
 def seed_locations(release: Release, location_list: DataFrame) -> int:
-    """Add the absent places to the location dimension and return their number."""
+    """Add the absent places to the location dimension and return their number. Overlong texts are reported."""
     added = new_locations(release.read(DIM_LOCATION), location_list)
-    written = release.append(DIM_LOCATION, added, watch=null_rules(DIM_LOCATION))
-    require_no_violations(written.violations)
+    written = release.append(DIM_LOCATION, added, watch=sink_rules(DIM_LOCATION))
+    judge_write(DIM_LOCATION, written.violations)
     return written.rows
 
 

@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefledger.functions.dates import as_utc, time_literal
-from reliefledger.operators.conform import blank_audit_columns
+from reliefledger.operators.constraints import require_columns
 from reliefledger.operators.keys import highest_key, with_unique_keys
-from reliefledger.operators.merge import matching_rows, overwrite_rows
+from reliefledger.operators.merge import matching_rows
 from reliefledger.operators.ranking import last_per_key
 from reliefledger.operators.skew import join_groups, restrict_to
-from reliefledger.plans.control import COMPLETED, ETL_PROCESS, process_row, record_run
+from reliefledger.plans.control import COMPLETED, process_row, record_run
 from reliefledger.plans.facts import GROUP_KEY, disaster_metrics
-from reliefledger.plans.loads import store_projects
+from reliefledger.plans.loads import Batch, store_projects
 from reliefledger.schemas import ETL_CONTROL, FACT_DISASTER_METRICS, PROJECT_KEY, PROJECTS, RECORD
 from reliefledger.storage.scratch import materialize
 from reliefledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The scheduled job stamps its control row even when it fails, so that row's time would be no safe mark.
+INCREMENTAL_PROCESS = "public_assistance_incremental"
+
 MEASURES = [name for name in FACT_DISASTER_METRICS.columns if name not in ("fact_key", *GROUP_KEY, "last_updated")]
 
 
@@ -31,6 +34,7 @@ def newer_revisions(projects: DataFrame, updates: DataFrame, mark: datetime | No
 
     ``action`` tells whether it is inserted or updated. Equally new revisions go by update_id.
     """
+    require_columns(updates, [*PROJECT_KEY, "update_id", "last_refresh"])
     revised = F.col("last_refresh")
     eligible = updates.where(revised.isNotNull() if mark is None else revised > time_literal(mark))
     candidates = last_per_key(eligible, PROJECT_KEY, ["last_refresh", "update_id"])
@@ -39,11 +43,11 @@ def newer_revisions(projects: DataFrame, updates: DataFrame, mark: datetime | No
     is_newer = F.coalesce(revised > F.col("stored.last_refresh"), F.lit(True))
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     accepted = candidates.join(stored, list(PROJECT_KEY), "left").where(is_newer)
-    return accepted.select(*RECORD.columns, action.alias("action"))
+    return accepted.withColumn("action", action).drop("stored")
 
 
 def load_since_last_run(
-    warehouse: Warehouse, updates: DataFrame, run_time: datetime, process: str = ETL_PROCESS
+    warehouse: Warehouse, updates: DataFrame, run_time: datetime, process: str = INCREMENTAL_PROCESS
 ) -> DataFrame:
     """Merge the revisions made since the process last ran, and return the table with each row's action.
 
@@ -55,7 +59,7 @@ def load_since_last_run(
         mark = last_run.last_run_timestamp if last_run else None
         projects = release.read(PROJECTS)
         accepted = materialize(newer_revisions(projects, updates, mark), "revisions")
-        table_rows = store_projects(release, overwrite_rows(projects, _as_projects(accepted), PROJECT_KEY))
+        table_rows = store_projects(release, Batch.inspect(accepted, ["update_id"]).merge_into(projects))
     new_mark = max(as_utc(run_time), mark or datetime.min)
     record_run(warehouse, process, COMPLETED, new_mark, table_rows)
     log.info("Moved the mark of %s from %s to %s", process, mark, new_mark)
@@ -99,7 +103,3 @@ def refresh_changed_metrics(
         remaining = with_unique_keys(groups.where("change_type != 'delete'"), "new_key", highest_key(fact, "fact_key"))
         release.replace(FACT_DISASTER_METRICS, remaining.withColumn("fact_key", F.coalesce("fact_key", "new_key")))
     return groups.select(*GROUP_KEY, *MEASURES, "change_type")
-
-
-def _as_projects(records: DataFrame) -> DataFrame:
-    return blank_audit_columns(records.select(*RECORD.columns))

@@ -7,18 +7,27 @@ running one twice leaves the same table as running it once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.operators.conform import apply_defaults, blank_audit_columns, column_defaults
-from reliefledger.operators.constraints import broken_rules, null_rules, require_columns, require_no_violations
+from reliefledger.operators.conform import apply_defaults, blank_audit_columns, column_defaults, lay_out
+from reliefledger.operators.constraints import (
+    broken_rules,
+    judge_write,
+    null_rules,
+    require_columns,
+    require_no_violations,
+    sink_rules,
+)
 from reliefledger.operators.merge import absent_rows, upsert
-from reliefledger.plans.records import clean_and_validate, load_rules, report_skipped, to_stored_columns
-from reliefledger.schemas import PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES
+from reliefledger.plans.records import clean_and_validate, load_rules, to_stored_columns
+from reliefledger.schemas import ABSENT_FIELDS, PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES, TEXT, Field, Table
+from reliefledger.session import CLEANING_SETTINGS, filled_settings
 from reliefledger.sources.envelopes import named_fields, open_pages, unnest_pages
 from reliefledger.sources.page_runs import find_reach
 from reliefledger.storage.scratch import materialize, staged
@@ -28,17 +37,17 @@ log = logging.getLogger(__name__)
 
 QUARANTINED_RECORDS = "quarantined_records"
 
-# A load names this many unknown fields at most. The field drift report lists them all.
-MAX_REPORTED_FIELDS = 1_000
+# Every unknown field that the pages of the latest load sent, in order of name.
+SKIPPED_FIELDS = Table("skipped_fields", (Field("field_name", TEXT),), key=("field_name",))
 
 
 @dataclass(frozen=True)
 class PageLoad:
-    """Records applied (repeats included), runs cut short by reason, fields skipped and the table's size."""
+    """Records applied (repeats included), runs cut short by reason, rows of ``SKIPPED_FIELDS`` and the table's size."""
 
     submitted: int
     stopped_runs: dict[str, int]
-    skipped_fields: list[str]
+    skipped_fields: int
     table_rows: int
 
 
@@ -59,6 +68,50 @@ class UpdateLoad:
     table_rows: int
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Valid records, the columns that order their arrival, their number and the fields that only some supply."""
+
+    records: DataFrame
+    order: Sequence[str]
+    count: int | None = None
+    sometimes_absent: Sequence[str] = ()
+
+    @classmethod
+    def inspect(cls, records: DataFrame, order: Sequence[str]) -> Batch:
+        """Count the records in one narrow pass, and refuse them if a key is absent or null."""
+        require_columns(records, [*PROJECT_KEY, *order])
+        rules = null_rules(RECORD)
+        names = RECORD.columns if ABSENT_FIELDS in records.columns else []
+        figures = records.agg(
+            F.count("*").alias("rows"),
+            F.array(*(F.max(F.when(F.array_contains(ABSENT_FIELDS, name), name)) for name in names)).alias("absent"),
+            *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
+        ).first()
+        require_no_violations({rule: figures[rule] for rule in rules})
+        return cls(records, order, figures.rows, [name for name in figures.absent if name])
+
+    def merge_into(
+        self, projects: DataFrame, table: Table = PROJECTS, defaults: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """The table after these records. A field that a record does not supply keeps its earlier value.
+
+        Merged rows lose their audit times, unless there are ``defaults`` for the omitted columns of new rows.
+        Every row that is shuffled is dealt back into the table's layout.
+        """
+        supplied = {name: ~F.array_contains(ABSENT_FIELDS, name).eqNullSafe(True) for name in self.sometimes_absent}
+        return upsert(
+            projects,
+            blank_audit_columns(self.records) if defaults is None else self.records,
+            PROJECT_KEY,
+            self.order,
+            supplied_when=supplied,
+            defaults=defaults,
+            change_count=self.count,
+            arrange=lambda rows: lay_out(rows, table),
+        )
+
+
 def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
     """Load the pages that each fetch run reaches, in page_id order and then array order.
 
@@ -66,67 +119,38 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
     field that no record of a page names is not supplied by that page, so it keeps its stored value.
     A field that only some of its records lack is null in those.
     """
-    with staged(warehouse.spark, _page_records(pages), "page-records") as records:
-        reach = find_reach(_page_verdicts(records))
-        loaded = reach.keep_read(records).where(F.isnotnull("position"))
-        omitted, skipped = _field_differences(loaded)
-        report_skipped(skipped)
-        with warehouse.release() as release:
-            merged = upsert(
-                release.read(PROJECTS),
-                blank_audit_columns(loaded),
-                PROJECT_KEY,
-                ["page_id", "position"],
-                supplied_when={STORED_NAMES[name]: ~F.array_contains("odd_fields", name) for name in omitted},
-                change_count=reach.records,
-            )
-            table_rows = store_projects(release, merged)
-    log.info("Loaded %d records from pages; the project table has %d rows", reach.records, table_rows)
-    return PageLoad(reach.records, reach.stopped_runs, skipped, table_rows)
+    with warehouse.release() as release, page_batch(release, pages) as (batch, stopped_runs, skipped):
+        table_rows = store_projects(release, batch.merge_into(release.read(PROJECTS)))
+    log.info("Loaded %d records from pages; the project table has %d rows", batch.count, table_rows)
+    return PageLoad(batch.count, stopped_runs, skipped, table_rows)
 
 
 def load_landed(warehouse: Warehouse, landed: DataFrame) -> RecordLoad:
     """Load text records in ingest_seq order. Invalid ones go to a quarantine, unchanged and with reasons.
 
-    A field that ``landed`` has no column for keeps its stored value.
+    A field that ``landed``, or a record's own file, has no column for keeps its stored value.
     """
-    records, skipped = to_stored_columns(landed.withColumn("_landed", F.struct("*")), ["ingest_seq", "_landed"])
-    cleaned = clean_and_validate(records)
-    valid = blank_audit_columns(cleaned.where("is_valid"))
-    reasons = broken_rules(load_rules(records.columns))
-    invalid = cleaned.where("NOT is_valid").select("_landed.*", reasons.alias("reasons"))
-    with warehouse.release() as release:
-        if release.has(QUARANTINED_RECORDS):
-            invalid = invalid.join(release.read(QUARANTINED_RECORDS), "ingest_seq", "left_anti")
-        quarantined = release.append(QUARANTINED_RECORDS, invalid).rows
-        table_rows = store_projects(release, upsert(release.read(PROJECTS), valid, PROJECT_KEY, ["ingest_seq"]))
+    with warehouse.release() as release, landed_batch(release, landed) as (batch, quarantined, skipped):
+        table_rows = store_projects(release, batch.merge_into(release.read(PROJECTS)))
     log.info("Set aside %d invalid records; the project table has %d rows", quarantined, table_rows)
     return RecordLoad(quarantined, skipped, table_rows)
 
 
-def merge_updates(projects: DataFrame, updates: DataFrame, update_count: int | None = None) -> DataFrame:
-    """The project table after typed updates: per project, the highest update_id supplies every field."""
-    return upsert(projects, blank_audit_columns(updates), PROJECT_KEY, ["update_id"], change_count=update_count)
+def merge_updates(projects: DataFrame, updates: DataFrame) -> DataFrame:
+    """What the projects would be after whole typed updates: per project, the highest update_id supplies every field."""
+    return upsert(projects, blank_audit_columns(updates), PROJECT_KEY, ["update_id"])
 
 
 def load_updates(warehouse: Warehouse, updates: DataFrame) -> UpdateLoad:
-    """Upsert typed updates as they are, without cleaning."""
-    submitted = updates.count()
-    with warehouse.release() as release:
-        table_rows = store_projects(release, merge_updates(release.read(PROJECTS), updates, submitted))
-    return _report_updates(submitted, table_rows)
+    """Upsert typed updates as they are, without cleaning. A field that an update's file lacks is left alone."""
+    return _load_typed(warehouse, updates)
 
 
 def load_columns(warehouse: Warehouse, updates: DataFrame, columns: Sequence[str], run_time: datetime) -> UpdateLoad:
     """Upsert only ``columns``. Existing rows keep the rest, and new rows get the table's defaults."""
-    changes = updates.select("update_id", *PROJECT_KEY, *columns)
-    defaults = column_defaults(PROJECTS, run_time)
-    submitted = updates.count()
-    with warehouse.release() as release:
-        projects = release.read(PROJECTS)
-        merged = upsert(projects, changes, PROJECT_KEY, ["update_id"], defaults=defaults, change_count=submitted)
-        table_rows = store_projects(release, merged)
-    return _report_updates(submitted, table_rows)
+    wanted = {"update_id", ABSENT_FIELDS, *PROJECT_KEY, *columns}
+    changes = updates.select(*(name for name in updates.columns if name in wanted))
+    return _load_typed(warehouse, changes, column_defaults(PROJECTS, run_time))
 
 
 def load_absent(warehouse: Warehouse, updates: DataFrame, run_time: datetime) -> DataFrame:
@@ -135,51 +159,98 @@ def load_absent(warehouse: Warehouse, updates: DataFrame, run_time: datetime) ->
     candidates = updates.select("update_id", *RECORD.columns)
     with warehouse.release() as release:
         added = materialize(absent_rows(release.read(PROJECTS), candidates, PROJECT_KEY, ["update_id"]), "added")
-        written = release.append(PROJECTS, apply_defaults(added, PROJECTS, run_time), watch=null_rules(PROJECTS))
-        require_no_violations(written.violations)
+        projects = lay_out(apply_defaults(added, PROJECTS, run_time), PROJECTS)
+        written = release.append(PROJECTS, projects, watch=sink_rules(PROJECTS))
+        judge_write(PROJECTS, written.violations)
     log.info("Added %d projects", written.rows)
     return added
 
 
-def store_projects(release: Release, projects: DataFrame) -> int:
-    """Write the project table and return its size. A null key fails the release."""
-    written = release.replace(PROJECTS, projects, watch=null_rules(PROJECTS))
-    require_no_violations(written.violations)
+def replace_projects(warehouse: Warehouse, projects: DataFrame | None = None) -> int:
+    """Write ``projects`` as the whole project table and return its size. Without them, lay the table out afresh."""
+    with warehouse.release() as release:
+        return store_projects(release, lay_out(release.read(PROJECTS) if projects is None else projects, PROJECTS))
+
+
+def store_projects(release: Release, projects: DataFrame, table: Table = PROJECTS) -> int:
+    """Write a project table and return its size. A null key fails the release; overlong texts are reported."""
+    written = release.replace(table, projects, watch=sink_rules(table))
+    judge_write(table, written.violations)
     return written.rows
 
 
-def _report_updates(submitted: int, table_rows: int) -> UpdateLoad:
-    log.info("Merged %d updates; the project table has %d rows", submitted, table_rows)
-    return UpdateLoad(submitted, table_rows)
+@contextmanager
+def page_batch(release: Release, pages: DataFrame) -> Iterator[tuple[Batch, dict[str, int], int]]:
+    """The records that the runs reach, the runs cut short by reason, and the number of unknown fields.
+
+    Pages are parsed and cleaned once. One summary row per page then feeds the walk, the counts and the
+    ``SKIPPED_FIELDS``, which become part of the release.
+    """
+    with _cleaned_once(_page_records(pages), "page-records") as records:
+        reach = find_reach(_page_summaries(records), [ABSENT_FIELDS, "unknown_fields"])
+        # Null stands for all unknown fields here, so no more than the 25 known names are collected.
+        odd = F.concat(ABSENT_FIELDS, F.transform("unknown_fields", lambda _: F.lit(None)))
+        names = {row[0] for row in reach.pages.select(F.explode(odd)).distinct().collect()}
+        release.create(SKIPPED_FIELDS)
+        skipped = _report_skipped(release, reach.pages) if None in names else 0
+        loaded = reach.keep_read(records).where(F.isnotnull("position"))
+        yield Batch(loaded, ["page_id", "position"], reach.records, sorted(names - {None})), reach.stopped_runs, skipped
+
+
+@contextmanager
+def landed_batch(release: Release, landed: DataFrame) -> Iterator[tuple[Batch, int, list[str]]]:
+    """The valid records, the number newly quarantined in the release, and the unknown columns. It scans once."""
+    received = landed.withColumn("_landed", F.struct("*").dropFields(ABSENT_FIELDS))
+    records, skipped = to_stored_columns(received, ["ingest_seq", "received_at", "_landed"])
+    rejected = F.col("_landed").withField("reasons", broken_rules(load_rules(records.columns)))
+    judged = clean_and_validate(records).withColumn("_landed", F.when(~F.col("is_valid"), rejected))
+    with _cleaned_once(judged, "landed-records") as cleaned:
+        invalid = cleaned.where("NOT is_valid").select("_landed.*")
+        if release.has(QUARANTINED_RECORDS):
+            invalid = invalid.join(release.read(QUARANTINED_RECORDS), "ingest_seq", "left_anti")
+        quarantined = release.append(QUARANTINED_RECORDS, invalid).rows
+        yield Batch.inspect(cleaned.where("is_valid").drop("_landed"), ["ingest_seq"]), quarantined, skipped
+
+
+@contextmanager
+def _cleaned_once(records: DataFrame, label: str) -> Iterator[DataFrame]:
+    with ExitStack() as stages:
+        with filled_settings(records.sparkSession, CLEANING_SETTINGS):
+            written = stages.enter_context(staged(records.sparkSession, records, label))
+        yield written
+
+
+def _load_typed(warehouse: Warehouse, updates: DataFrame, defaults: Mapping[str, Column] | None = None) -> UpdateLoad:
+    batch = Batch.inspect(updates, ["update_id"])
+    with warehouse.release() as release:
+        table_rows = store_projects(release, batch.merge_into(release.read(PROJECTS), defaults=defaults))
+    log.info("Merged %d updates; the project table has %d rows", batch.count, table_rows)
+    return UpdateLoad(batch.count, table_rows)
 
 
 def _page_records(pages: DataFrame) -> DataFrame:
-    """Every page's records, cleaned. ``odd_fields`` are the feed fields that it omits and the others it sends."""
-    expected = F.lit(list(STORED_NAMES))
-    odd_fields = F.filter(
-        F.array_union(expected, "_named"),
-        lambda name: F.array_contains(expected, name) != F.array_contains("_named", name),
-    )
+    """Every page's records, cleaned, with the fields that it omits. Its first record has the unknown ones it sends."""
+    stored_names = F.map_from_arrays(F.lit(list(STORED_NAMES)), F.lit(list(STORED_NAMES.values())))
+    omitted = F.map_values(F.map_filter(stored_names, lambda feed_name, _: ~F.array_contains("_named", feed_name)))
+    fields = omitted.alias(ABSENT_FIELDS), F.array_except("_named", F.lit(list(STORED_NAMES))).alias("unknown_fields")
     opened = open_pages(pages).withColumn("_named", named_fields("records"))
-    page_columns = ["page_id", "run_id", "page_offset", "problem", "record_count", odd_fields.alias("odd_fields")]
-    return clean_and_validate(unnest_pages(opened.select(*page_columns, "records")))
+    page_columns = ["page_id", "run_id", "page_offset", "fetched_at", "problem", "record_count", *fields]
+    records = clean_and_validate(unnest_pages(opened.select(*page_columns, "records")))
+    return records.withColumn("unknown_fields", F.when(F.col("position") == 0, F.col("unknown_fields")))
 
 
-def _page_verdicts(records: DataFrame) -> DataFrame:
+def _page_summaries(records: DataFrame) -> DataFrame:
     """One row per page, in which an invalid record counts as a problem of the whole page."""
     problem = F.coalesce("problem", F.when(F.isnotnull("position") & ~F.col("is_valid"), "invalid_record"))
-    return records.groupBy("page_id", "run_id", "page_offset", "record_count").agg(F.max(problem).alias("problem"))
+    return (
+        records.where("position IS NULL OR position = 0 OR NOT is_valid")
+        .groupBy("page_id", "run_id", "page_offset", "record_count")
+        .agg(F.max(problem).alias("problem"), *(F.max(name).alias(name) for name in (ABSENT_FIELDS, "unknown_fields")))
+    )
 
 
-def _field_differences(records: DataFrame) -> tuple[list[str], list[str]]:
-    """The feed fields that some page omits, and the unknown fields that some page sends, each sorted."""
-    names = (
-        records.where("position = 0")
-        .select(F.explode("odd_fields").alias("name"))
-        .distinct()
-        # Feed fields sort first, so the limit can shorten the report but never affects the load.
-        .orderBy(~F.col("name").isin(*STORED_NAMES), "name")
-    )
-    found = [row.name for row in names.take(len(STORED_NAMES) + MAX_REPORTED_FIELDS)]
-    unknown = [name for name in found if name not in STORED_NAMES]
-    return [name for name in found if name in STORED_NAMES], unknown[:MAX_REPORTED_FIELDS]
+def _report_skipped(release: Release, pages: DataFrame) -> int:
+    names = pages.select(F.explode("unknown_fields").alias("field_name")).distinct().orderBy("field_name")
+    count = release.replace(SKIPPED_FIELDS, names).rows
+    log.warning("%s has no column for %d fields, which are listed in %s", PROJECTS.name, count, SKIPPED_FIELDS.name)
+    return count

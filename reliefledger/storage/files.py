@@ -74,8 +74,22 @@ class ClusterPath:
         return False
 
 
+class OwnFile(ClusterPath):
+    """A file that can be removed through the object that created it, and in no other way."""
+
+    _is_made = False
+
+    def create_text(self, text: str) -> bool:
+        self._is_made = super().create_text(text)
+        return self._is_made
+
+    def remove(self) -> None:
+        if self._is_made:
+            self._fs.delete(self._path, False)
+
+
 class OwnFolder(ClusterPath):
-    """A folder under a fresh random name. Only these are ever removed, and only by their maker."""
+    """A folder under a fresh random name. No other folder is ever removed, and these only by their maker."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"

@@ -1,106 +1,136 @@
 """Grouping each disaster's updates into bursts, to tell when its figures have settled.
 
 Spark's session windows would sort all updates of a disaster in one task, need a watermark and keep
-each burst's projects as one set in state. Here the updates are logged, and each batch rebuilds the
-bursts that it can reach from the tail of that log. A very late row makes that one batch read further back.
+each burst's projects as one set in state. Here a batch's spans of time are merged with the bursts of
+its own disasters, and a table of members tells which of its projects a burst has counted already.
+Only when a late update joins two bursts are their members counted again.
+
+Time is cut into slots as long as the gap, so no burst ends inside one. Windows see a row per slot and
+joins go by slot, and the clock bounds both however many updates a disaster has.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefledger.functions.dates import duration_literal, time_literal
-from reliefledger.operators.skew import lookup
-from reliefledger.schemas import BIGINT, PROJECT_KEY, TIMESTAMP, Field, Table
-from reliefledger.sources.landed import PROJECT_UPDATES
+from reliefledger.operators.skew import broadcast_if_small, restrict_to
+from reliefledger.schemas import BIGINT, PROJECT_KEY, PROJECTS, TIMESTAMP, Field, Table
+from reliefledger.storage.scratch import staged
 from reliefledger.storage.warehouse import Release, Warehouse
-from reliefledger.streaming.live_table import LiveTable
+from reliefledger.streaming.live_table import replace_keys
 from reliefledger.streaming.runner import StreamJob, first_deliveries
 
 # A silence longer than this ends a burst.
 MAX_GAP = timedelta(minutes=30)
 
-BURST_KEY = ("disaster_number", "burst_start", "burst_end")
+BURST_KEY = ("disaster_number", "burst_start")
 
-UPDATE_ARRIVALS = Table(
-    "update_arrivals",
-    tuple(map(PROJECT_UPDATES.field, ("update_id", "received_at", *PROJECT_KEY))),
-    sort_by=("received_at",),
+UPDATE_BURSTS = Table(
+    "update_bursts",
+    (
+        Field("disaster_number", BIGINT),
+        Field("burst_start", TIMESTAMP),
+        Field("burst_end", TIMESTAMP),
+        Field("updates", BIGINT),
+        Field("projects", BIGINT),
+    ),
+    key=BURST_KEY,
+    sort_by=BURST_KEY,
 )
 
-
-def _combine_bursts(rows: DataFrame) -> DataFrame:
-    """A burst is withdrawn by adding it again with negative counts."""
-    totals = rows.groupBy(*BURST_KEY).agg(F.sum("updates").alias("updates"), F.sum("projects").alias("projects"))
-    return totals.where("updates > 0")
-
-
-UPDATE_BURSTS = LiveTable(
-    Table(
-        "update_bursts",
-        (
-            Field("disaster_number", BIGINT),
-            Field("burst_start", TIMESTAMP),
-            Field("burst_end", TIMESTAMP),
-            Field("updates", BIGINT),
-            Field("projects", BIGINT),
-        ),
-        key=BURST_KEY,
-        sort_by=("burst_end",),
-    ),
-    _combine_bursts,
+# For each project of each burst, a slot in which it was updated. So the rows stay true when bursts grow or join.
+BURST_MEMBERS = Table(
+    "burst_members", (*map(PROJECTS.field, PROJECT_KEY), Field("slot", BIGINT)), sort_by=("disaster_number", "slot")
 )
 
+_ARRIVAL = ("update_id", "received_at", *PROJECT_KEY)
+_SLOT_KEY = ["disaster_number", "slot"]
+
+
+def track_bursts(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
+    """Keep the table of bursts current. A late update still counts, and can join two bursts into one."""
+    warehouse.create_missing(UPDATE_BURSTS, BURST_MEMBERS)
+    rows = first_deliveries(updates.select(*_ARRIVAL), _ARRIVAL)
+    return StreamJob(warehouse, "track_bursts", rows, _apply_batch, stateful=True)
+
 
-def find_bursts(arrivals: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """The bursts among distinct updates, with their numbers of updates and of different projects.
+def changed_bursts(bursts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The bursts that hold new arrivals, with the starts of the old ones that each ``replaces``.
 
-    Time is cut into slots as long as the gap, so no burst ends inside one. The window then sees one
-    row per slot, which the clock bounds however many updates a disaster has.
+    ``updates`` is up to date, while ``projects`` is only the sum of the old counts.
     """
-    slot = F.window("received_at", f"{max_gap // timedelta(microseconds=1)} microseconds")["start"]
-    slotted = arrivals.select(*UPDATE_ARRIVALS.columns, slot.alias("slot"))
-    slots = slotted.groupBy("disaster_number", "slot").agg(
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-    )
-    in_order = Window.partitionBy("disaster_number").orderBy("slot")
-    after_silence = F.col("first_at") - F.lag("last_at").over(in_order) > duration_literal(max_gap)
-    numbered = slots.withColumn("opens", after_silence).select(
-        "disaster_number", "slot", F.count_if("opens").over(in_order).alias("burst_no")
+    gap = duration_literal(MAX_GAP)
+    slots = arrivals.groupBy("disaster_number", _slot("received_at")).agg(
+        F.min("received_at").alias("burst_start"),
+        F.max("received_at").alias("burst_end"),
+        F.count("*").alias("updates"),
     )
+    reach = slots.groupBy("disaster_number").agg(F.min("burst_start").alias("first"), F.max("burst_end").alias("last"))
+    is_near = (F.col("burst_end") >= F.col("first") - gap) & (F.col("burst_start") <= F.col("last") + gap)
+    near = restrict_to(bursts, arrivals, "disaster_number").join(reach, "disaster_number").where(is_near)
+    spans = near.withColumn("replaces", F.col("burst_start")).unionByName(slots, allowMissingColumns=True)
+
+    in_order = Window.partitionBy("disaster_number").orderBy("burst_start")
+    latest_end = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(slotted, numbered, ["disaster_number", "slot"])
+        spans.withColumn("opens", F.col("burst_start") - latest_end > gap)
+        .withColumn("burst_no", F.count_if("opens").over(in_order))
         .groupBy("disaster_number", "burst_no")
         .agg(
-            F.min("received_at").alias("burst_start"),
-            F.max("received_at").alias("burst_end"),
-            F.count("*").alias("updates"),
-            F.count_distinct("pw_number").alias("projects"),
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("updates").alias("updates"),
+            F.coalesce(F.sum("projects"), F.lit(0)).alias("projects"),
+            F.collect_list("replaces").alias("replaces"),
+            F.count("slot").alias("new_slots"),
         )
-        .drop("burst_no")
+        .where("new_slots > 0")
+        .drop("burst_no", "new_slots")
     )
 
 
-def track_bursts(warehouse: Warehouse, updates: DataFrame, target: LiveTable = UPDATE_BURSTS) -> StreamJob:
-    """Keep the table of bursts current. A late update still counts, and can join two bursts into one."""
-
-    def apply_batch(release: Release, batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("received_at")).first()[0]
-        if earliest is None:
-            return
-        release.append(UPDATE_ARRIVALS, batch)
-
-        is_reachable = F.col("burst_end") >= time_literal(earliest) - duration_literal(MAX_GAP)
-        reopened = target.read(release).where(is_reachable)
-        since = min(earliest, reopened.agg(F.min("burst_start")).first()[0] or earliest)
-        tail = release.read(UPDATE_ARRIVALS).where(F.col("received_at") >= time_literal(since))
-
-        withdrawn = reopened.withColumns({"updates": -F.col("updates"), "projects": -F.col("projects")})
-        target.apply(release, withdrawn.unionByName(find_bursts(tail).where(is_reachable)))
-
-    warehouse.create_missing(UPDATE_ARRIVALS, target.table)
-    rows = first_deliveries(updates.select(*UPDATE_ARRIVALS.columns), UPDATE_ARRIVALS.columns)
-    return StreamJob(warehouse, "track_bursts", rows, apply_batch, stateful=True)
+def _apply_batch(release: Release, arrivals: DataFrame) -> None:
+    if not (arrival_count := arrivals.count()):
+        return
+    with staged(release.spark, changed_bursts(release.read(UPDATE_BURSTS), arrivals), "bursts") as changed:
+        projects = broadcast_if_small(arrivals.select(*PROJECT_KEY).distinct(), arrival_count)
+        known = _members_of(release, changed).join(projects, list(PROJECT_KEY), "left_semi")
+        sightings = known.withColumn("is_known", F.lit(True)).unionByName(
+            arrivals.select(*PROJECT_KEY, _slot("received_at"), F.lit(False).alias("is_known"))
+        )
+        per_project = _in_bursts(sightings, changed).groupBy(*BURST_KEY, "pw_number")
+        seen = per_project.agg(F.min("slot").alias("slot"), F.max("is_known").alias("is_known"))
+
+        with staged(release.spark, seen.where("NOT is_known"), "members") as gained:
+            release.append(BURST_MEMBERS, gained)
+            counted = changed.join(gained.groupBy(*BURST_KEY).count(), list(BURST_KEY), "left")
+            counted = counted.withColumn("projects", F.col("projects") + F.coalesce("count", F.lit(0)))
+            if not (joined := changed.where(F.size("replaces") > 1)).isEmpty():
+                members = _in_bursts(_members_of(release, joined), joined)
+                recounts = members.groupBy(*BURST_KEY).agg(F.count_distinct("pw_number").alias("recount"))
+                counted = counted.join(recounts, list(BURST_KEY), "left")
+                counted = counted.withColumn("projects", F.coalesce("recount", "projects"))
+            # An arrival can reach at most the burst before it and the one after it.
+            replaced = changed.select("disaster_number", F.explode("replaces").alias("burst_start"))
+            replace_keys(release, UPDATE_BURSTS, broadcast_if_small(replaced, 2 * arrival_count), counted)
+
+
+def _members_of(release: Release, bursts: DataFrame) -> DataFrame:
+    """The members that may belong to the bursts. Both conditions reach the scan."""
+    first_slot = bursts.agg(F.min(_slot("burst_start"))).first()[0]
+    return restrict_to(release.read(BURST_MEMBERS), bursts, "disaster_number").where(F.col("slot") >= first_slot)
+
+
+def _in_bursts(rows: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The rows whose slot lies in one of the bursts, with its ``burst_start``."""
+    slots = bursts.select(*BURST_KEY, F.explode(F.sequence(_slot("burst_start"), _slot("burst_end"))).alias("slot"))
+    return rows.join(broadcast_if_small(slots, slots.count()), _SLOT_KEY)
+
+
+def _slot(time: str) -> Column:
+    elapsed = F.timestamp_diff("MICROSECOND", time_literal(datetime.min), time)
+    return F.call_function("div", elapsed, F.lit(MAX_GAP // timedelta(microseconds=1))).alias("slot")

@@ -13,21 +13,10 @@ from reliefledger.sources.landed import (
     read_table,
     stream_table,
 )
-from reliefledger.storage.warehouse import Snapshot, Warehouse
-from reliefledger.streaming import bursts, monitors, projects, routing
+from reliefledger.storage.warehouse import Warehouse
+from reliefledger.streaming import bursts, metrics, monitors, projects, routing
 from reliefledger.streaming.runner import StreamJob
 
-LIVE_TABLES = (
-    projects.LIVE_PROJECTS,
-    projects.PAGED_PROJECTS,
-    projects.METRIC_PROJECTS,
-    routing.REVISION_DAYS,
-    routing.LARGE_PROJECT_ALERTS,
-    monitors.INGEST_HOURS,
-    monitors.REGIONAL_WEEKS,
-    bursts.UPDATE_BURSTS,
-)
-
 
 def _reading(job: Callable[..., StreamJob], streamed: Table, *static: Table) -> Callable[[Warehouse, str], StreamJob]:
     def set_up(warehouse: Warehouse, data_dir: str) -> StreamJob:
@@ -40,7 +29,7 @@ def _reading(job: Callable[..., StreamJob], streamed: Table, *static: Table) ->
 STREAMS = {
     "ingest_pages": _reading(projects.ingest_pages, FEED_PAGES),
     "upsert_updates": _reading(projects.upsert_updates, PROJECT_UPDATES),
-    "track_metrics": _reading(projects.track_metrics, PROJECT_UPDATES),
+    "track_metrics": _reading(metrics.track_metrics, PROJECT_UPDATES),
     "drop_redeliveries": _reading(routing.drop_redeliveries, PROJECT_UPDATES),
     "route_late_revisions": _reading(routing.route_late_revisions, PROJECT_UPDATES),
     "alert_on_large_projects": _reading(routing.alert_on_large_projects, PROJECT_UPDATES),
@@ -48,11 +37,3 @@ STREAMS = {
     "monitor_regions": _reading(monitors.monitor_regions, PROJECT_UPDATES, LOCATION_LIST),
     "track_bursts": _reading(bursts.track_bursts, PROJECT_UPDATES),
 }
-
-
-def register_live_views(tables: Snapshot) -> None:
-    """Make every table queryable by name, the streams' tables with their pending changes included."""
-    tables.register_views()
-    for live in LIVE_TABLES:
-        if tables.has(live.pending):
-            live.read(tables).createOrReplaceTempView(live.table.name)

@@ -1,58 +1,39 @@
-"""Tables that take a change with every batch, at a cost that follows the batch and not the table."""
+"""Tables that take a change with every batch of a stream."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reliefledger.operators.skew import broadcast_if_small, join_groups
 from reliefledger.schemas import Table
-from reliefledger.storage.warehouse import Release, Snapshot
+from reliefledger.storage.scratch import staged
+from reliefledger.storage.warehouse import Release
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table whose rows are ``combine`` of all changes so far, be that the latest per key or their sum.
 
-    A small table is rewritten with each batch. A large one collects its changes in a side table,
-    which ``read`` takes into account, and is rewritten only when those have grown to a share of
-    its size. ``combine`` must therefore give the same result in stages as all at once.
+    ``combine`` gives one row per key of the table, and the same result in stages as all at once.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    small_bytes: int = 256 * 2**20
-    max_pending_share: float = 0.25
-
-    @property
-    def pending(self) -> Table:
-        return replace(self.table, name=f"{self.table.name}_pending")
-
-    def read(self, tables: Snapshot) -> DataFrame:
-        if not tables.has(self.pending):
-            return tables.read(self.table)
-        return self.combine(self._stored(tables)).select(*self.table.columns)
 
     def apply(self, release: Release, changes: DataFrame) -> None:
-        changes = changes.select(*self.table.columns)
-        if self._is_worth_rewriting(release):
-            release.replace(self.table, self.combine(self._stored(release).union(changes)))
-            release.drop(self.pending)
-        else:
-            release.append(self.pending, changes)
-
-    def settle(self, release: Release) -> None:
-        """Fold any pending changes in now, for readers that go straight to the table's files."""
-        if release.has(self.pending):
-            release.replace(self.table, self.read(release))
-            release.drop(self.pending)
-
-    def _stored(self, tables: Snapshot) -> DataFrame:
-        settled = tables.read(self.table)
-        return settled.union(tables.read(self.pending)) if tables.has(self.pending) else settled
-
-    def _is_worth_rewriting(self, tables: Snapshot) -> bool:
-        size = tables.size(self.table)
-        pending_size = tables.size(self.pending) if tables.has(self.pending) else 0
-        return size <= self.small_bytes or pending_size >= size * self.max_pending_share
+        """Write the table with the changes in it. They are reduced first, and meet only the rows that they touch."""
+        columns = self.table.columns
+        with staged(release.spark, self.combine(changes.select(*columns)).select(*columns), "changes") as reduced:
+            if count := reduced.count():
+                keys = broadcast_if_small(reduced.select(*self.table.key), count)
+                touched = join_groups(release.read(self.table), keys, self.table.key, "left_semi")
+                replace_keys(release, self.table, keys, self.combine(touched.union(reduced)))
+
+
+def replace_keys(release: Release, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """Write the table with ``rows`` in place of those with the ``keys``. If these are broadcast, it is not shuffled."""
+    untouched = join_groups(release.read(table), keys, table.key, "left_anti")
+    release.replace(table, untouched.union(rows.select(*table.columns)))

@@ -1,4 +1,4 @@
-"""Streams that keep the projects, and the metrics derived from them, current."""
+"""Streams that keep a table of projects current."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from reliefledger.operators.conform import blank_audit_columns
 from reliefledger.operators.constraints import broken_rules
 from reliefledger.operators.ranking import last_per_key
-from reliefledger.operators.skew import restrict_to, spread
-from reliefledger.plans.facts import disaster_metrics
+from reliefledger.operators.skew import spread
+from reliefledger.plans.loads import Batch, store_projects
 from reliefledger.plans.records import clean_and_validate, load_rules
-from reliefledger.schemas import BIGINT, FACT_DISASTER_METRICS, INT, PROJECT_KEY, PROJECTS, RECORD, Field, Table
+from reliefledger.schemas import BIGINT, INT, PROJECT_KEY, PROJECTS, RECORD, Field
 from reliefledger.sources.envelopes import open_pages, unnest_pages
 from reliefledger.storage.scratch import staged
 from reliefledger.storage.warehouse import Release, Warehouse
@@ -32,17 +32,9 @@ def _latest_wins(name: str, fields: Sequence[Field], arrival: Sequence[Field]) -
 
 
 _LAST_UPDATE_ID = Field("last_update_id", BIGINT)
-_METRIC_INPUTS = (*PROJECT_KEY, "state_abbreviation", "declaration_date", "project_amount", "project_size")
 
 LIVE_PROJECTS = _latest_wins("live_projects", PROJECTS.fields, [_LAST_UPDATE_ID])
 PAGED_PROJECTS = _latest_wins("paged_projects", RECORD.fields, [Field("page_id", BIGINT), Field("position", INT)])
-METRIC_PROJECTS = _latest_wins("metric_projects", [*map(PROJECTS.field, _METRIC_INPUTS)], [_LAST_UPDATE_ID])
-
-LIVE_METRICS = Table(
-    "live_disaster_metrics",
-    tuple(field for field in FACT_DISASTER_METRICS.fields if field.name not in ("fact_key", "last_updated")),
-    key=FACT_DISASTER_METRICS.key,
-)
 
 
 def upsert_updates(warehouse: Warehouse, updates: DataFrame, target: LiveTable = LIVE_PROJECTS) -> StreamJob:
@@ -55,10 +47,10 @@ def upsert_updates(warehouse: Warehouse, updates: DataFrame, target: LiveTable =
 
 
 def promote_live_projects(warehouse: Warehouse, live: LiveTable = LIVE_PROJECTS) -> None:
-    """Make the live copy the project table, in place of anything loaded since the stream first started."""
+    """Upsert into the project table the rows that the stream has written. Projects from other loads stay."""
     with warehouse.release() as release:
-        live.settle(release)
-        release.branch(PROJECTS, live.table)
+        streamed = release.read(live.table).where(F.isnotnull(_LAST_UPDATE_ID.name))
+        store_projects(release, Batch.inspect(streamed, [_LAST_UPDATE_ID.name]).merge_into(release.read(PROJECTS)))
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, target: LiveTable = PAGED_PROJECTS) -> StreamJob:
@@ -81,28 +73,6 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame, target: LiveTable = PAG
     return StreamJob(warehouse, "ingest_pages", pages, apply_batch)
 
 
-def track_metrics(warehouse: Warehouse, updates: DataFrame, inputs: LiveTable = METRIC_PROJECTS) -> StreamJob:
-    """Keep the figures per disaster and state current while projects are added, repriced and moved.
-
-    A minimum or maximum cannot be taken back when its project changes. So the job keeps the few
-    project columns that it needs, and each batch aggregates the disasters that it touches again.
-    """
-
-    def apply_batch(release: Release, batch: DataFrame) -> None:
-        inputs.apply(release, batch)
-        touched = batch.select("disaster_number").distinct()
-        recomputed = restrict_to(disaster_metrics(inputs.read(release)), touched, "disaster_number")
-        untouched = release.read(LIVE_METRICS).join(touched, "disaster_number", "left_anti")
-        release.replace(LIVE_METRICS, untouched.unionByName(recomputed))
-
-    if not warehouse.snapshot().has(LIVE_METRICS):
-        with warehouse.release() as release:
-            release.branch(inputs.table, PROJECTS)
-            release.replace(LIVE_METRICS, disaster_metrics(release.read(PROJECTS)))
-    rows = updates.withColumnRenamed("update_id", _LAST_UPDATE_ID.name).select(*inputs.table.columns)
-    return StreamJob(warehouse, "track_metrics", rows, apply_batch)
-
-
 def _judged_records(pages: DataFrame) -> DataFrame:
     """Cleaned records and empty pages. Raw text is kept only where it goes to a quarantine."""
     opened = open_pages(pages).withColumn("bad_page", F.when(F.isnotnull("problem"), F.struct(*pages.columns)))

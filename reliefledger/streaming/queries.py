@@ -13,25 +13,25 @@ from reliefledger.sources.landed import (
     read_table,
     stream_table,
 )
-from reliefledger.streaming import bursts, monitors, projects, routing
+from reliefledger.streaming import bursts, metrics, monitors, projects, routing
 
 
 def stream_pages_into_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean landing pages and upsert their records into an empty project table."""
     job = projects.ingest_pages(trial_warehouse(spark), stream_table(spark, data_dir, FEED_PAGES))
-    return projects.PAGED_PROJECTS.read(job.catch_up()).drop("position")
+    return job.catch_up().read(projects.PAGED_PROJECTS.table).drop("position")
 
 
 def stream_upsert_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the project table current from updates that repeat and come out of order."""
     job = projects.upsert_updates(trial_warehouse(spark, data_dir), stream_table(spark, data_dir, PROJECT_UPDATES))
-    return projects.LIVE_PROJECTS.read(job.catch_up())
+    return job.catch_up().read(projects.LIVE_PROJECTS.table)
 
 
 def stream_disaster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the funding per disaster and state live while projects change."""
-    job = projects.track_metrics(trial_warehouse(spark, data_dir), stream_table(spark, data_dir, PROJECT_UPDATES))
-    return job.catch_up().read(projects.LIVE_METRICS)
+    job = metrics.track_metrics(trial_warehouse(spark, data_dir), stream_table(spark, data_dir, PROJECT_UPDATES))
+    return job.catch_up().read(metrics.LIVE_METRICS).drop(*metrics.SUPPORT_COLUMNS)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,30 +43,30 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count revisions by the day they were made, and set the late ones aside."""
     job = routing.route_late_revisions(trial_warehouse(spark), stream_table(spark, data_dir, PROJECT_UPDATES))
-    return routing.REVISION_DAYS.read(job.catch_up())
+    return job.catch_up().read(routing.REVISION_DAYS.table)
 
 
 def stream_large_project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each project that an update lifts above the large-project line."""
     updates = stream_table(spark, data_dir, PROJECT_UPDATES)
     job = routing.alert_on_large_projects(trial_warehouse(spark, data_dir), updates)
-    return routing.LARGE_PROJECT_ALERTS.read(job.catch_up())
+    return job.catch_up().read(routing.LARGE_PROJECT_ALERTS.table)
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the raw records hour by hour for volume and unusable values."""
     job = monitors.monitor_ingest(trial_warehouse(spark), stream_table(spark, data_dir, FEED_RECORDS))
-    return monitors.INGEST_HOURS.read(job.catch_up())
+    return job.catch_up().read(monitors.INGEST_HOURS.table)
 
 
 def stream_regional_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each region's updates over a sliding week."""
     updates, locations = stream_table(spark, data_dir, PROJECT_UPDATES), read_table(spark, data_dir, LOCATION_LIST)
     job = monitors.monitor_regions(trial_warehouse(spark), updates, locations)
-    return monitors.REGIONAL_WEEKS.read(job.catch_up())
+    return job.catch_up().read(monitors.REGIONAL_WEEKS.table)
 
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each disaster's updates into bursts."""
     job = bursts.track_bursts(trial_warehouse(spark), stream_table(spark, data_dir, PROJECT_UPDATES))
-    return bursts.UPDATE_BURSTS.read(job.catch_up())
+    return job.catch_up().read(bursts.UPDATE_BURSTS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reliefledger.functions.money import is_large_project
 from reliefledger.operators.merge import matching_rows
+from reliefledger.operators.skew import restrict_to
 from reliefledger.schemas import BIGINT, DATE, INT, MONEY, PROJECT_KEY, PROJECTS, TIMESTAMP, Field, Table
 from reliefledger.sources.landed import PROJECT_UPDATES
 from reliefledger.storage.warehouse import Release, Warehouse
@@ -118,7 +119,8 @@ def alert_on_large_projects(warehouse: Warehouse, updates: DataFrame) -> StreamJ
     """
 
     def apply_batch(release: Release, batch: DataFrame) -> None:
-        baseline = matching_rows(release.read(ALERT_BASELINE), batch, PROJECT_KEY)
+        nearby = restrict_to(release.read(ALERT_BASELINE), batch, "disaster_number")
+        baseline = matching_rows(nearby, batch, PROJECT_KEY)
         candidates = _combine_alerts(batch).join(baseline, list(PROJECT_KEY), "left")
         stored = F.col("project_amount")
         lifted = candidates.where(stored.isNull() | ~is_large_project(stored))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ class StreamJob:
 
     A batch's changes and its id are published in one release. Spark replays the last batch if it
     stopped before noting it as done, and the id shows that it must not be applied again. The
-    checkpoint lives in the warehouse folder, so the two stay together.
+    checkpoint lives in the warehouse folder, so the two stay together. The table versions that the
+    job itself has superseded are removed once readers have had ``grace`` to finish with them.
     """
 
     warehouse: Warehouse
@@ -29,6 +31,7 @@ class StreamJob:
     rows: DataFrame
     apply_batch: Callable[[Release, DataFrame], object]
     stateful: bool = False
+    grace: timedelta = timedelta(hours=1)
 
     def catch_up(self) -> Snapshot:
         """Process everything that has landed, then stop and return the tables."""
@@ -57,6 +60,7 @@ class StreamJob:
                 with self.warehouse.release() as release:
                     self.apply_batch(release, rows)
                     release.include_batch(self.name, batch_id)
+                self.warehouse.expire(self.grace)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,12 +17,16 @@ def test_a_warehouse_is_built_loaded_and_queried(spark, data_root, tmp_path, cap
         ["stream", "monitor_ingest", *warehouse, *data],
         ["sql", "SELECT sum(records) AS records FROM ingest_hours", *warehouse, "--output", str(tmp_path / "hours")],
         ["query", "size_label_versus_band", *data],
+        ["lay-out", *warehouse],
+        ["lookup", *warehouse, "--declared", "2000-01-01", "2023-12-31", "--output", str(tmp_path / "found")],
         ["retired", *warehouse],
     ]
     assert [cli.main(command) for command in commands] == [0] * len(commands)
 
     landed = spark.read.parquet(f"{tables}/feed_records.parquet").count()
     assert spark.read.parquet(str(tmp_path / "hours")).first().records == landed
+    declared = spark.table("public_assistance_projects").where("year(declaration_date) BETWEEN 2000 AND 2023")
+    assert spark.read.parquet(str(tmp_path / "found")).count() == declared.count() > 0
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("9498", "COMPLETED", "share_of_label", "fact_project_samples/r"))
 

@@ -10,25 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reliefledger.plans.drills import FailingWarehouse
+from reliefledger.plans.facts import disaster_metrics
+from reliefledger.plans.loads import load_updates, merge_updates
 from reliefledger.schemas import PROJECTS
-from reliefledger.sources.landed import FEED_PAGES, FEED_RECORDS, PROJECT_UPDATES, read_table, stream_table
-from reliefledger.streaming import bursts, monitors, projects, routing
-from reliefledger.streaming.jobs import STREAMS, register_live_views
-from reliefledger.streaming.live_table import LiveTable
+from reliefledger.sources.landed import FEED_PAGES, FEED_RECORDS, PROJECT_UPDATES, read_table
+from reliefledger.storage.warehouse import Release
+from reliefledger.streaming import bursts, metrics, monitors, projects, routing
+from reliefledger.streaming.jobs import STREAMS
 from reliefledger.streaming.runner import StreamJob
-from tests.builders import RECEIVED, column, page, project, record, store, update, write_rows
-from tests.comparing import assert_matches_sql, run_duckdb
+from tests.builders import RECEIVED, column, frame, page, project, record, store, update, write_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, run_duckdb
 
 # For each stream: its input, the table that it keeps and the SQL that states the final rows of that table.
 CASES = {
-    "ingest_pages": (FEED_PAGES, projects.PAGED_PROJECTS, "stream_pages_into_projects"),
-    "upsert_updates": (PROJECT_UPDATES, projects.LIVE_PROJECTS, "stream_upsert_projects"),
-    "track_metrics": (PROJECT_UPDATES, projects.LIVE_METRICS, "stream_disaster_metrics"),
+    "ingest_pages": (FEED_PAGES, projects.PAGED_PROJECTS.table, "stream_pages_into_projects"),
+    "upsert_updates": (PROJECT_UPDATES, projects.LIVE_PROJECTS.table, "stream_upsert_projects"),
+    "track_metrics": (PROJECT_UPDATES, metrics.LIVE_METRICS, "stream_disaster_metrics"),
     "drop_redeliveries": (PROJECT_UPDATES, routing.REVISIONS, "stream_drop_redeliveries"),
-    "route_late_revisions": (PROJECT_UPDATES, routing.REVISION_DAYS, "stream_late_revisions"),
-    "alert_on_large_projects": (PROJECT_UPDATES, routing.LARGE_PROJECT_ALERTS, "stream_large_project_alerts"),
-    "monitor_ingest": (FEED_RECORDS, monitors.INGEST_HOURS, "stream_ingest_monitor"),
-    "monitor_regions": (PROJECT_UPDATES, monitors.REGIONAL_WEEKS, "stream_regional_activity"),
+    "route_late_revisions": (PROJECT_UPDATES, routing.REVISION_DAYS.table, "stream_late_revisions"),
+    "alert_on_large_projects": (PROJECT_UPDATES, routing.LARGE_PROJECT_ALERTS.table, "stream_large_project_alerts"),
+    "monitor_ingest": (FEED_RECORDS, monitors.INGEST_HOURS.table, "stream_ingest_monitor"),
+    "monitor_regions": (PROJECT_UPDATES, monitors.REGIONAL_WEEKS.table, "stream_regional_activity"),
     "track_bursts": (PROJECT_UPDATES, bursts.UPDATE_BURSTS, "stream_update_bursts"),
 }
 
@@ -43,9 +45,8 @@ class DyingJob(StreamJob):
 
 def assert_final_table(name, warehouse, data_dir):
     _, table, sql = CASES[name]
-    tables = warehouse.snapshot()
-    result = table.read(tables) if isinstance(table, LiveTable) else tables.read(table)
-    assert_matches_sql(sql, result.drop("position"), data_dir)
+    for result in (warehouse.read(table), warehouse.sql(f"SELECT * FROM {table.name}")):
+        assert_matches_sql(sql, result.drop("position", *metrics.SUPPORT_COLUMNS), data_dir)
 
 
 @pytest.fixture
@@ -68,46 +69,26 @@ def land(tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stop_and_a_replayed_batch_lose_and_double_nothing(stocked, awkward_dir, tmp_path, name):
+def test_plain_reads_show_every_batch_despite_a_stop_and_a_replay(stocked, awkward_dir, tmp_path, name):
     data = tmp_path / "data"
-    shutil.copytree(f"{awkward_dir}/location_list.parquet", data / "location_list.parquet")
     landing = data / f"{CASES[name][0].name}.parquet"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(landing.name))
     landing.mkdir()
     first, second, third = sorted(Path(awkward_dir, landing.name).iterdir())
 
     shutil.copy(first, landing)
     STREAMS[name](stocked, str(data)).catch_up()
+    assert_final_table(name, stocked, data)
     shutil.copy(second, landing)
     with pytest.raises(StreamingQueryException, match="died after publishing"):
         DyingJob(**vars(STREAMS[name](stocked, str(data)))).catch_up()
+    assert_final_table(name, stocked, data)
     shutil.copy(third, landing)
 
     assert STREAMS[name](stocked, str(data)).catch_up().last_batch(name) == 2
     assert_final_table(name, stocked, awkward_dir)
 
 
-@pytest.mark.parametrize(
-    ("name", "job", "live"),
-    [
-        ("upsert_updates", projects.upsert_updates, projects.LIVE_PROJECTS),
-        ("track_metrics", projects.track_metrics, projects.METRIC_PROJECTS),
-        ("track_bursts", bursts.track_bursts, bursts.UPDATE_BURSTS),
-    ],
-)
-def test_a_large_table_collects_changes_instead_of_being_rewritten(spark, stocked, awkward_dir, name, job, live):
-    as_if_large = replace(live, small_bytes=0, max_pending_share=100)
-    tables = job(stocked, stream_table(spark, awkward_dir, PROJECT_UPDATES, max_batch_bytes=1), as_if_large).catch_up()
-    assert len(tables.folders(live.pending)) > 1
-    assert_final_table(name, stocked, awkward_dir)
-    register_live_views(tables)
-    assert spark.table(live.table.name).count() == live.read(tables).count()
-
-    with stocked.release() as release:
-        live.settle(release)
-    assert not release.has(live.pending)
-    assert_final_table(name, stocked, awkward_dir)
-
-
 def test_all_streams_can_share_a_warehouse_at_once(stocked, awkward_dir):
     with ThreadPoolExecutor(len(STREAMS)) as pool:
         list(pool.map(lambda set_up: set_up(stocked, awkward_dir).catch_up(), STREAMS.values()))
@@ -139,7 +120,7 @@ def test_a_late_update_joins_two_bursts(warehouse, land):
     def bursts_after(*minutes):
         rows = [update(minute, minute % 60, received_at=RECEIVED + timedelta(minutes=minute)) for minute in minutes]
         tables = STREAMS["track_bursts"](warehouse, land(PROJECT_UPDATES, rows)).catch_up()
-        return [(row.updates, row.projects) for row in sorted(bursts.UPDATE_BURSTS.read(tables).collect())]
+        return [(row.updates, row.projects) for row in sorted(tables.read(bursts.UPDATE_BURSTS).collect())]
 
     assert bursts_after(-100, -30, 0, 60, 91) == [(1, 1), (2, 2), (1, 1), (1, 1)]
     assert bursts_after(30) == [(1, 1), (4, 2), (1, 1)]
@@ -152,7 +133,7 @@ def test_bad_pages_and_invalid_records_are_quarantined(warehouse, land):
     assert column(tables.read(projects.QUARANTINED_PAGES), "problem", "body") == {"<html>": "bad_json"}
     (rejected,) = tables.read(projects.QUARANTINED_PAGE_RECORDS).collect()
     assert (rejected.position, rejected.project_amount, rejected.reasons) == (1, "1e16", ["amount_overflow"])
-    assert column(projects.PAGED_PROJECTS.read(tables), "project_amount") == {"1": 0}
+    assert column(tables.read(projects.PAGED_PROJECTS.table), "project_amount") == {"1": 0}
 
 
 def test_a_running_stream_moves_a_project_out_of_its_group(warehouse, land):
@@ -162,6 +143,69 @@ def test_a_running_stream_moves_a_project_out_of_its_group(warehouse, land):
         for update_id, state in [(5, "B"), (4, "C")]:
             land(PROJECT_UPDATES, [update(update_id, 1, state_abbreviation=state)])
             query.processAllAvailable()
-            assert column(warehouse.read(projects.LIVE_METRICS), "total_projects", "state_abbreviation") == {"B": 1}
+            assert column(warehouse.read(metrics.LIVE_METRICS), "total_projects", "state_abbreviation") == {"B": 1}
     finally:
         query.stop()
+
+
+def test_promoting_keeps_what_other_loads_added_meanwhile(spark, warehouse, land):
+    store(warehouse, [project("stored", county="Old"), project("streamed", county="Old")])
+    STREAMS["upsert_updates"](warehouse, land(PROJECT_UPDATES, [update(1, "streamed", county="Stream")])).catch_up()
+    loaded = [update(2, "stored", county="Load"), update(3, "loaded", county="Load")]
+    load_updates(warehouse, frame(spark, PROJECT_UPDATES, loaded))
+    projects.promote_live_projects(warehouse)
+    assert column(warehouse.read(PROJECTS), "county") == {"stored": "Load", "streamed": "Stream", "loaded": "Load"}
+
+
+def test_rows_that_a_batch_does_not_touch_are_not_shuffled(spark, warehouse, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    live, plans = projects.LIVE_PROJECTS, []
+    store(warehouse, [project(1), project(2)], live.table)
+    monkeypatch.setattr(Release, "replace", lambda release, table, rows: plans.append(physical_plan(rows)))
+    live.apply(Release(warehouse.snapshot()), frame(spark, live.table, [project(2, last_update_id=1)]))
+    untouched, touched = plans[0].split("\n   +- ")
+    assert "BroadcastHashJoin" in untouched and "hashpartitioning" not in untouched
+    assert touched.index("hashpartitioning") < touched.index("LeftSemi")
+
+
+def test_a_stream_removes_the_versions_that_it_has_superseded(warehouse, land):
+    for number in range(3):
+        job = STREAMS["upsert_updates"](warehouse, land(PROJECT_UPDATES, [update(number, number)]))
+        replace(job, grace=timedelta(0)).catch_up()
+    assert warehouse.retired_folders() == []
+    assert len(warehouse.listing_file("*").matches()) == 1
+    assert warehouse.read(projects.LIVE_PROJECTS.table).count() == 3
+
+
+def test_a_late_update_changes_only_its_own_burst(spark):
+    def at(hour):
+        return RECEIVED + timedelta(hours=hour)
+
+    spans = [(1, 0, 1), (1, 3, 4), (1, 6, 7), (2, 0, 9)]
+    stored = [dict(zip(bursts.UPDATE_BURSTS.columns, (number, at(a), at(b), 9, 5))) for number, a, b in spans]
+    arrivals = frame(spark, PROJECT_UPDATES, [update(1, 1, received_at=at(-0.5)), update(2, 1, received_at=at(20))])
+    changed = bursts.changed_bursts(frame(spark, bursts.UPDATE_BURSTS, stored), arrivals)
+    assert sorted(changed.collect()) == [(1, at(-0.5), at(1), 10, 5, [at(0)]), (1, at(20), at(20), 1, 0, [])]
+
+
+def test_a_group_is_aggregated_again_only_when_it_loses_an_extreme(spark, warehouse, land, monkeypatch):
+    def version(amount, state="A", declared="2020-01-01"):
+        return {"project_amount": amount, "state_abbreviation": state, "declaration_date": declared}
+
+    store(warehouse, [*(project(n, **version(10 * n)) for n in (1, 2, 3, 4)), project(5, **version(5, "B"))])
+    STREAMS["track_metrics"](warehouse, land(PROJECT_UPDATES, []))
+    reread, afresh = [], metrics.aggregate_afresh
+
+    def spying(entries):
+        reread.extend({row.state_abbreviation for row in entries.collect()})
+        return afresh(entries)
+
+    monkeypatch.setattr(metrics, "aggregate_afresh", spying)
+    harmless = [update(1, 1, **version(None)), update(2, 2, **version(20, "B")), update(3, 4, **version(41))]
+    sent = []
+    for batch, expected in [(harmless, []), ([update(4, 4, **version(1))], ["A"])]:
+        sent += batch
+        live = STREAMS["track_metrics"](warehouse, land(PROJECT_UPDATES, batch)).catch_up().read(metrics.LIVE_METRICS)
+        rebuilt = disaster_metrics(merge_updates(warehouse.read(PROJECTS), frame(spark, PROJECT_UPDATES, sent)))
+        assert_same_rows(live.drop(*metrics.SUPPORT_COLUMNS).collect(), rebuilt.collect())
+        assert reread == expected
