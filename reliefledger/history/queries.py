@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reliefledger.history import changes, timeline
+from reliefledger.history.funding_bridge import funding_bridge
 from reliefledger.plans.bootstrap import trial_warehouse
 from reliefledger.sources.landed import PROJECT_UPDATES, STORED_PROJECTS, read_table
 
@@ -24,6 +25,11 @@ def project_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.net_changes(*_projects_and_updates(spark, data_dir))
 
 
+def explain_funding_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each disaster and state's change in funding by new projects, moves, repricing and missing amounts."""
+    return funding_bridge(*_projects_and_updates(spark, data_dir))
+
+
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the projects in which the last arrival would bury a newer revision."""
     return changes.stale_overwrites(*_projects_and_updates(spark, data_dir))

@@ -1,23 +1,35 @@
-"""Rehearsals that show, on real data, that a failed or refused run leaves the warehouse sound."""
+"""Rehearsals that show, on real data, that readers find the warehouse sound, whatever its runs do."""
 
 from __future__ import annotations
 
 from contextlib import suppress
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reliefledger.frames import single_row
 from reliefledger.functions.money import sum_or_zero
+from reliefledger.plans.bootstrap import bootstrap
 from reliefledger.plans.control import ETL_PROCESS
 from reliefledger.plans.etl import control_figures, run_etl, table_figures
 from reliefledger.plans.facts import refresh_facts, write_metrics, write_samples
-from reliefledger.plans.loads import load_updates
-from reliefledger.schemas import BIGINT, FACT_DISASTER_METRICS, FACT_PROJECT_SAMPLES, Table
+from reliefledger.plans.loads import load_updates, replace_projects
+from reliefledger.schemas import (
+    BIGINT,
+    FACT_DISASTER_METRICS,
+    FACT_PROJECT_SAMPLES,
+    MONEY_TOTAL,
+    PROJECTS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from reliefledger.storage.files import OwnFolder
 from reliefledger.storage.warehouse import Warehouse
 
+_FUNDING = {PROJECTS: "project_amount", FACT_DISASTER_METRICS: "total_funding", FACT_PROJECT_SAMPLES: "project_amount"}
+
 
 class InjectedFailure(RuntimeError):
     """The error by which a drill interrupts a job."""
@@ -61,6 +73,47 @@ def refresh_drill(warehouse: Warehouse, updates: DataFrame, run_time: datetime)
     return before.union(_refresh_and_look(warehouse, 2, run_time))
 
 
+def naming_drill(
+    warehouse: Warehouse,
+    database: str,
+    locations: DataFrame,
+    projects: DataFrame,
+    updates: DataFrame,
+    run_time: datetime,
+) -> DataFrame:
+    """Show what a new session finds under the six names, after each of three stages.
+
+    Stage 1 sets the warehouse up. Stage 2 stores the projects and refreshes the facts. Stage 3 merges the updates,
+    refreshes the facts and removes what has been superseded. A refused refresh leaves both facts as they were.
+    """
+    bootstrap(warehouse, locations, run_time, database)
+    seen = _look_by_name(warehouse.spark.newSession(), warehouse.root, 1)
+
+    replace_projects(warehouse, projects)
+    refresh_facts(warehouse, run_time)
+    seen += _look_by_name(warehouse.spark.newSession(), warehouse.root, 2)
+
+    load_updates(warehouse, updates)
+    refresh_facts(warehouse, run_time)
+    warehouse.expire()
+    seen += _look_by_name(warehouse.spark.newSession(), warehouse.root, 3)
+
+    columns = f"stage int, table_name string, column_count int, row_count long, funding {MONEY_TOTAL.simpleString()}"
+    return warehouse.spark.createDataFrame(seen, columns)
+
+
+def _look_by_name(reader: SparkSession, root: str, stage: int) -> list[Row]:
+    """Six rows, fetched at once because the files behind them may be gone later."""
+    Warehouse(reader, root).open_by_name()
+
+    def look(table: Table) -> DataFrame:
+        rows = reader.sql(f"SELECT * FROM {table.name}")
+        funding = sum_or_zero(_FUNDING[table]) if table in _FUNDING else F.lit(None)
+        return rows.agg(F.lit(stage), F.lit(table.name), F.lit(len(rows.columns)), F.count("*"), funding)
+
+    return reduce(DataFrame.union, map(look, WAREHOUSE_TABLES)).collect()
+
+
 def _refresh_and_look(warehouse: Warehouse, refresh_no: int, run_time: datetime) -> DataFrame:
     refresh = refresh_facts(warehouse, run_time)
     tables = warehouse.snapshot()

@@ -1,51 +1,8 @@
-WITH record_texts AS ({{page_record_texts}}),
-cleaned AS ({{cleaned_records}}),
-page_sizes AS (
-    SELECT page_id, run_id, page_offset, len(records) AS size,
-           if(page_id IN (SELECT page_id FROM cleaned WHERE NOT is_valid), 'invalid_record', problem) AS problem
-    FROM ({{opened_pages}})
-),
-page_fields AS (SELECT page_id, list_distinct(flatten(list(json_keys(record)))) AS named FROM record_texts GROUP BY 1),
--- The stored row is turn 0 and supplies every column.
-turns AS (
-    SELECT *, 0 AS turn FROM stored_projects
+WITH turns AS (
+    SELECT *, 0 AS turn, true AS is_whole FROM stored_projects
     UNION ALL BY NAME
-    SELECT *, row_number() OVER (ORDER BY page_id, position) AS turn
-    FROM cleaned JOIN page_fields USING (page_id)
-    WHERE page_id IN (SELECT page_id FROM ({{walked_pages}}) WHERE is_read)
+    SELECT *, row_number() OVER (ORDER BY page_id, position) AS turn FROM ({{loaded_page_records}})
 )
-SELECT disaster_number,
-       last(declaration_date ORDER BY turn) FILTER (turn = 0 OR 'declarationDate' IN named) AS declaration_date,
-       last(incident_type ORDER BY turn) FILTER (turn = 0 OR 'incidentType' IN named) AS incident_type,
-       pw_number,
-       last(application_title ORDER BY turn) FILTER (turn = 0 OR 'applicationTitle' IN named) AS application_title,
-       last(applicant_id ORDER BY turn) FILTER (turn = 0 OR 'applicantId' IN named) AS applicant_id,
-       last(damage_category_code ORDER BY turn) FILTER (turn = 0 OR 'damageCategoryCode' IN named)
-           AS damage_category_code,
-       last(damage_category_descrip ORDER BY turn) FILTER (turn = 0 OR 'damageCategoryDescrip' IN named)
-           AS damage_category_descrip,
-       last(project_status ORDER BY turn) FILTER (turn = 0 OR 'projectStatus' IN named) AS project_status,
-       last(project_process_step ORDER BY turn) FILTER (turn = 0 OR 'projectProcessStep' IN named)
-           AS project_process_step,
-       last(project_size ORDER BY turn) FILTER (turn = 0 OR 'projectSize' IN named) AS project_size,
-       last(county ORDER BY turn) FILTER (turn = 0 OR 'county' IN named) AS county,
-       last(county_code ORDER BY turn) FILTER (turn = 0 OR 'countyCode' IN named) AS county_code,
-       last(state_abbreviation ORDER BY turn) FILTER (turn = 0 OR 'stateAbbreviation' IN named) AS state_abbreviation,
-       last(state_number_code ORDER BY turn) FILTER (turn = 0 OR 'stateNumberCode' IN named) AS state_number_code,
-       last(project_amount ORDER BY turn) FILTER (turn = 0 OR 'projectAmount' IN named) AS project_amount,
-       last(federal_share_obligated ORDER BY turn) FILTER (turn = 0 OR 'federalShareObligated' IN named)
-           AS federal_share_obligated,
-       last(total_obligated ORDER BY turn) FILTER (turn = 0 OR 'totalObligated' IN named) AS total_obligated,
-       last(last_obligation_date ORDER BY turn) FILTER (turn = 0 OR 'lastObligationDate' IN named)
-           AS last_obligation_date,
-       last(first_obligation_date ORDER BY turn) FILTER (turn = 0 OR 'firstObligationDate' IN named)
-           AS first_obligation_date,
-       last(mitigation_amount ORDER BY turn) FILTER (turn = 0 OR 'mitigationAmount' IN named) AS mitigation_amount,
-       last(gm_project_id ORDER BY turn) FILTER (turn = 0 OR 'gmProjectId' IN named) AS gm_project_id,
-       last(gm_applicant_id ORDER BY turn) FILTER (turn = 0 OR 'gmApplicantId' IN named) AS gm_applicant_id,
-       last(last_refresh ORDER BY turn) FILTER (turn = 0 OR 'lastRefresh' IN named) AS last_refresh,
-       last(hash_value ORDER BY turn) FILTER (turn = 0 OR 'hash' IN named) AS hash_value,
-       last(created_at ORDER BY turn) AS created_at,
-       last(updated_at ORDER BY turn) AS updated_at
+SELECT {{last_supplied_fields}}
 FROM turns
 GROUP BY disaster_number, pw_number

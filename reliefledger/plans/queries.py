@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefledger.plans import control, dimensions, drills, etl, exports, facts, incremental, loads, records
-from reliefledger.plans.bootstrap import QUERY_RUN_TIME, bootstrap, describe_tables, trial_warehouse
+from reliefledger.plans import (
+    consolidation,
+    control,
+    dimensions,
+    drills,
+    etl,
+    exports,
+    facts,
+    incremental,
+    loads,
+    lookups,
+    records,
+)
+from reliefledger.plans.bootstrap import QUERY_RUN_TIME, bootstrap, describe_tables, trial_database, trial_warehouse
 from reliefledger.schemas import DIM_LOCATION, ETL_CONTROL, PROJECTS
 from reliefledger.sources import page_runs
 from reliefledger.sources.landed import (
@@ -16,21 +30,32 @@ from reliefledger.sources.landed import (
     read_feed_pages,
     read_feed_records,
     read_table,
+    read_updates,
 )
 from reliefledger.storage.scratch import scratch_folder
 from reliefledger.storage.warehouse import Warehouse
 
 # What a status-and-money delivery carries besides the key.
 FUNDING_COLUMNS = ("project_status", "project_amount", "federal_share_obligated", "total_obligated")
+# The first and last day of the fiscal year 2023.
+LOOKUP_DAYS = (date(2022, 10, 1), date(2023, 9, 30))
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and seed the six tables, and list their sizes."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    bootstrap(warehouse, read_table(spark, data_dir, LOCATION_LIST), QUERY_RUN_TIME)
+    bootstrap(warehouse, read_table(spark, data_dir, LOCATION_LIST), QUERY_RUN_TIME, trial_database())
     return describe_tables(warehouse.snapshot())
 
 
+def open_warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up, fill and update a warehouse, and show each time what a new session finds under the tables' names."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    locations, projects = read_table(spark, data_dir, LOCATION_LIST), read_table(spark, data_dir, STORED_PROJECTS)
+    updates = read_updates(spark, data_dir)
+    return drills.naming_drill(warehouse, trial_database(), locations, projects, updates, QUERY_RUN_TIME)
+
+
 def seed_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the location dimension twice from its list; the second time adds nothing."""
     warehouse = trial_warehouse(spark)
@@ -72,14 +97,32 @@ def load_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_project_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the typed updates, the last arrival winning, and return the project table."""
     warehouse = trial_warehouse(spark, data_dir)
-    loads.load_updates(warehouse, read_table(spark, data_dir, PROJECT_UPDATES))
+    loads.load_updates(warehouse, read_updates(spark, data_dir))
     return warehouse.read(PROJECTS)
 
 
+def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pages, landed records and typed updates by time of arrival, noting which feed last wrote each project."""
+    warehouse = trial_warehouse(spark, data_dir)
+    feeds = (read(spark, data_dir) for read in (read_feed_pages, read_feed_records, read_updates))
+    consolidation.consolidate(warehouse, *feeds)
+    return warehouse.read(consolidation.CONSOLIDATED_PROJECTS)
+
+
+def lookup_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and update the projects, then look up the largest disaster, the largest state and the fiscal year 2023."""
+    warehouse = trial_warehouse(spark)
+    loads.replace_projects(warehouse, read_table(spark, data_dir, STORED_PROJECTS))
+    loads.load_updates(warehouse, read_updates(spark, data_dir))
+    projects = warehouse.read(PROJECTS)
+    disaster, state = (lookups.commonest(projects, name) for name in ("disaster_number", "state_abbreviation"))
+    return lookups.look_up(projects, disaster, state, LOOKUP_DAYS)
+
+
 def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert only the status and money of the typed updates, and return the project table."""
     warehouse = trial_warehouse(spark, data_dir)
-    loads.load_columns(warehouse, read_table(spark, data_dir, PROJECT_UPDATES), FUNDING_COLUMNS, QUERY_RUN_TIME)
+    loads.load_columns(warehouse, read_updates(spark, data_dir), FUNDING_COLUMNS, QUERY_RUN_TIME)
     return warehouse.read(PROJECTS)
 
 
@@ -92,7 +135,8 @@ def insert_new_projects_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only the revisions made since the last run, and show what happened to each project."""
     warehouse = trial_warehouse(spark, data_dir, with_control=True)
-    return incremental.load_since_last_run(warehouse, read_table(spark, data_dir, PROJECT_UPDATES), QUERY_RUN_TIME)
+    updates = read_updates(spark, data_dir)
+    return incremental.load_since_last_run(warehouse, updates, QUERY_RUN_TIME, control.ETL_PROCESS)
 
 
 def fact_disaster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +151,7 @@ def fact_project_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh both facts before and after merging the updates; one overlong description refuses both."""
-    updates = read_table(spark, data_dir, PROJECT_UPDATES)
-    return drills.refresh_drill(trial_warehouse(spark, data_dir), updates, QUERY_RUN_TIME)
+    return drills.refresh_drill(trial_warehouse(spark, data_dir), read_updates(spark, data_dir), QUERY_RUN_TIME)
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefledger.plans.bootstrap import QUERY_RUN_TIME
-from reliefledger.quality import feed, projects, runs
+from reliefledger.plans.bootstrap import QUERY_RUN_TIME, trial_warehouse
+from reliefledger.plans.dimensions import seed_locations
+from reliefledger.plans.loads import load_updates
+from reliefledger.quality import feed, projects, runs, widths
 from reliefledger.sources import page_runs
 from reliefledger.sources.landed import (
     LOCATION_LIST,
     RUN_LOG,
     STORED_PROJECTS,
     read_feed_pages,
-    read_feed_records,
     read_table,
+    read_updates,
+    read_whole_records,
 )
 
 
@@ -34,22 +37,22 @@ def report_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_load_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the landed records against the key, width and range rules without loading them."""
-    return feed.load_violations(read_feed_records(spark, data_dir))
+    return feed.load_violations(read_whole_records(spark, data_dir))
 
 
 def report_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per field the values that cleaning nulls, zeroes or cuts."""
-    return feed.cleaning_losses(read_feed_records(spark, data_dir))
+    return feed.cleaning_losses(read_whole_records(spark, data_dir))
 
 
 def report_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the projects into which cutting long worksheet numbers would merge several."""
-    return feed.key_collisions(read_feed_records(spark, data_dir))
+    return feed.key_collisions(read_whole_records(spark, data_dir))
 
 
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the landed records with the project table, per disaster."""
-    return feed.reconcile(read_feed_records(spark, data_dir), read_table(spark, data_dir, STORED_PROJECTS))
+    return feed.reconcile(read_whole_records(spark, data_dir), read_table(spark, data_dir, STORED_PROJECTS))
 
 
 def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +89,12 @@ def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag projects that cost far more than others of their kind."""
     return projects.costly_outliers(read_table(spark, data_dir, STORED_PROJECTS))
+
+
+def report_width_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the updated projects and the locations as they are, and count the texts that exceed their widths."""
+    warehouse = trial_warehouse(spark, data_dir)
+    load_updates(warehouse, read_updates(spark, data_dir))
+    with warehouse.release() as release:
+        seed_locations(release, read_table(spark, data_dir, LOCATION_LIST))
+    return widths.warehouse_breaches(release, QUERY_RUN_TIME)

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reliefledger.catalog import QUERIES
+from reliefledger.operators.ranking import last_per_key
+from reliefledger.schemas import PROJECT_KEY
 from reliefledger.sql_checks import sql_files
 from tests.comparing import assert_matches_sql, physical_plan
 
@@ -38,3 +40,10 @@ def test_query_matches_its_sql(comparisons, name, tables):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_a_stored_project_has_the_fingerprint_of_the_update_that_it_came_from(spark, awkward_dir, tmp_path):
+    QUERIES["upsert_project_updates"](spark, awkward_dir).write.parquet(str(tmp_path / "stored_projects.parquet"))
+    stored = QUERIES["row_fingerprint"](spark, str(tmp_path))
+    latest = last_per_key(QUERIES["fingerprint_records"](spark, awkward_dir), PROJECT_KEY, ["update_id"])
+    assert set() < set(latest.select(*stored.columns).collect()) <= set(stored.collect())
