@@ -45,29 +45,39 @@ def plan_mix(
     exponential key divided by its quality, and whole documents are taken in key order while that brings the
     sum nearer to the target. So a source misses its target by at most half a document.
 
-    A null or negative size counts as 0. Documents whose quality is null, NaN or not positive come last. Keys
-    depend only on ``seed`` and the id, so reruns agree; which of two rows with the same id, size and quality
-    comes first is left open.
+    Only keys and sizes are sorted. That gives each source a last key, with which a second pass over ``rows``
+    compares, so their other columns are never shuffled unless the sources are too many to broadcast.
+
+    A null or negative size counts as 0. Documents whose quality is null, NaN or not positive come last. Keys depend
+    only on ``seed``, the id and the quality, so reruns agree. Rows that are equal in id (null included), quality and
+    size are taken or left together.
     """
     draw = uniform(F.lit(seed), doc_id)
     usable_quality = F.when((F.col(quality) > 0) & ~F.isnan(quality), F.col(quality))
+    order = {
+        "key": F.coalesce(-F.log(draw) / usable_quality, F.lit(float("inf"))),
+        "draw": draw,
+        "size": F.greatest(size, F.lit(0)).cast("long"),
+    }
     keyed = rows.select(
         F.struct(*columns_except(rows, MIX_COLUMNS)).alias("row"),
         F.col(source).alias("source"),
-        F.greatest(size, F.lit(0)).cast("long").alias("size"),
-        F.coalesce(-F.log(draw) / usable_quality, F.lit(float("inf"))).alias("key"),
-        draw.alias("draw"),
-        F.monotonically_increasing_id().alias("arrival"),
-    )
-    keyed = materialize(keyed, "keyed")
-    targets = source_targets(keyed, weights, scale, max_epochs)
-    summed = running_sums(keyed, ["source"], ["key", "draw", "size", "arrival"], {"reached": F.col("size")})
-
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    is_selected = F.col("reached") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
-    return join_groups(summed, broadcast_if_small(targets, targets.count()), ["source"]).select(
-        "row.*", "source_size", "target", epochs.alias("epochs"), (epochs + is_selected.cast("long")).alias("copies")
+        *(value.alias(name) for name, value in order.items()),
     )
+    keys = materialize(keyed.drop("row"), "keys")
+    targets = source_targets(keys, weights, scale, max_epochs)
+    targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+    source_count = targets.count()
+
+    def with_source(left: DataFrame, per_source: DataFrame) -> DataFrame:
+        return join_groups(left, broadcast_if_small(per_source, source_count), ["source"], "left")
+
+    summed = with_source(running_sums(keys, ["source"], list(order), {"reached": F.col("size")}), targets)
+    selected = summed.where("reached - size / 2 < target - epochs * source_size")
+    cutoffs = selected.groupBy("source").agg(F.max(F.struct(*order)).alias("cutoff"))
+    copies = F.col("epochs") + F.when(F.struct(*order) <= F.col("cutoff"), 1).otherwise(0)
+    planned = with_source(keyed, materialize(with_source(targets, cutoffs), "cutoffs"))
+    return planned.select("row.*", "source_size", "target", "epochs", copies.alias("copies"))
 
 
 def repeat_rows(plan: DataFrame) -> DataFrame:

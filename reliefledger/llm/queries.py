@@ -49,7 +49,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to weights of 3, 1, 2 in turn, for 150 percent of all words and at most two epochs of any."""
     sized = mixing.measure_texts(read_documents(spark, data_dir)).select("doc_id", "source", "size", "quality")
-    plan = mixing.plan_mix(sized, SOURCE_WEIGHTS, scale=MIX_SCALE, max_epochs=MAX_EPOCHS)
+    plan = mixing.plan_mix(materialize(sized, "sizes"), SOURCE_WEIGHTS, scale=MIX_SCALE, max_epochs=MAX_EPOCHS)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "quality", "copies")
 
