@@ -14,7 +14,7 @@ from reliefledger.operators.skew import broadcast_if_small
 from reliefledger.storage.scratch import materialize
 
 SHARD_COLUMNS = ("curve_index", "shard", "slot")
-# The level boundaries of a dimension pass through the driver, so their number is bounded by 2**MAX_BITS.
+# The level boundaries of a dimension are sent to every task, so their number is bounded by 2**MAX_BITS.
 MAX_BITS = 16
 
 
