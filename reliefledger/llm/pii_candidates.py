@@ -50,6 +50,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _NUMBER_RUN = re.compile(r"[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
 # No phone or card number is written in more groups than this.
 _MAX_GROUPS = 6
+_MIN_IBAN_CHARS = 15
 
 # Words that announce each kind, in the order of KINDS, and words that announce harmless codes.
 _CUES = tuple(
@@ -112,8 +113,12 @@ def certain_spans(text: str) -> list[Span]:
 def propose(text: str) -> Iterator[Span]:
     """Candidates, which may overlap: loose matches, and every stretch of digit groups of a fitting length."""
     for kind, hint, pattern in _GENERATORS:
-        if hint.search(text):
-            yield from (Span(match.start(1), kind, match.end(1)) for match in pattern.finditer(text))
+        for match in pattern.finditer(text) if hint.search(text) else ():
+            start, end = match.span(1)
+            yield Span(start, kind, end)
+            if kind == IBAN:
+                # The pattern runs on into any number that follows.
+                yield from (Span(start, kind, gap) for gap in range(start + _MIN_IBAN_CHARS, end) if text[gap] == " ")
     for run in _NUMBER_RUN.finditer(text):
         groups = [group.span() for group in _DIGITS.finditer(text, *run.span())]
         for first, (start, _) in enumerate(groups):
