@@ -50,13 +50,13 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
+def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with null made empty."""
     texts = texts.fill_null("")
     bounds = bounds_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_TEXT)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, side="right") - 1)
+        stop = max(start + 1, np.searchsorted(bounds, bounds[start] + max_bytes, side="right") - 1)
         yield texts[start:stop]
         start = stop
 

@@ -23,6 +23,8 @@ GROUP_BYTES = 8 * 2**20
 
 # A sequence's id is its group's number, followed by this many bits for its number in the group.
 _SEQUENCE_BITS = 24
+# In larger chunks of text, more words are repeats.
+_ENCODED_AT_ONCE = 4 * 2**20
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, token_ids binary"
 _DECREASING = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("draw", "ascending")]
 
@@ -57,7 +59,7 @@ def pack_documents(
         seen = Counter()
         for batch in batches:
             ids = batch["doc_id"]
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _ENCODED_AT_ONCE):
                 documents = [tokens + end for tokens in encoder.encode(chunk)]
                 yield _pieces(ids[: len(chunk)], documents, capacity, seen)
                 ids = ids[len(chunk) :]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefledger.llm import language, mixing, neighbours, packing, pii, quality, sharding, simhash, token_counts, warc
-from reliefledger.llm.encoding import TextEncoder, tokenizer_file
+from reliefledger.llm.encoding import WordEncoder, tokenizer_file
 from reliefledger.llm.pii_examples import planted_examples
 from reliefledger.llm.tables import read_corpus_table, read_documents
 from reliefledger.operators.skew import spread
@@ -75,7 +75,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` under the packing vocabulary, each with its ``token_ids`` and their checksum."""
-    encoder = TextEncoder(tokenizer_file(PACKING_VOCABULARY), by_word=True)
+    encoder = WordEncoder(tokenizer_file(PACKING_VOCABULARY))
     pieces = packing.pack_documents(docs, encoder, end_id=END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("token_ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
 
