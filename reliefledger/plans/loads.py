@@ -82,7 +82,7 @@ class Batch:
         """Count the records in one narrow pass, and refuse them if a key is absent or null."""
         require_columns(records, [*PROJECT_KEY, *order])
         rules = null_rules(RECORD)
-        names = RECORD.columns if ABSENT_FIELDS in records.columns else []
+        names = records.columns if ABSENT_FIELDS in records.columns else []
         figures = records.agg(
             F.count("*").alias("rows"),
             F.array(*(F.max(F.when(F.array_contains(ABSENT_FIELDS, name), name)) for name in names)).alias("absent"),
@@ -99,13 +99,12 @@ class Batch:
         Merged rows lose their audit times, unless there are ``defaults`` for the omitted columns of new rows.
         Every row that is shuffled is dealt back into the table's layout.
         """
-        supplied = {name: ~F.array_contains(ABSENT_FIELDS, name).eqNullSafe(True) for name in self.sometimes_absent}
         return upsert(
             projects,
             blank_audit_columns(self.records) if defaults is None else self.records,
             PROJECT_KEY,
             self.order,
-            supplied_when=supplied,
+            supplied_when=_supplied_unless_absent(self.sometimes_absent),
             defaults=defaults,
             change_count=self.count,
             arrange=lambda rows: lay_out(rows, table),
@@ -137,8 +136,9 @@ def load_landed(warehouse: Warehouse, landed: DataFrame) -> RecordLoad:
 
 
 def merge_updates(projects: DataFrame, updates: DataFrame) -> DataFrame:
-    """What the projects would be after whole typed updates: per project, the highest update_id supplies every field."""
-    return upsert(projects, blank_audit_columns(updates), PROJECT_KEY, ["update_id"])
+    """What the projects would be after ``load_updates``, without counting the updates or laying the result out."""
+    supplied = _supplied_unless_absent(updates.columns if ABSENT_FIELDS in updates.columns else [])
+    return upsert(projects, blank_audit_columns(updates), PROJECT_KEY, ["update_id"], supplied_when=supplied)
 
 
 def load_updates(warehouse: Warehouse, updates: DataFrame) -> UpdateLoad:
@@ -220,6 +220,10 @@ def _cleaned_once(records: DataFrame, label: str) -> Iterator[DataFrame]:
         yield written
 
 
+def _supplied_unless_absent(names: Sequence[str]) -> dict[str, Column]:
+    return {name: ~F.array_contains(ABSENT_FIELDS, name).eqNullSafe(True) for name in names}
+
+
 def _load_typed(warehouse: Warehouse, updates: DataFrame, defaults: Mapping[str, Column] | None = None) -> UpdateLoad:
     batch = Batch.inspect(updates, ["update_id"])
     with warehouse.release() as release:

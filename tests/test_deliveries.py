@@ -27,7 +27,8 @@ def deliver(tmp_path):
     def add(table, rows, *without):
         folder = tmp_path / f"{table.name}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(table, rows).drop_columns(without), folder / f"{len(list(folder.iterdir()))}.parquet")
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(table, rows).drop_columns(without), file)
         return str(tmp_path)
 
     return add
@@ -67,6 +68,8 @@ def test_each_file_of_updates_supplies_only_its_own_columns(spark, warehouse, de
     cli.main(["load", "updates", "--warehouse", warehouse.root, "--data", data])
     expected = {"1": (7, "Second", None), "2": (5, None, DECLARED), "3": (None, "Old", None)}
     assert shown(warehouse.read(PROJECTS)) == expected
+    assert column(QUERIES["upsert_supplied_columns"](spark, data), "project_amount") == {"1": 7, "2": 5, "3": None}
+    assert QUERIES["incremental_metrics_refresh"](spark, data).first().total_funding == 12
 
 
 def test_a_field_that_one_feed_lacks_keeps_the_value_from_another(spark, deliver):

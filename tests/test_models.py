@@ -38,7 +38,8 @@ def logs(amounts):
 
 def with_stray_codes(projects):
     stray = "concat('stray', disaster_number, '/', pw_number)"
-    return projects.withColumn("damage_category_code", F.expr(f"IF(hash({stray}) % 5 = 0, {stray}, damage_category_code)"))
+    code = F.expr(f"IF(hash({stray}) % 5 = 0, {stray}, damage_category_code)")
+    return projects.withColumn("damage_category_code", code)
 
 
 def assert_same_predictions(model, projects, altered, name):
@@ -111,7 +112,8 @@ def test_thousands_of_stray_codes_cost_no_row_and_little_accuracy(projects):
 def test_the_rarest_of_very_many_words_still_counts(spark):
     common = [project(n, application_title=" ".join(map(str, range(70_000))), damage_category_code="A") for n in "abc"]
     rare = [project("d", disaster, application_title="rare", damage_category_code="B") for disaster in (1, 5)]
-    assert predict_categories(frame(spark, PROJECTS, common + rare)).where("role = 'test'").first().predicted_code == "B"
+    scored = predict_categories(frame(spark, PROJECTS, common + rare))
+    assert scored.where("role = 'test'").first().predicted_code == "B"
 
 
 def test_a_fit_that_does_not_converge_is_an_error(projects, monkeypatch):
