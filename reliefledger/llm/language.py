@@ -23,7 +23,8 @@ from reliefledger.operators.skew import spread
 UNDETERMINED = "und"
 
 ORDER = 4
-# The models are fitted on at most about this much labelled text, which also bounds their size.
+# The models are fitted on at most this many labelled rows and about this much text, which also bounds their size.
+MAX_TRAINING_ROWS = 50_000
 MAX_TRAINING_BYTES = 8 * 2**20
 # The share of that text on which models fitted to the rest are calibrated.
 CALIBRATION_SHARE = 0.2
@@ -140,6 +141,7 @@ def train_identifier(
     labelled: DataFrame,
     *,
     order: int = ORDER,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     max_training_bytes: int = MAX_TRAINING_BYTES,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
     text: str = "text",
@@ -150,8 +152,8 @@ def train_identifier(
     Rows without a language or a letter teach nothing, and a repeated text counts once.
     """
     lettered = labelled.where(F.col(text).rlike(r"\p{L}"))
-    sample = spread(training_sample(lettered, text, F.col(lang).cast("string"), max_training_bytes))
-    sample = sample.withColumn("held_back", F.col("draw") < CALIBRATION_SHARE)
+    sample = training_sample(lettered, text, F.col(lang).cast("string"), max_training_bytes, max_training_rows)
+    sample = spread(sample).withColumn("held_back", F.col("draw") < CALIBRATION_SHARE)
     counts = _count_grams(sample, order)
     trial = _estimate(counts.filter(pc.field("fitting") > 0), "fitting", order)
     limits, temperature = _calibrate(trial, sample.where("held_back"), false_rejection_rate)

@@ -101,7 +101,7 @@ _HARMLESS = (
 
 def planted_examples(docs: DataFrame, count: int = EXAMPLES, seed: int = 0, text: str = "text") -> DataFrame:
     """About ``count`` rows of (text, spans), the same in every run. A corpus without words gives bare values."""
-    contexts = training_sample(docs, text, F.lit(0), MAX_CONTEXT_BYTES).select("text")
+    contexts = training_sample(docs, text, F.lit(0), MAX_CONTEXT_BYTES, count).select("text")
     contexts = contexts.union(text_rows(docs.sparkSession, "text", [""]))
     per_context = math.ceil(count / contexts.count())
     schema = arrow_schema(EXAMPLE_COLUMNS)

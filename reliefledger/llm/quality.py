@@ -106,7 +106,7 @@ def train_quality_model(
         lists = {name: np.split(getattr(features, name), features.bounds[1:-1]) for name in ("slots", "values")}
         return _apply_rules(chunk, words) | lists
 
-    sample = training_sample(examples, "text", "label", max_training_bytes)
+    sample = training_sample(examples, "text", "label", max_training_bytes, max_training_rows)
     described = annotate(sample, "text", measure, "base_failed boolean, slots array<int>, values array<float>")
     rows = described.where("NOT base_failed").drop("text").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("draw", "ascending")])

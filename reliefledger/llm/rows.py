@@ -37,12 +37,14 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sum
     return SplitWindow.fit(rows, keys, order, hot).apply(rows, sums=sums)
 
 
-def training_sample(rows: DataFrame, text: Column | str, label: Column | str, max_bytes: int) -> DataFrame:
+def training_sample(
+    rows: DataFrame, text: Column | str, label: Column | str, max_bytes: int, max_rows: int
+) -> DataFrame:
     """A written sample of distinct, whole texts as (text, label, draw, weight), the same in every run.
 
-    The labels share ``max_bytes`` equally, and each may run over by its last text. ``draw`` is a uniform
-    number for splitting the sample, and ``weight`` the number of input rows that a text stands for. Rows
-    without a text or a label are left out.
+    The labels share ``max_bytes`` equally, and each may run over by its last text. However many labels there are,
+    the sample has at most ``max_rows``. ``draw`` is a uniform number for splitting it, and ``weight`` the number of
+    input rows that a text stands for. Rows without a text or a label are left out.
     """
     examples = rows.select(text, label).toDF("text", "label").dropna()
     ranked = examples.withColumns({"rank": uniform("text"), "size": F.octet_length("text") + _BYTES_PER_EXAMPLE})
@@ -59,7 +61,8 @@ def training_sample(rows: DataFrame, text: Column | str, label: Column | str, ma
     )
     per_label = Window.partitionBy("label")
     so_far = per_label.orderBy("rank", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chosen = thinned.withColumn("before", F.sum("size").over(so_far) - F.col("size")).where(F.col("before") < share)
+    queued = thinned.withColumn("before", F.sum("size").over(so_far) - F.col("size"))
+    chosen = queued.where(F.col("before") < share).orderBy("before", "rank", "label").limit(max_rows)
     weight = F.col("rows") / F.count("*").over(per_label)
     draw = uniform(F.lit("draw"), "text")
     return materialize(chosen.select("text", "label", draw.alias("draw"), weight.alias("weight")), "sample")

@@ -49,9 +49,10 @@ def test_a_training_sample_is_bounded_balanced_and_independent_of_the_layout(spa
     rows = [document(number, prose(number, 30), "common") for number in range(1500)]
     rows += [document(-1, "much copied", "common")] * 700 + [document(-2, prose("rare", 9000), "rare")]
     docs = frame(spark, [*rows, document(-3, None, "textless"), document(-4, "unlabelled", None)])
-    sample = training_sample(docs, "text", "lang", 40_000)
+    sample = training_sample(docs, "text", "lang", 40_000, 1000)
     sizes = {row.label: row for row in sample.groupBy("label").agg(F.sum(F.length("text")), F.sum("weight")).collect()}
     assert set(sizes) == {"common", "rare"}
     assert 10_000 < sizes["common"][1] < 20_000
     assert round(sizes["common"][2]) == 2200
-    assert sorted(training_sample(docs.repartition(5), "text", "lang", 40_000).collect()) == sorted(sample.collect())
+    assert set(training_sample(docs.repartition(5), "text", "lang", 40_000, 1000).collect()) == set(sample.collect())
+    assert training_sample(docs, "text", "doc_id", 40_000, 1000).count() == 1000
