@@ -116,9 +116,10 @@ def train_quality_model(
 
 def ngram_features(texts: pa.Array, words: Words) -> SparseRows:
     """Each text's hashed words, word pairs and character trigrams, as the square roots of their frequencies."""
+    narrow = np.min_scalar_type(len(texts) << FEATURE_BITS)
 
     def keys(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        return owners << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+        return owners.astype(narrow) << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).astype(narrow)
 
     distinct = words.distinct.to_numpy(zero_copy_only=False)
     hashes, owners = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.ids], words.owners
@@ -127,8 +128,7 @@ def ngram_features(texts: pa.Array, words: Words) -> SparseRows:
     for grams, bounds in character_grams(texts, CHARACTER_ORDER):
         found.append(keys(np.repeat(np.arange(len(texts)), np.diff(bounds)), gram_hashes(grams)))
 
-    narrowest = np.min_scalar_type(len(texts) << FEATURE_BITS)
-    present, counts = np.unique(np.concatenate(found, dtype=narrowest, casting="unsafe"), return_counts=True)
+    present, counts = np.unique(np.concatenate(found), return_counts=True)
     present = present.astype(np.int64)
     bounds = np.searchsorted(present, np.arange(len(texts) + 1) << FEATURE_BITS)
     values = np.sqrt(counts / np.repeat(run_sums(counts, bounds), np.diff(bounds)))

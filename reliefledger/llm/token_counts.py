@@ -21,7 +21,7 @@ from reliefledger.llm.batches import Words, annotate
 WORD_START = "▁"
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie once it has this many nodes. That costs time and changes no count.
+# A task starts a new trie once it has this many nodes, even inside a word. That costs time and changes no count.
 MAX_TRIE_NODES = 2**20
 
 _CODE_POINT_BITS = 21
@@ -69,8 +69,10 @@ class ForwardTrie:
         # Every ending of a piece is listed, so a search backwards from a node stops as soon as nothing can match.
         self._endings = {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))} | dict(scores)
         self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self._longest = max(map(len, scores), default=1)
         self._max_nodes = max_nodes
-        self._clear()
+        self._children: dict[int, int] = {}
+        self._scores, self._counts = array("d", [0.0]), array("q", [0])
 
     def __len__(self) -> int:
         """The number of prefixes that have been scored."""
@@ -78,20 +80,19 @@ class ForwardTrie:
 
     def insert(self, pre_token: str) -> tuple[float, int]:
         """The score and count stored at the pre-token's terminal node. Only new prefixes are computed."""
-        if len(self) > self._max_nodes:
-            self._clear()
         children, node, path = self._children, 0, []
-        for character in pre_token:
+        for end, code in enumerate(map(ord, pre_token), 1):
             path.append(node)
-            edge = node << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
+            node = children.get(node << _CODE_POINT_BITS | code)
             if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
+                if len(children) >= self._max_nodes:
+                    path = self._start_afresh(path[-self._longest :])
+                node = children[path[-1] << _CODE_POINT_BITS | code] = self._add_node(pre_token, end, path)
         return self._scores[node], self._counts[node]
 
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that is one character longer than the last of ``path``, the nodes from the root down."""
-        endings, scores, counts, end = self._endings, self._scores, self._counts, len(path)
+    def _add_node(self, pre_token: str, end: int, path: list[int]) -> int:
+        """Score the first ``end`` characters. ``path`` ends with the nodes of the shorter prefixes."""
+        endings, scores, counts = self._endings, self._scores, self._counts
         best, fewest = -math.inf, 0
         if endings.get(pre_token[end - 1], best) == best:
             best, fewest = scores[path[-1]] + self._unknown, counts[path[-1]] + len(pre_token[end - 1].encode())
@@ -99,7 +100,7 @@ class ForwardTrie:
             piece_score = endings.get(pre_token[start:end])
             if piece_score is None:
                 break
-            before = path[start]
+            before = path[start - end]
             score = scores[before] + piece_score
             if score > best or (score == best and counts[before] + 1 < fewest):
                 best, fewest = score, counts[before] + 1
@@ -107,6 +108,9 @@ class ForwardTrie:
         counts.append(fewest)
         return len(scores) - 1
 
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
+    def _start_afresh(self, needed: list[int]) -> list[int]:
+        """Forget all but the root and the nodes at which a piece can still start, and return their new numbers."""
+        self._children.clear()
+        self._scores = array("d", (self._scores[node] for node in [0, *needed]))
+        self._counts = array("q", (self._counts[node] for node in [0, *needed]))
+        return list(range(1, len(needed) + 1))

@@ -54,6 +54,7 @@ def test_the_trie_finds_the_best_of_all_segmentations(pieces, words, max_nodes):
     trie = ForwardTrie(pieces, max_nodes)
     for word in words:
         assert trie.insert(word) == max(segmentations(word, pieces), key=lambda cut: (cut[0], -cut[1]))
+        assert len(trie) <= max_nodes
 
 
 def test_a_shared_prefix_is_scored_once():
