@@ -132,6 +132,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text: st
     ``lang_pred`` is the nearest learned language, the first by name on a tie. ``score`` is the chance that it is
     the right one among those learned, and ``rejected`` says that the text is probably in none of them. A text
     that is null or has no letter is ``und`` and rejected, with score 0; so is every text if nothing was learned.
+
+    All characters of a long text count. Every row stays, also a repeated one, and columns that already have one of
+    the four names are replaced. An empty table stays empty.
     """
     columns = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return annotate(docs, text, identifier.judge, columns)

@@ -50,7 +50,8 @@ def plan_mix(
 
     A null or negative size counts as 0. Documents whose quality is null, NaN or not positive come last. Keys depend
     only on ``seed``, the id and the quality, so reruns agree. Rows that are equal in id (null included), quality and
-    size are taken or left together.
+    size are taken or left together. Columns that are named like ``MIX_COLUMNS`` are replaced, and an empty table
+    stays empty.
     """
     draw = uniform(F.lit(seed), doc_id)
     usable_quality = F.when((F.col(quality) > 0) & ~F.isnan(quality), F.col(quality))

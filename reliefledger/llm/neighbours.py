@@ -59,7 +59,8 @@ def nearest_neighbours(
     Every row is indexed, and ``score`` is the exact cosine in double precision. A row with the query's own id is
     no candidate. Rows without an id, and vectors that are null, zero or hold a null or non-finite component, take
     no part. A repeated row counts once, and different vectors under one id all stand for that id. A shorter vector
-    counts as padded with zeros.
+    counts as padded with zeros. Other columns are ignored. With fewer than ``k`` candidates a query gets them all,
+    so an empty table gives no rows.
     """
     rows, asked = (materialize(_usable(table, vec_id, vector), "vectors") for table in (vectors, queries))
     width = rows.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1

@@ -48,6 +48,7 @@ def pack_documents(
 
     Pieces are dealt into groups by a seeded hash and each group is packed on its own, equal lengths in order
     of id. Reruns agree. Repeated rows are each packed, and are dealt apart like the pieces of a long text.
+    A null id stays null, other columns are ignored, and an empty table gives no pieces.
     """
     texts = docs.select(doc_id, text).toDF("doc_id", "text")
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()

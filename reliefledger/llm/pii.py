@@ -63,7 +63,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 
     ``certain`` spans are those of ``certain_spans``; they always stay, even where two kinds overlap. The model
     adds spans that cut into none of those, and of overlapping ones the most probable. A null or empty text
-    has no spans. Nothing is shuffled.
+    has no spans, and a long one is searched to its end. Every row stays, also a repeated one; a column that is
+    already called ``spans`` is replaced. Nothing is shuffled, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> dict[str, list]:
@@ -76,10 +77,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     return annotate(docs, text, measure, f"spans array<{span_type}>")
 
 
-def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
+def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text", length: str | None = None) -> DataFrame:
     """The same rows and columns, with each span of ``find_personal_data`` replaced by a tag such as ``[EMAIL]``.
 
-    Overlapping spans become one tag, that of the first. A text without spans, null included, stays as it is.
+    Overlapping spans become one tag, that of the first. A changed text gets its new number of code points in the
+    column ``length``, if one is named. A row without spans, one with a null text included, stays exactly as it is.
     """
 
     def measure(texts: pa.Array) -> dict[str, list]:
@@ -88,6 +90,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text")
 
     rows = annotate(docs.select(F.struct("*").alias("row")), F.col("row")[text], measure, "redacted string")
     row = F.col("row").withField(text, F.coalesce("redacted", F.col("row")[text]))
+    if length:
+        row = row.withField(length, F.coalesce(F.length("redacted"), F.col("row")[length]))
     return rows.select(row.alias("row")).select("row.*")
 
 

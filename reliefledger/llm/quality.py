@@ -58,7 +58,9 @@ def judge_quality(
     in a window of 8 which occurs twice or more. A text is ``base_failed``, and never kept, if it has under 20
     words or over 30 percent of them repeat; so are null and empty texts, whose figures are 0.
 
-    Without a model the probability is null and the rules alone decide.
+    Without a model the probability is null and the rules alone decide. Long texts are judged whole, and a
+    probability right at the limit keeps. Every row stays, also a repeated one, and columns that already have one
+    of the new names are replaced. An empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> dict[str, Sequence]:

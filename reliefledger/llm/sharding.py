@@ -35,7 +35,8 @@ def assign_shards(
     differ from the mean by less than the largest row instead.
 
     A cell that holds many rows simply spans several shards. Rows that tie in everything get neighbouring
-    slots in either order. With fewer rows than shards, some shards stay empty.
+    slots in either order. With fewer rows than shards, some shards stay empty, and an empty table stays so.
+    All other columns are kept, except any that already has one of the three names.
     """
     if shards < 1 or not dimensions or not 1 <= bits <= min(MAX_BITS, 63 // len(dimensions)):
         raise ValueError(f"Sharding needs a shard, a dimension, and 1 to {MAX_BITS} bits each but at most 63 in all")

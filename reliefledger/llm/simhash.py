@@ -61,6 +61,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits. Of all rows reachable over links, ``group`` is
     the least fingerprint and ``component_id`` the least id, which is null only if none of them has one. Texts
     without words have fingerprint 0 and link like any other. ``text_hash`` tells apart rows that share an id.
+    All shingles of a long text vote. A repeated row repeats in the result, other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def measure(texts: pa.Array) -> dict[str, list[int]]:
@@ -79,7 +81,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", **settings: int) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: one with the least id, where null comes last."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with the columns of ``docs``.
+
+    It has the group's least id, where null comes last. Among rows that share it, a hash of the text decides.
+    """
     groups = near_duplicate_groups(docs, text=text, doc_id=doc_id, **settings)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = firsts.groupBy("group").agg(F.min(_identity("doc_id", "text_hash")).alias("identity"))

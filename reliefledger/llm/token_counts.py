@@ -35,6 +35,9 @@ def count_tokens(
     ``scores`` are the log-probabilities of the pieces. A pre-token is ``WORD_START`` and a run between ASCII white
     space, not normalised. A character that is no piece falls back to its UTF-8 bytes, each a token. Of equally
     probable segmentations the shortest counts. A null or blank text has 0 in all three columns.
+
+    Long texts and long words are counted whole. Every row stays, also a repeated one, and columns that already
+    have one of the three names are replaced. An empty table stays empty.
     """
     trie = ForwardTrie(scores, max_trie_nodes)
 

@@ -87,7 +87,8 @@ def write_archives(
     The payload is the html in UTF-8, with null as empty. Of pages with equal payloads of ``min_revisit_bytes`` or
     more, that with the largest id is the response and the others revisit it. A null id is the smallest, and a
     repeated row gives a repeated record. Record ids are ``urn:page:<id>:<SHA-1>``. A missing url is written as
-    ``about:blank``, and white space and control characters in one are percent-encoded.
+    ``about:blank``, and white space and control characters in one are percent-encoded. A long page is written
+    whole, other columns are ignored, and an empty table gives a folder without records.
     """
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
