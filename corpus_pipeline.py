@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and set ``n_chars`` to the new length. Every row stays, a null text as null."""
+    """Replace personal data by tags and update ``n_chars``. Other rows, null and repeated ones too, stay unchanged."""
     model = pii.train_span_model(planted_examples(docs))
-    return pii.redact_personal_data(spread(docs), model).withColumn("n_chars", F.length("text").cast("long"))
+    return pii.redact_personal_data(spread(docs), model, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
