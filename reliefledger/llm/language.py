@@ -119,7 +119,7 @@ class LanguageIdentifier:
             bits = self.bits(known)
             best = bits.argmin(axis=1)
             names[is_known] = np.array(self.languages, object)[best]
-            score[is_known] = np.exp2(_log_posterior(bits, self.temperature).max(axis=1))
+            score[is_known] = _posterior(bits, self.temperature).max(axis=1)
             entropy[is_known] = bits.min(axis=1) / pc.utf8_length(known).to_numpy()
             rejected[is_known] = entropy[is_known] > self.limits[best]
         entropy = pa.array(entropy, mask=~is_known)
@@ -196,7 +196,7 @@ def _estimate(counts: pa.Table, column: str, order: int) -> LanguageIdentifier:
 
 
 def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float) -> tuple[dict, float]:
-    """Each language's limit, as a quantile of its unseen texts, and the temperature with the least log loss."""
+    """Each language's limit, as a quantile of its unseen texts, and the temperature with the least squared error."""
     starts = accumulate(_EXCERPT_WORDS, initial=(F.size("words") / 2).cast("int") + 1)
     short = [F.array_join(F.slice("words", start, length), " ") for start, length in zip(starts, _EXCERPT_WORDS)]
     parts = F.posexplode(F.array_remove(F.array("text", *short), "")).alias("part", "text")
@@ -210,16 +210,18 @@ def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, false_rejection_rat
 
     bits, truth = np.array(rows["bits"].to_pylist()), pc.index_in(rows["label"], languages).to_numpy()
     own = np.arange(len(rows)), truth
-    losses = [-_log_posterior(bits, temperature)[own].mean() for temperature in _TEMPERATURES]
+    # Unlike the log loss, this one is bounded, so a few long texts with wrong labels cannot sway it.
+    is_own = truth[:, None] == np.arange(len(languages))
+    losses = [np.square(_posterior(bits, temperature) - is_own).sum() for temperature in _TEMPERATURES]
     entropy, is_whole = bits[own] / rows["chars"].to_numpy(), rows["part"].to_numpy() == 0
     entropies = {trial.languages[column]: entropy[is_whole & (truth == column)] for column in np.unique(truth)}
     limits = {name: np.quantile(seen, 1 - false_rejection_rate, method="higher") for name, seen in entropies.items()}
     return limits, float(_TEMPERATURES[np.argmin(losses)])
 
 
-def _log_posterior(bits: np.ndarray, temperature: float) -> np.ndarray:
-    evidence = (bits.min(axis=1, keepdims=True) - bits) / temperature
-    return evidence - np.log2(np.exp2(evidence).sum(axis=1, keepdims=True))
+def _posterior(bits: np.ndarray, temperature: float) -> np.ndarray:
+    odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / temperature)
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _distinct_rows(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
