@@ -39,8 +39,8 @@ def cast_to_schema(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def lay_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Deal rows out in ranges of the table's ``cluster_by``. As that ends in a key, a hot value spans many ranges."""
-    return rows.repartitionByRange(*map(F.expr, table.cluster_by)) if table.cluster_by else rows
+    """Deal rows out in ranges of the table's ``cluster_by``, each in key order. A hot value spans many ranges."""
+    return rows.repartitionByRange(*map(F.expr, table.cluster_by or table.key)).sortWithinPartitions(*table.key)
 
 
 def column_defaults(table: Table, run_time: datetime) -> dict[str, Column]:

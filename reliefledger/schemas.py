@@ -116,7 +116,6 @@ PROJECTS = Table(
     "public_assistance_projects",
     (*RECORD.fields, *(Field(name, TIMESTAMP, default=RUN_TIME) for name in AUDIT_COLUMNS)),
     key=PROJECT_KEY,
-    sort_by=("disaster_number",),
     cluster_by=("year(declaration_date)", "state_abbreviation", *PROJECT_KEY),
 )
 
