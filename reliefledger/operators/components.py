@@ -9,17 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.operators.skew import HotKeys, with_group_aggregates
+from reliefledger.operators.skew import MIN_HOT_ROWS, HotKeys, with_group_aggregates
 from reliefledger.storage.scratch import materialize
 
 
-def component_roots(pairs: DataFrame, left: str, right: str) -> DataFrame:
+def component_roots(pairs: DataFrame, left: str, right: str, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """(node, root) for every linked node other than the least of its component, which is the root."""
     linked = pairs.where(F.col(left) != F.col(right))
     links = _settle(linked.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other")))
     while not _are_stars(links):
         # The large-star step gives no node more lesser neighbours than it had, so one count serves both steps.
-        hot = HotKeys.find(_both_ways(links), ["node"])
+        hot = HotKeys.find(_both_ways(links), ["node"], min_hot_rows)
         links = _settle(_small_star(_large_star(links, hot), hot))
     return links.withColumnRenamed("other", "root")
 
