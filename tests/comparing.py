@@ -10,16 +10,6 @@ import duckdb
 from reliefledger.schemas import MONEY, RECORD
 from reliefledger.sql_checks import check_sql
 
-INPUT_TABLES = (
-    "stored_projects",
-    "feed_pages",
-    "feed_records",
-    "project_updates",
-    "run_log",
-    "etl_control",
-    "location_list",
-)
-
 # Columns whose values are free within limits, and which other tests therefore check.
 OPEN_COLUMNS = {
     "fact_disaster_metrics": ["fact_key"],
@@ -36,9 +26,9 @@ def connect(data_dir):
     """An in-process DuckDB connection with a view of each input table in a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
