@@ -3,7 +3,8 @@
 import pytest
 
 from reliefledger.catalog import QUERIES
-from tests.comparing import INPUT_TABLES, assert_matches_sql, connect
+from tests.awkward_tables import TABLES
+from tests.comparing import assert_matches_sql, connect
 
 # A third of the projects are one claim, of the updates one project, of the pages one run and of the runs one process.
 SKEWED = {
@@ -41,7 +42,7 @@ SKEWED = {
 def skewed_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("skewed")
     with connect(data_root / "sf0.1") as connection:
-        for name in INPUT_TABLES:
+        for name in (table.name for table in TABLES):
             connection.execute(f"COPY ({SKEWED.get(name, f'FROM {name}')}) TO '{folder}/{name}.parquet'")
     return str(folder)
 
