@@ -79,7 +79,7 @@ class Batch:
 
     @classmethod
     def inspect(cls, records: DataFrame, order: Sequence[str]) -> Batch:
-        """Count the records in one narrow pass, and refuse them if a key is absent or null."""
+        """Count the records in one pass, and refuse them if a key is absent or null."""
         require_columns(records, [*PROJECT_KEY, *order])
         rules = null_rules(RECORD)
         names = records.columns if ABSENT_FIELDS in records.columns else []

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from reliefledger.operators.conform import with_all_fields
-from reliefledger.operators.skew import broadcast_if_small, spread
+from reliefledger.operators.skew import spread
 from reliefledger.schemas import (
     ABSENT_FIELDS,
     BIGINT,
     INT,
+    MONEY,
     PROJECTS,
     RECORD,
     STORED_NAMES,
@@ -21,7 +24,6 @@ from reliefledger.schemas import (
     Table,
 )
 from reliefledger.storage.files import ClusterPath
-from reliefledger.storage.scratch import materialize
 
 # An export of the project table, from which a warehouse can start.
 STORED_PROJECTS = Table("stored_projects", PROJECTS.fields, key=PROJECTS.key)
@@ -82,6 +84,13 @@ LOCATION_LIST = Table(
 # A stream that starts on a backlog works it off in batches of about this size.
 MAX_BATCH_BYTES = 64 * 2**30
 
+# For each type of field, a type to read it as and a value of that type that cannot be a real one.
+_STAND_INS = {
+    TEXT: (TEXT, f"'{uuid.uuid4()}'"),
+    MONEY: (DecimalType(19, 2), "CAST(1e16 AS DECIMAL(19, 2))"),
+    TIMESTAMP: (TIMESTAMP, "TIMESTAMP_NTZ '+290000-01-01 00:00:00'"),
+}
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
@@ -99,21 +108,27 @@ def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The columns that the files have, so that a merge can tell an absent field from a null one.
 
-    Declared columns get their declared types, and unknown ones are kept so that a load can report them. If only
-    some files lack a column, each row says in ``ABSENT_FIELDS`` what its own file lacks.
+    Declared columns get their declared types, and unknown ones are kept so that a load can report them. The files
+    of a folder may differ, so its rows also say in ``ABSENT_FIELDS`` what their own file lacks, if anything. That
+    takes no second scan: Spark fills a column that a file lacks with a default, here one that no file can hold.
     """
     path = table_path(data_dir, table)
     found = spark.read.parquet(path, mergeSchema=True).schema
     declared = [field for field in table.schema if field.name in found.names]
     unknown = [field for field in found if field.name not in table.columns]
-    rows = spark.read.schema(StructType([*declared, *unknown])).parquet(path)
-    if not declared or ClusterPath(spark, path).is_file():
-        return rows
-    partial = materialize(_partial_files(spark, path, declared), "partial-files")
-    if not (count := partial.count()):
-        return rows
-    located = rows.withColumn("_file", F.col("_metadata.file_path"))
-    return located.join(broadcast_if_small(partial, count), "_file", "left").drop("_file")
+    if ClusterPath(spark, path).is_file():
+        return spark.read.schema(StructType([*declared, *unknown])).parquet(path)
+
+    schema, values, absent = [], {}, []
+    for field in declared:
+        wide_type, stand_in = _STAND_INS.get(field.dataType, (field.dataType, None))
+        schema.append(StructField(field.name, wide_type, metadata={"EXISTS_DEFAULT": stand_in} if stand_in else {}))
+        if stand_in:
+            values[field.name] = F.expr(f"nullif({field.name}, {stand_in})").cast(field.dataType)
+            absent.append(f"IF({field.name} = {stand_in}, '{STORED_NAMES.get(field.name, field.name)}', NULL)")
+    names = F.split(F.nullif(F.concat_ws(",", *map(F.expr, absent)), F.lit("")), ",")
+    rows = spark.read.schema(StructType([*schema, *unknown])).parquet(path)
+    return rows.withColumns({**values, ABSENT_FIELDS: names})
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,24 +155,3 @@ def stream_table(
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
-
-
-def _partial_files(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
-    """(_file, ABSENT_FIELDS) for the files that lack some of the fields. Tasks find that out, from each first row.
-
-    Spark fills a column that a file lacks with the column's default. So a value that is null without a default,
-    and not with one, is absent.
-    """
-
-    def with_default(field: StructField) -> StructField:
-        default = f"CAST('2000' AS {field.dataType.simpleString()})"
-        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
-
-    def first_rows(schema: list[StructField], name: str) -> DataFrame:
-        nulls = F.array(*(F.when(F.isnull(field.name), STORED_NAMES.get(field.name, field.name)) for field in fields))
-        rows = spark.read.schema(StructType(schema)).parquet(path).where("_metadata.row_index = 0")
-        return rows.select("_metadata.file_path", F.array_compact(nulls).alias(name))
-
-    both = first_rows(fields, "empty").join(first_rows([*map(with_default, fields)], "null"), "file_path")
-    absent = both.select(F.col("file_path").alias("_file"), F.array_except("empty", "null").alias(ABSENT_FIELDS))
-    return absent.where(F.size(ABSENT_FIELDS) > 0)

@@ -10,7 +10,7 @@ from reliefledger.functions import dates, fingerprint, money
 from reliefledger.operators import cleaning, conform, constraints, keys
 from reliefledger.plans import control, dimensions, facts, loads, records
 from reliefledger.plans.bootstrap import QUERY_RUN_TIME
-from reliefledger.schemas import ETL_CONTROL, PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES
+from reliefledger.schemas import ABSENT_FIELDS, ETL_CONTROL, PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES
 from reliefledger.sources import envelopes
 from reliefledger.sources.landed import (
     PROJECT_UPDATES,
@@ -31,13 +31,13 @@ def unnest_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the landed records' fields their stored names and let other columns pass."""
-    return cleaning.rename_columns(read_feed_records(spark, data_dir), STORED_NAMES)
+    return cleaning.rename_columns(read_feed_records(spark, data_dir), STORED_NAMES).drop(ABSENT_FIELDS)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep of the renamed records only the arrival order and the columns that the project table has."""
     conformed, _ = records.to_stored_columns(read_feed_records(spark, data_dir))
-    return conformed
+    return conformed.drop(ABSENT_FIELDS)
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
