@@ -132,5 +132,4 @@ def _in_bursts(rows: DataFrame, bursts: DataFrame) -> DataFrame:
 
 
 def _slot(time: str) -> Column:
-    elapsed = F.timestamp_diff("MICROSECOND", time_literal(datetime.min), time)
-    return F.call_function("div", elapsed, F.lit(MAX_GAP // timedelta(microseconds=1))).alias("slot")
+    return F.call_function("div", F.col(time) - time_literal(datetime.min), duration_literal(MAX_GAP)).alias("slot")

@@ -188,6 +188,11 @@ def test_a_late_update_changes_only_its_own_burst(spark):
     assert sorted(changed.collect()) == [(1, at(-0.5), at(1), 10, 5, [at(0)]), (1, at(20), at(20), 1, 0, [])]
 
 
+def test_an_hour_that_the_zone_of_the_session_skips_still_parts_two_bursts(spark):
+    arrivals = frame(spark, PROJECT_UPDATES, [update(hour, 1, received_at=f"2023-03-12 0{hour}:10") for hour in (2, 3)])
+    assert bursts.changed_bursts(frame(spark, bursts.UPDATE_BURSTS, []), arrivals).count() == 2
+
+
 def test_a_group_is_aggregated_again_only_when_it_loses_an_extreme(spark, warehouse, land, monkeypatch):
     def version(amount, state="A", declared="2020-01-01"):
         return {"project_amount": amount, "state_abbreviation": state, "declaration_date": declared}
