@@ -95,14 +95,14 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _lookup(options: argparse.Namespace) -> None:
     """Find the projects of a disaster, a state or a range of declaration days, or of several of these at once."""
-    projects = _warehouse(options).read(PROJECTS)
+    conditions = []
     if options.disaster is not None:
-        projects = lookups.of_disaster(projects, options.disaster)
+        conditions.append(lookups.of_disaster(options.disaster))
     if options.state is not None:
-        projects = lookups.in_state(projects, options.state)
+        conditions.append(lookups.in_state(options.state))
     if options.declared:
-        projects = lookups.declared_between(projects, *options.declared)
-    _deliver(projects, options)
+        conditions.append(lookups.declared_between(*options.declared))
+    _deliver(lookups.find_projects(_warehouse(options).snapshot(), *conditions), options)
 
 
 def _lay_out(options: argparse.Namespace) -> None:

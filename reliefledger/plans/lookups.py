@@ -1,43 +1,47 @@
 """Looking projects up by disaster, state or declaration date.
 
-Each lookup is a plain comparison that reaches the Parquet scan. The project table's layout keeps files narrow in
-all three columns, so the scan skips those whose statistics rule out a match.
+Each condition reaches the Parquet reader. The project table's layout keeps files narrow in all three respects, so
+the reader skips those whose statistics rule out a match.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.functions.dates import time_literal
+from reliefledger.functions.dates import date_literal
+from reliefledger.schemas import DAY_COLUMN, PROJECTS
+from reliefledger.storage.warehouse import Snapshot
 
 
-def of_disaster(projects: DataFrame, disaster_number: int | None) -> DataFrame:
-    return projects.where(F.col("disaster_number") == F.lit(disaster_number))
+def find_projects(tables: Snapshot, *conditions: Column) -> DataFrame:
+    """The rows of the project table that meet all the conditions."""
+    return reduce(DataFrame.where, conditions, tables.read(PROJECTS, with_day=True)).drop(DAY_COLUMN)
 
 
-def in_state(projects: DataFrame, state: str | None) -> DataFrame:
+def of_disaster(disaster_number: int | None) -> Column:
+    return F.col("disaster_number") == F.lit(disaster_number)
+
+
+def in_state(state: str | None) -> Column:
     """Case and spaces matter, and None finds nothing."""
-    return projects.where(F.col("state_abbreviation") == F.lit(state))
+    return F.col("state_abbreviation") == F.lit(state)
 
 
-def declared_between(projects: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Both days are wholly included. A project without a declaration date is never found."""
-    earliest, latest = datetime.combine(first_day, time.min), datetime.combine(last_day, time.max)
-    return projects.where(F.col("declaration_date").between(time_literal(earliest), time_literal(latest)))
+def declared_between(first_day: date, last_day: date) -> Column:
+    """Both days are wholly included, and null never matches. Adopted files have no day to be skipped by."""
+    days, stored_day = (date_literal(first_day), date_literal(last_day)), F.col(DAY_COLUMN)
+    return (stored_day.isNull() | stored_day.between(*days)) & F.col("declaration_date").cast("date").between(*days)
 
 
-def look_up(projects: DataFrame, disaster_number: int | None, state: str | None, days: tuple[date, date]) -> DataFrame:
+def look_up(tables: Snapshot, disaster_number: int | None, state: str | None, days: tuple[date, date]) -> DataFrame:
     """The projects that each of the three lookups finds, with its name in ``lookup``."""
-    found = {
-        "disaster": of_disaster(projects, disaster_number),
-        "state": in_state(projects, state),
-        "date": declared_between(projects, *days),
-    }
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in found.items()))
+    conditions = {"disaster": of_disaster(disaster_number), "state": in_state(state), "date": declared_between(*days)}
+    found = (find_projects(tables, own).select(F.lit(name).alias("lookup"), "*") for name, own in conditions.items())
+    return reduce(DataFrame.union, found)
 
 
 def commonest(projects: DataFrame, column: str) -> object:

@@ -116,7 +116,7 @@ def lookup_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_updates(warehouse, read_updates(spark, data_dir))
     projects = warehouse.read(PROJECTS)
     disaster, state = (lookups.commonest(projects, name) for name in ("disaster_number", "state_abbreviation"))
-    return lookups.look_up(projects, disaster, state, LOOKUP_DAYS)
+    return lookups.look_up(warehouse.snapshot(), disaster, state, LOOKUP_DAYS)
 
 
 def upsert_supplied_columns(spark: SparkSession, data_dir: str) -> DataFrame:

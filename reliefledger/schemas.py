@@ -18,6 +18,9 @@ TIMESTAMP = T.TimestampNTZType()
 # As a column default, this stands for the time of the run that inserts the row.
 RUN_TIME = object()
 
+# A column that some tables have in their files only, for lookups to skip by.
+DAY_COLUMN = "_day"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -37,6 +40,7 @@ class Table:
 
     ``key`` is the natural key and ``serial`` the generated one. Files each take a range of the expressions in
     ``cluster_by``, and ``sort_by`` is the row order inside them. Both let Parquet statistics do the work of an index.
+    Spark does not skip by zoneless times, so files also hold the day of the time ``day_of``, as ``DAY_COLUMN``.
     """
 
     name: str
@@ -45,6 +49,7 @@ class Table:
     serial: str | None = None
     sort_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    day_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -117,6 +122,7 @@ PROJECTS = Table(
     (*RECORD.fields, *(Field(name, TIMESTAMP, default=RUN_TIME) for name in AUDIT_COLUMNS)),
     key=PROJECT_KEY,
     cluster_by=("year(declaration_date)", "state_abbreviation", *PROJECT_KEY),
+    day_of="declaration_date",
 )
 
 FACT_DISASTER_METRICS = Table(
