@@ -14,6 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from reliefledger.llm.rows import columns_except
+from reliefledger.session import fill_settings
+
+# Settings that the text operators fill in on a session that has not chosen its own. By default a batch may be
+# sixteen times as large, and both the JVM and Python keep the memory that their largest one took.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # The text bytes that are worked on at once. A longer text is a chunk of its own.
 CHUNK_BYTES = 2**20
@@ -30,6 +35,7 @@ def annotate(rows: DataFrame, text: Column | str, measure: Measure, columns: str
 
     Only the text travels to Python, and only the new columns travel back.
     """
+    fill_settings(rows.sparkSession, BATCH_SETTINGS)
     schema = StructType.fromDDL(columns)
     struct = to_arrow_type(schema)
 
@@ -59,6 +65,8 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, np.searchsorted(bounds, bounds[start] + max_bytes, side="right") - 1)
         yield texts[start:stop]
         start = stop
+    # A worker outlives its task, and the next one may need the memory for something other than Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:

@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.llm.batches import chunks
+from reliefledger.llm.batches import BATCH_SETTINGS, chunks
 from reliefledger.llm.encoding import ID_BYTES, TextEncoder
+from reliefledger.session import fill_settings
 
 SEQUENCE_TOKENS = 2048
 
@@ -23,8 +24,8 @@ GROUP_BYTES = 8 * 2**20
 
 # A sequence's id is its group's number, followed by this many bits for its number in the group.
 _SEQUENCE_BITS = 24
-# In larger chunks of text, more words are repeats.
-_ENCODED_AT_ONCE = 4 * 2**20
+# In larger chunks of text, more words are repeats. This one takes a whole batch.
+_ENCODED_AT_ONCE = 5 * 2**20
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, token_ids binary"
 _DECREASING = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("draw", "ascending")]
 
@@ -50,6 +51,7 @@ def pack_documents(
     of id. Reruns agree. Repeated rows are each packed, and are dealt apart like the pieces of a long text.
     A null id stays null, other columns are ignored, and an empty table gives no pieces.
     """
+    fill_settings(docs.sparkSession, BATCH_SETTINGS)
     texts = docs.select(doc_id, text).toDF("doc_id", "text")
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     groups = max(1, math.ceil(count / group_documents), math.ceil((size or 0) / GROUP_BYTES))
