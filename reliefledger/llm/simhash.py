@@ -72,7 +72,8 @@ def near_duplicate_groups(
     prints = materialize(annotate(texts, "text", measure, "fingerprint long").drop("text"), "fingerprints")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "classes")
 
-    roots = component_roots(hamming_links(classes, max_distance), "left", "right").toDF("fingerprint", "root")
+    links = hamming_links(classes, max_distance)
+    roots = component_roots(links, "left", "right", MIN_SPLIT_ROWS).toDF("fingerprint", "root")
     rooted = classes.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted.drop("root"), "rooted")
     components = rooted.groupBy("group").agg(F.min("least_id").alias("component_id"))
