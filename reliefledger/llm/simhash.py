@@ -88,9 +88,11 @@ def drop_near_duplicates(docs: DataFrame, *, text: str = "text", doc_id: str = "
     """
     groups = near_duplicate_groups(docs, text=text, doc_id=doc_id, **settings)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = firsts.groupBy("group").agg(F.min(_identity("doc_id", "text_hash")).alias("identity"))
+    keepers = firsts.groupBy("group").agg(F.min(_identity("doc_id", F.col("text_hash"))).alias("identity"))
     rows = docs.select(F.struct("*").alias("row"), _identity(doc_id, F.xxhash64(text)).alias("identity"))
-    return first_per_key(rows, ["identity"], ["identity"]).join(keepers, "identity", "left_semi").select("row.*")
+    # Dropping repeated rows and joining share one shuffle of the texts.
+    distinct = first_per_key(rows, ["identity"], ["identity"])
+    return distinct.join(materialize(keepers, "keepers"), "identity").select("row.*")
 
 
 def hamming_links(
@@ -203,5 +205,5 @@ def _attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, table, [key], hot=HotKeys.find(rows, [key], MIN_SPLIT_ROWS))
 
 
-def _identity(doc_id: Column | str, text_hash: Column | str) -> Column:
-    return F.named_struct(F.lit("id"), doc_id, F.lit("text_hash"), text_hash)
+def _identity(doc_id: str, text_hash: Column) -> Column:
+    return F.concat_ws("/", text_hash.cast("string"), F.col(doc_id).cast("string"))

@@ -11,7 +11,7 @@ import xxhash
 
 from reliefledger.llm.queries import simhash_groups
 from reliefledger.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, segment_probes
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpus import document, frame, prose, read_rows, unruly_documents, with_clashing_columns
 
 
@@ -78,11 +78,14 @@ def test_a_group_in_which_all_are_close_is_not_expanded_into_pairs(spark):
     assert hamming_links(spark.createDataFrame(values, "fingerprint long")).count() < 40 * len(values)
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_document_of_each_group_stays_after_one_shuffle_of_the_texts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     original = prose("original", 3000)
     copies = [document(100 + number, original.upper() if number % 2 else original) for number in range(300)]
     rows = [*copies, document(99, f"{original} again"), *(document(number, prose(number)) for number in range(50))]
-    assert sorted(row.doc_id for row in drop_near_duplicates(frame(spark, rows)).collect()) == [*range(50), 99]
+    kept = drop_near_duplicates(frame(spark, rows))
+    assert physical_plan(kept).count("Exchange") == 2, "one for each side of the join"
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(50), 99]
 
 
 def test_repeated_rows_null_ids_and_extra_columns(spark):
