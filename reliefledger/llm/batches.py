@@ -30,7 +30,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 Measure = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
-def annotate(rows: DataFrame, text: Column | str, measure: Measure, columns: str) -> DataFrame:
+def annotate(
+    rows: DataFrame, text: Column | str, measure: Measure, columns: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Add the ``columns`` (a DDL list) that ``measure`` computes from each chunk of texts.
 
     Only the text travels to Python, and only the new columns travel back.
@@ -42,7 +44,7 @@ def annotate(rows: DataFrame, text: Column | str, measure: Measure, columns: str
     def measure_batch(texts: pa.Array) -> pa.Array:
         results = [
             pa.StructArray.from_arrays([pa.array(values[field.name], field.type) for field in struct], fields=struct)
-            for values in map(measure, chunks(texts))
+            for values in map(measure, chunks(texts, chunk_bytes))
         ]
         return pa.chunked_array(results, struct).combine_chunks()
 

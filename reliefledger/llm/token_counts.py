@@ -2,29 +2,40 @@
 
 The best segmentation of a prefix does not depend on what follows it. So each task inserts its distinct
 pre-tokens into a trie, and the forward score of a prefix is computed once, for all pre-tokens that begin with it.
+
+Ordinary words make a wide, shallow trie, whose levels are each scored at once. The few very long ones make a deep,
+narrow trie, which is scored node by node. Both give the same figures for any word.
 """
 
 from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from reliefledger.llm.batches import Words, annotate
+from reliefledger.llm.batches import Words, annotate, bounds_of
 
 # The mark that SentencePiece vocabularies put at the start of a word.
 WORD_START = "▁"
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie once it has this many nodes, even inside a word. That costs time and changes no count.
+# A task starts a new deep trie once it has this many nodes, even inside a word. That costs time and changes no count.
 MAX_TRIE_NODES = 2**20
+# Pre-tokens of up to this many characters go into the shallow trie.
+SHALLOW_LEVELS = 64
 
 _CODE_POINT_BITS = 21
+# The least code points that take one, two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+# In larger chunks of text, more prefixes are shared. This one takes a whole batch.
+_COUNTED_AT_ONCE = 5 * 2**20
 
 
 def count_tokens(
@@ -39,15 +50,19 @@ def count_tokens(
     Long texts and long words are counted whole. Every row stays, also a repeated one, and columns that already
     have one of the three names are replaced. An empty table stays empty.
     """
-    trie = ForwardTrie(scores, max_trie_nodes)
+    shallow, deep = LevelTrie(scores), ForwardTrie(scores, max_trie_nodes)
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        log_probs, counts = np.array([trie.insert(WORD_START + word) for word in distinct]).reshape(-1, 2).T
+        pre_tokens = pc.utf8_replace_slice(words.distinct, 0, 0, WORD_START)
+        is_short = pc.utf8_length(pre_tokens).to_numpy() <= SHALLOW_LEVELS
+        log_probs, counts = np.zeros(len(pre_tokens)), np.zeros(len(pre_tokens), np.int64)
+        log_probs[is_short], counts[is_short] = shallow.insert_all(pre_tokens.filter(is_short))
+        for place in np.flatnonzero(~is_short):
+            log_probs[place], counts[place] = deep.insert(pre_tokens[place].as_py())
         return {"n_words": words.counts, "n_tokens": words.total(counts), "log_prob": words.total(log_probs, float)}
 
-    return annotate(docs, text, measure, "n_words long, n_tokens long, log_prob double")
+    return annotate(docs, text, measure, "n_words long, n_tokens long, log_prob double", _COUNTED_AT_ONCE)
 
 
 def read_piece_scores(path: str, *, ranked: bool = False) -> dict[str, float]:
@@ -65,13 +80,88 @@ def read_piece_scores(path: str, *, ranked: bool = False) -> dict[str, float]:
     return {model.id_to_piece(index): -math.log(rank * harmonic) for rank, index in enumerate(ordinary, 1)}
 
 
+class _Level(NamedTuple):
+    """The nodes at one depth: their last characters, their parents' places a level up, and those parents' figures."""
+
+    codes: np.ndarray
+    parents: np.ndarray
+    scores_before: np.ndarray
+    counts_before: np.ndarray
+
+
+class LevelTrie:
+    """Builds the trie of many pre-tokens from the root down, and scores all nodes of a level in one step."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        endings = _piece_endings(scores)
+        numbers = {ending: number for number, ending in enumerate(["", *endings])}
+        steps = np.array([numbers[ending[1:]] << _CODE_POINT_BITS | ord(ending[0]) for ending in endings], np.int64)
+        order = np.argsort(steps)
+        # The step beyond all others keeps every search inside the arrays.
+        self._steps, self._targets = np.append(steps[order], np.iinfo(np.int64).max), np.append(order + 1, 0)
+        self._ending_scores = np.array([-math.inf, *endings.values()])
+        self._unknown = _unknown_score(scores)
+
+    def insert_all(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The scores and counts at the pre-tokens' terminal nodes."""
+        terminal_scores, terminal_counts = np.zeros(len(pre_tokens)), np.zeros(len(pre_tokens), np.int64)
+        for scores, counts, ended, terminals in self.levels(pre_tokens):
+            terminal_scores[ended], terminal_counts[ended] = scores[terminals], counts[terminals]
+        return terminal_scores, terminal_counts
+
+    def levels(self, pre_tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level, its nodes' scores and counts, the pre-tokens that end there and the nodes where they do."""
+        bounds = bounds_of(pc.utf8_length(pre_tokens).to_numpy())
+        codes = np.frombuffer("".join(pre_tokens.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+        # In sorted order, the pre-tokens that share a node are neighbours.
+        going = pc.sort_indices(pre_tokens).to_numpy().astype(np.intp)
+        going = going[np.diff(bounds)[going] > 0]
+        places, ends, nodes = bounds[going], bounds[going + 1], np.zeros(len(going), np.int64)
+        scores, counts, levels = np.zeros(1), np.zeros(1, np.int64), []
+        while len(going):
+            is_new = np.diff(nodes << _CODE_POINT_BITS | codes[places], prepend=-1) != 0
+            parents = nodes[is_new]
+            levels.append(_Level(codes[places[is_new]], parents, scores[parents], counts[parents]))
+            scores, counts = self._score_last(levels)
+            nodes, places = np.cumsum(is_new) - 1, places + 1
+            has_ended = places == ends
+            yield scores, counts, going[has_ended], nodes[has_ended]
+            going, places, ends, nodes = (values[~has_ended] for values in (going, places, ends, nodes))
+
+    def _score_last(self, levels: Sequence[_Level]) -> tuple[np.ndarray, np.ndarray]:
+        """From each node of the last level, climb towards the root while the characters passed can end a piece."""
+        last = levels[-1]
+        endings = self._lengthen(0, last.codes)
+        is_piece = self._ending_scores[endings] > -math.inf
+        best = last.scores_before + np.where(is_piece, self._ending_scores[endings], self._unknown)
+        fewest = last.counts_before + np.where(is_piece, 1, np.searchsorted(_UTF8_STEPS, last.codes, side="right"))
+        nodes, ancestors = np.arange(len(endings)), last.parents
+        for level in reversed(levels[:-1]):
+            climbing = np.flatnonzero(endings)
+            if not len(climbing):
+                break
+            nodes, ancestors = nodes[climbing], ancestors[climbing]
+            endings = self._lengthen(endings[climbing], level.codes[ancestors])
+            scores = level.scores_before[ancestors] + self._ending_scores[endings]
+            counts = level.counts_before[ancestors] + 1
+            better = np.flatnonzero((scores > best[nodes]) | ((scores == best[nodes]) & (counts < fewest[nodes])))
+            best[nodes[better]], fewest[nodes[better]] = scores[better], counts[better]
+            ancestors = level.parents[ancestors]
+        return best, fewest
+
+    def _lengthen(self, endings: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """The numbers of these endings with one more character in front, or 0 where no piece ends like that."""
+        steps = np.int64(endings) << _CODE_POINT_BITS | codes
+        found = np.searchsorted(self._steps, steps)
+        return np.where(self._steps[found] == steps, self._targets[found], 0)
+
+
 class ForwardTrie:
     """A trie in which each node holds the score and the token count of its prefix's best segmentation."""
 
     def __init__(self, scores: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES):
-        # Every ending of a piece is listed, so a search backwards from a node stops as soon as nothing can match.
-        self._endings = {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))} | dict(scores)
-        self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self._endings = _piece_endings(scores)
+        self._unknown = _unknown_score(scores)
         self._longest = max(map(len, scores), default=1)
         self._max_nodes = max_nodes
         self._children: dict[int, int] = {}
@@ -117,3 +207,12 @@ class ForwardTrie:
         self._scores = array("d", (self._scores[node] for node in [0, *needed]))
         self._counts = array("q", (self._counts[node] for node in [0, *needed]))
         return list(range(1, len(needed) + 1))
+
+
+def _piece_endings(scores: Mapping[str, float]) -> dict[str, float]:
+    """The pieces and all their endings, so that a search backwards from a node stops as soon as nothing can match."""
+    return {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))} | dict(scores)
+
+
+def _unknown_score(scores: Mapping[str, float]) -> float:
+    return min(scores.values(), default=0.0) - UNKNOWN_PENALTY

@@ -2,6 +2,7 @@
 
 import struct
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -9,7 +10,14 @@ from hypothesis import strategies as st
 
 from reliefledger.llm.encoding import tokenizer_file
 from reliefledger.llm.queries import COUNTING_VOCABULARY, unigram_token_counts
-from reliefledger.llm.token_counts import UNKNOWN_PENALTY, ForwardTrie, count_tokens, read_piece_scores
+from reliefledger.llm.token_counts import (
+    SHALLOW_LEVELS,
+    UNKNOWN_PENALTY,
+    ForwardTrie,
+    LevelTrie,
+    count_tokens,
+    read_piece_scores,
+)
 from tests.llm.corpus import frame, in_order, read_rows, texts_frame, unruly_documents, with_clashing_columns
 
 
@@ -64,6 +72,28 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == len("walking") + len("ed")
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-6, -1).map(float), min_size=1, max_size=12),
+    st.lists(st.text("abé漢😀\0", max_size=8), max_size=10),
+)
+def test_scoring_by_levels_finds_the_best_of_all_segmentations(pieces, words):
+    expected = [max(segmentations(word, pieces), key=lambda cut: (cut[0], -cut[1])) for word in words]
+    assert list(zip(*LevelTrie(pieces).insert_all(pa.array(words, pa.string())))) == expected
+
+
+def test_a_level_has_one_node_for_each_different_prefix():
+    levels = LevelTrie({"a": -1.0}).levels(pa.array(["walking", "walked", "walk", "walking"]))
+    assert [len(level_scores) for level_scores, *_ in levels] == [1, 1, 1, 1, 2, 2, 1]
+
+
+def test_words_count_alike_on_both_sides_of_the_shallow_limit(spark, scores):
+    words = [("wé漢alking" * SHALLOW_LEVELS)[:length] for length in range(SHALLOW_LEVELS - 3, SHALLOW_LEVELS + 3)]
+    expected = [ForwardTrie(scores).insert(f"▁{word}") for word in words]
+    counted = in_order(count_tokens(texts_frame(spark, words), scores))
+    assert [(row.log_prob, row.n_tokens) for row in counted] == expected
+
+
 def test_counts_equal_those_of_sentencepiece(spark, data_dir, scores, tmp_path):
     (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
     library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
