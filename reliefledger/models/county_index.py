@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.operators.skew import join_groups
+from reliefledger.operators.skew import broadcast_if_small, join_groups
 from reliefledger.schemas import COUNTY_KEY, WORK_KIND
 from reliefledger.storage.scratch import materialize
 
@@ -20,6 +20,7 @@ def county_cost_index(projects: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     The logarithm of an amount is split into an effect of its kind and one of its county by backfitting:
     each sweep refits the kinds to what the counties leave unexplained, and then the counties likewise.
     Sweeps need only a count and a mean for each county and kind, so the projects are read once.
+    Each sweep's county effects are written, so the plan is the same size however many sweeps there are.
     """
     priced = projects.where(F.col("project_amount") > 0).dropna(subset=list(COUNTY_KEY))
     cells = materialize(
@@ -28,14 +29,15 @@ def county_cost_index(projects: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         ),
         "county-kinds",
     )
-    overall_mean = cells.agg(F.sum("log_sum") / F.sum("projects")).first()[0] or 0.0
-    cells = cells.withColumn("log_sum", F.col("log_sum") - F.col("projects") * overall_mean)
+    group_counts = (F.count_distinct(F.struct(*keys)) for keys in (WORK_KIND, COUNTY_KEY))
+    overall_mean, kind_count, county_count = cells.agg(F.sum("log_sum") / F.sum("projects"), *group_counts).first()
+    cells = cells.withColumn("log_sum", F.col("log_sum") - F.col("projects") * (overall_mean or 0.0))
 
     with_county_effect = cells.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):
-        kinds = _refit(with_county_effect, WORK_KIND)
-        counties = _refit(join_groups(cells, kinds, WORK_KIND), COUNTY_KEY)
-        with_county_effect = join_groups(cells, counties, COUNTY_KEY)
+        kinds = broadcast_if_small(_refit(with_county_effect, WORK_KIND), kind_count)
+        counties = materialize(_refit(join_groups(cells, kinds, WORK_KIND), COUNTY_KEY), "county-effects")
+        with_county_effect = join_groups(cells, broadcast_if_small(counties, county_count), COUNTY_KEY)
     return with_county_effect.groupBy(*COUNTY_KEY).agg(
         F.sum("projects").alias("projects"),
         F.exp(F.sum("log_sum") / F.sum("projects")).alias("raw_index"),

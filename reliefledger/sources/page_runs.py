@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reliefledger.operators.skew import HotKeys, broadcast_if_small, with_group_aggregates
 from reliefledger.schemas import RECORD
-from reliefledger.sources.envelopes import PAGE_SIZE, count_page_records, open_pages, unnest_records
+from reliefledger.sources.envelopes import PAGE_SIZE, count_page_records, open_pages, unnest_pages
 from reliefledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -124,8 +124,13 @@ def audit_runs(pages: DataFrame) -> DataFrame:
 
 
 def scan_runs(pages: DataFrame) -> DataFrame:
-    """The records that the runs reach, as uncleaned text with their place in the page and in the feed."""
-    reach = find_reach(count_page_records(pages))
-    records = unnest_records(open_pages(reach.keep_read(pages)))
+    """The records that the runs reach, as uncleaned text with their place in the page and in the feed.
+
+    Each body is parsed once. The walk then reads only the first row of each page, and none of its fields.
+    """
+    opened = open_pages(pages).select("page_id", "run_id", "page_offset", "problem", "record_count", "records")
+    parsed = materialize(unnest_pages(opened), "page-records")
+    reach = find_reach(parsed.where("position IS NULL OR position = 0"))
+    records = reach.keep_read(parsed).where(F.isnotnull("position"))
     feed_offset = F.col("page_offset") + F.col("position")
     return records.select("page_id", "position", "run_id", feed_offset.alias("feed_offset"), *RECORD.columns)

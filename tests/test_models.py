@@ -200,16 +200,30 @@ def test_clusters_are_tight_and_their_distances_true(projects, monkeypatch, has_
     assert (found.distance**2).sum() < 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_the_county_index_equals_backfitting_row_by_row(spark, folder):
-    projects = read_table(spark, folder, STORED_PROJECTS)
+def backfit_row_by_row(projects, sweeps):
     rows = as_pandas(projects.where("project_amount > 0").dropna(subset=list(COUNTY_KEY)))
     county, kind = (rows.groupby(list(key), dropna=False).ngroup() for key in (COUNTY_KEY, WORK_KIND))
     rows["y"], rows["effect"] = logs(rows.project_amount) - logs(rows.project_amount).mean(), 0.0
-    for _ in range(10):
+    for _ in range(sweeps):
         kind_effect = (rows.y - rows.effect).groupby(kind).transform("mean")
         rows["effect"] = (rows.y - kind_effect).groupby(county).transform("mean")
-    expected = [
+    return [
         (*key, len(group), float(np.exp(group.y.mean())), float(np.exp(group.effect.mean())))
         for key, group in rows.groupby(list(COUNTY_KEY))
     ]
-    assert_same_rows(county_cost_index(projects).collect(), expected)
+
+
+def test_the_county_index_equals_backfitting_row_by_row(spark, folder):
+    projects = read_table(spark, folder, STORED_PROJECTS)
+    assert_same_rows(county_cost_index(projects).collect(), backfit_row_by_row(projects, 10))
+
+
+def test_the_county_index_is_the_same_when_one_county_and_one_kind_are_hot(spark):
+    projects = spark.range(18_000).selectExpr(
+        "'AA' AS state_abbreviation",
+        "IF(id % 3 = 0, '000', CAST(id DIV 3 AS STRING)) AS county_code",
+        "IF(id % 3 = 1, NULL, CAST(id DIV 3 AS STRING)) AS incident_type",
+        "'A' AS damage_category_code",
+        "CAST(1 + pmod(hash(id), 9999) AS DECIMAL(18, 2)) AS project_amount",
+    )
+    assert_same_rows(county_cost_index(projects, sweeps=2).collect(), backfit_row_by_row(projects, 2))

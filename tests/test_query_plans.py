@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reliefledger.catalog import QUERIES
+from reliefledger.models.county_index import county_cost_index
 from reliefledger.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, restrict_to
 from reliefledger.plans.facts import disaster_metrics, samples_fact
 from reliefledger.plans.loads import merge_updates
@@ -28,6 +29,15 @@ def test_a_page_is_parsed_once(spark, data_dir):
     assert physical_plan(unnest_records(open_pages(read_table(spark, data_dir, FEED_PAGES)))).count("parseJson") == 1
 
 
+def test_scanned_pages_are_not_parsed_again_for_their_records(spark, data_dir):
+    assert "parseJson" not in physical_plan(QUERIES["scan_feed_pages"](spark, data_dir))
+
+
+def test_the_plan_of_the_county_index_does_not_grow_with_its_sweeps(projects):
+    plan = physical_plan(county_cost_index(projects, sweeps=3))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+
+
 def test_the_metrics_read_five_columns_and_shuffle_only_partial_sums(projects):
     plan = physical_plan(disaster_metrics(projects))
     assert plan.count("Exchange") == 1
