@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reliefledger.llm.batches import BATCH_SETTINGS, chunks
 from reliefledger.llm.encoding import ID_BYTES, TextEncoder
+from reliefledger.llm.rows import MIN_SPLIT_ROWS
+from reliefledger.operators.skew import HotKeys
 from reliefledger.session import fill_settings
 
 SEQUENCE_TOKENS = 2048
@@ -75,6 +77,10 @@ def pack_documents(
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
     pieces = texts.mapInArrow(cut, f"{columns}, draw long")
+    if hot := HotKeys.find(texts, ["doc_id"], MIN_SPLIT_ROWS):
+        # Every task numbers the copies of a row from 1, so all tasks would fill the same few groups with them.
+        by_task = F.xxhash64("draw", F.spark_partition_id())
+        pieces = pieces.withColumn("draw", F.when(hot.is_hot, by_task).otherwise(F.col("draw")))
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "draw", "start"), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(pack, f"{columns}, sequence_id long, offset long")
 

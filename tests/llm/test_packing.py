@@ -98,6 +98,13 @@ def test_a_much_repeated_row_and_a_very_long_text_are_dealt_over_all_groups(spar
     assert max(Counter(row.sequence_id >> 24 for row in rows).values()) < 0.15 * len(rows)
 
 
+def test_copies_of_a_row_that_lie_in_many_partitions_are_dealt_apart(spark, encoder):
+    docs = spark.range(400, numPartitions=16).selectExpr("CAST(NULL AS LONG) AS doc_id", "'same' AS text")
+    rows = pack_documents(docs, encoder, end_id=1, capacity=8, group_documents=4).collect()
+    assert len(rows) == 400
+    assert len({row.sequence_id >> 24 for row in rows}) > 90
+
+
 def test_sequences_hold_their_documents_and_padding_whatever_the_ids_and_extra_columns(spark, tokenizer, encoder):
     rows = unruly_documents()
     pieces = pack_documents(with_clashing_columns(frame(spark, rows)), encoder, end_id=1, capacity=512)
