@@ -46,9 +46,8 @@ def upsert(
     """
     require_columns(changes, [*keys, *order])
     are_few = change_count is not None and change_count <= MAX_BROADCAST_ROWS
-    changed_keys = changes.select(*keys).distinct()
-    if are_few:
-        changed_keys = F.broadcast(changed_keys)
+    # The count includes repeats, so keys that are broadcast need no shuffle to make them distinct.
+    changed_keys = F.broadcast(changes.select(*keys)) if are_few else changes.select(*keys).distinct()
     touched, untouched = (
         target.join(changed_keys, list(keys), how).select(*target.columns) for how in ("left_semi", "left_anti")
     )

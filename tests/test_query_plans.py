@@ -6,6 +6,7 @@ import pytest
 
 from reliefledger.catalog import QUERIES
 from reliefledger.models.county_index import county_cost_index
+from reliefledger.operators.merge import upsert
 from reliefledger.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, restrict_to
 from reliefledger.plans.facts import disaster_metrics, samples_fact
 from reliefledger.plans.loads import merge_updates
@@ -56,6 +57,13 @@ def test_an_upsert_drops_superseded_updates_before_the_shuffle(spark, data_dir,
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_an_upsert_of_few_whole_rows_shuffles_only_those_and_only_once(spark):
+    target, changes = (spark.range(size).selectExpr("id % 7 AS key", "id AS arrival") for size in (7, 20))
+    merged = upsert(target, changes, ["key"], ["arrival"], change_count=20)
+    assert physical_plan(merged).count("Exchange hashpartitioning") == 1
+    assert sorted(row.arrival for row in merged.collect()) == list(range(13, 20))
+
+
 @pytest.mark.parametrize("name", ["largest_projects_per_disaster", "top_disasters_per_state", "check_load_constraints"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(QUERIES[name](spark, data_dir)))
