@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefledger.plans.loads import Batch, landed_batch, page_batch, store_projects
+from reliefledger.plans.loads import Batch, landed_batch, page_batch, store_batch
 from reliefledger.schemas import ABSENT_FIELDS, BIGINT, PROJECTS, RECORD, TEXT, TIMESTAMP, Field
 from reliefledger.sources.landed import FEED_PAGES, FEED_RECORDS, PROJECT_UPDATES
 from reliefledger.storage.warehouse import Warehouse
@@ -58,8 +58,7 @@ def consolidate(warehouse: Warehouse, pages: DataFrame, landed: DataFrame, updat
             sorted({name for part in parts for name in part.sometimes_absent}),
         )
         release.branch(CONSOLIDATED_PROJECTS, PROJECTS)
-        projects = merged.merge_into(release.read(CONSOLIDATED_PROJECTS), CONSOLIDATED_PROJECTS)
-        table_rows = store_projects(release, projects, CONSOLIDATED_PROJECTS)
+        table_rows = store_batch(release, merged, CONSOLIDATED_PROJECTS)
     submitted = {name: batch.count for name, batch in feeds.items()}
     log.info("Submitted per feed: %s; set aside: %d; the table has %d rows", submitted, quarantined, table_rows)
     return Consolidation(submitted, stopped_runs, quarantined, table_rows)

@@ -16,7 +16,7 @@ from reliefledger.operators.ranking import last_per_key
 from reliefledger.operators.skew import join_groups, restrict_to
 from reliefledger.plans.control import COMPLETED, process_row, record_run
 from reliefledger.plans.facts import GROUP_KEY, disaster_metrics
-from reliefledger.plans.loads import Batch, store_projects
+from reliefledger.plans.loads import Batch, store_batch
 from reliefledger.schemas import ETL_CONTROL, FACT_DISASTER_METRICS, PROJECT_KEY, PROJECTS, RECORD
 from reliefledger.storage.scratch import materialize
 from reliefledger.storage.warehouse import Warehouse
@@ -59,7 +59,7 @@ def load_since_last_run(
         mark = last_run.last_run_timestamp if last_run else None
         projects = release.read(PROJECTS)
         accepted = materialize(newer_revisions(projects, updates, mark), "revisions")
-        table_rows = store_projects(release, Batch.inspect(accepted, ["update_id"]).merge_into(projects))
+        table_rows = store_batch(release, Batch.inspect(accepted, ["update_id"]))
     new_mark = max(as_utc(run_time), mark or datetime.min)
     record_run(warehouse, process, COMPLETED, new_mark, table_rows)
     log.info("Moved the mark of %s from %s to %s", process, mark, new_mark)

@@ -24,10 +24,10 @@ from reliefledger.operators.constraints import (
     require_no_violations,
     sink_rules,
 )
-from reliefledger.operators.merge import absent_rows, upsert
+from reliefledger.operators.merge import absent_rows, is_large_batch, upsert
 from reliefledger.plans.records import clean_and_validate, load_rules, to_stored_columns
 from reliefledger.schemas import ABSENT_FIELDS, PROJECT_KEY, PROJECTS, RECORD, STORED_NAMES, TEXT, Field, Table
-from reliefledger.session import CLEANING_SETTINGS, filled_settings
+from reliefledger.session import CLEANING_SETTINGS, LARGE_MERGE_SETTINGS, filled_settings
 from reliefledger.sources.envelopes import named_fields, open_pages, unnest_pages
 from reliefledger.sources.page_runs import find_reach
 from reliefledger.storage.scratch import materialize, staged
@@ -119,7 +119,7 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> PageLoad:
     A field that only some of its records lack is null in those.
     """
     with warehouse.release() as release, page_batch(release, pages) as (batch, stopped_runs, skipped):
-        table_rows = store_projects(release, batch.merge_into(release.read(PROJECTS)))
+        table_rows = store_batch(release, batch)
     log.info("Loaded %d records from pages; the project table has %d rows", batch.count, table_rows)
     return PageLoad(batch.count, stopped_runs, skipped, table_rows)
 
@@ -130,7 +130,7 @@ def load_landed(warehouse: Warehouse, landed: DataFrame) -> RecordLoad:
     A field that ``landed``, or a record's own file, has no column for keeps its stored value.
     """
     with warehouse.release() as release, landed_batch(release, landed) as (batch, quarantined, skipped):
-        table_rows = store_projects(release, batch.merge_into(release.read(PROJECTS)))
+        table_rows = store_batch(release, batch)
     log.info("Set aside %d invalid records; the project table has %d rows", quarantined, table_rows)
     return RecordLoad(quarantined, skipped, table_rows)
 
@@ -179,6 +179,14 @@ def store_projects(release: Release, projects: DataFrame, table: Table = PROJECT
     return written.rows
 
 
+def store_batch(
+    release: Release, batch: Batch, table: Table = PROJECTS, defaults: Mapping[str, Column] | None = None
+) -> int:
+    """Write a project table with the batch merged into it, and return its size."""
+    with filled_settings(release.spark, LARGE_MERGE_SETTINGS if is_large_batch(batch.count) else {}):
+        return store_projects(release, batch.merge_into(release.read(table), table, defaults), table)
+
+
 @contextmanager
 def page_batch(release: Release, pages: DataFrame) -> Iterator[tuple[Batch, dict[str, int], int]]:
     """The records that the runs reach, the runs cut short by reason, and the number of unknown fields.
@@ -227,7 +235,7 @@ def _supplied_unless_absent(names: Sequence[str]) -> dict[str, Column]:
 def _load_typed(warehouse: Warehouse, updates: DataFrame, defaults: Mapping[str, Column] | None = None) -> UpdateLoad:
     batch = Batch.inspect(updates, ["update_id"])
     with warehouse.release() as release:
-        table_rows = store_projects(release, batch.merge_into(release.read(PROJECTS), defaults=defaults))
+        table_rows = store_batch(release, batch, defaults=defaults)
     log.info("Merged %d updates; the project table has %d rows", batch.count, table_rows)
     return UpdateLoad(batch.count, table_rows)
 

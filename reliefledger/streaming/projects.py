@@ -12,7 +12,7 @@ from reliefledger.operators.conform import blank_audit_columns
 from reliefledger.operators.constraints import broken_rules
 from reliefledger.operators.ranking import last_per_key
 from reliefledger.operators.skew import spread
-from reliefledger.plans.loads import Batch, store_projects
+from reliefledger.plans.loads import Batch, store_batch
 from reliefledger.plans.records import clean_and_validate, load_rules
 from reliefledger.schemas import BIGINT, INT, PROJECT_KEY, PROJECTS, RECORD, Field
 from reliefledger.sources.envelopes import open_pages, unnest_pages
@@ -50,7 +50,7 @@ def promote_live_projects(warehouse: Warehouse, live: LiveTable = LIVE_PROJECTS)
     """Upsert into the project table the rows that the stream has written. Projects from other loads stay."""
     with warehouse.release() as release:
         streamed = release.read(live.table).where(F.isnotnull(_LAST_UPDATE_ID.name))
-        store_projects(release, Batch.inspect(streamed, [_LAST_UPDATE_ID.name]).merge_into(release.read(PROJECTS)))
+        store_batch(release, Batch.inspect(streamed, [_LAST_UPDATE_ID.name]))
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, target: LiveTable = PAGED_PROJECTS) -> StreamJob:
